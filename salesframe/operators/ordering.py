@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesframe.session import checkpoint_dir
+
 
 def first_non_null(value: Column | str, position: Column | str) -> Column:
     """Aggregate: the value with the smallest position among rows where the value is not null.
@@ -32,13 +34,18 @@ def gap_free_ids(df: DataFrame, order_by: list[str], id_col: str, partitions: in
     reaches the small offset window, so no task holds more than its own range.
     The sort key should be unique for the numbering to be reproducible.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    part = F.spark_partition_id()
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    checkpoint_dir(spark)
+    # Range boundaries are sampled; checkpointing fixes the partitioning and the
+    # in-partition positions once, so the counts and the rows always agree, also
+    # after a lost executor.
     tagged = (df.repartitionByRange(n, *order_by)
               .sortWithinPartitions(*order_by)
-              .withColumn("_part", part)
+              .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_part").cast("long"), 33) + 1))
+                          - F.shiftleft(F.col("_part").cast("long"), 33) + 1)
+              .checkpoint(eager=True))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -59,22 +59,28 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for ``purpose`` under the cluster's shared checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, making sure ``DataFrame.checkpoint`` can use it.
 
-    The shared folder comes from ``spark.checkpoint.dir``. When it is unset and
-    the session runs in local mode (one machine, so a local folder is shared by
-    every task), a new temporary folder is set as the checkpoint folder. On a
-    cluster the setting is required.
+    Read from ``spark.checkpoint.dir``. When it is unset and the session runs in
+    local mode (one machine, so a local folder is shared by every task), a new
+    temporary folder is used. On a cluster the setting is required.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     base = _configured_checkpoint_dir(spark)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="salesframe-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for ``purpose`` under the shared checkpoint folder (see ``checkpoint_dir``)."""
+    base = checkpoint_dir(spark)
     path = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
