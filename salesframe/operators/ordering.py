@@ -126,3 +126,35 @@ def sequence_within_key(df: DataFrame, key: str, chunk: str, order_by: list[str]
             F.col("_local_next"))
     out = out.withColumns(result)
     return out.drop(*[c for c in out.columns if c.startswith("_")])
+
+
+def prefix_sums(df: DataFrame, order_by: list, sums: list[str], group: str | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``<col>_before`` for each column in ``sums``: the total of that column over the rows
+    that come strictly before this row in ``order_by`` order (within ``group`` when given).
+
+    Rows are range-partitioned on (group, order) and checkpointed; each range partition
+    adds its own running sums, and per-partition totals (a few rows per partition)
+    carry the offsets, so no group has to fit in one task. The order key should be
+    unique within a group (for example after a ``groupBy`` on it).
+    """
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    checkpoint_dir(spark)
+    keys = ([F.col(group)] if group else []) + [F.col(c) if isinstance(c, str) else c for c in order_by]
+    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    part_keys = ["_part"] + ([group] if group else [])
+    totals = tagged.groupBy(*part_keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    before_parts = Window.partitionBy(*([group] if group else [])).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(*part_keys, *[
+        F.coalesce(F.sum(f"_t_{c}").over(before_parts), F.lit(0)).alias(f"_o_{c}") for c in sums])
+    local = Window.partitionBy(*part_keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = tagged.withColumns({
+        f"_l_{c}": F.coalesce(F.sum(c).over(local), F.lit(0)) for c in sums})
+    # One offset row per (range partition, group): bounded by the partition count times the groups.
+    joined = with_local.join(F.broadcast(offsets), part_keys)
+    out = joined.withColumns({f"{c}_before": F.col(f"_l_{c}") + F.col(f"_o_{c}") for c in sums})
+    return out.drop("_part", *[f"_l_{c}" for c in sums], *[f"_o_{c}" for c in sums])
