@@ -114,7 +114,7 @@ def fit_logistic(train_scaled: DataFrame, spec: FeatureSpec, label: str, c: floa
     assembled = VectorAssembler(inputCols=spec.names, outputCol="features").transform(train_scaled)
     lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter, tol=1e-9)
+                            maxIter=max_iter, tol=1e-7)
     return lr.fit(assembled.select("features", F.col(label).cast("double").alias(label)))
 
 
