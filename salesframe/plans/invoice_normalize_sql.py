@@ -79,3 +79,26 @@ FROM p
 WHERE COALESCE(invoice_key, '') = '' OR COALESCE(stock_key, '') = '' OR invoice_ts IS NULL
    OR quantity_num IS NULL OR price_num IS NULL OR quantity_num = 0 OR customer_num IS NULL
 """
+
+_NUMBER = r"regexp_full_match(trim({c}), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')"
+_MISSING = r"({c} IS NULL OR regexp_replace({c}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') = '')"
+_PADDED = r"regexp_replace({c}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') <> {c}"
+
+
+def _bad(c: str) -> str:
+    if c in ("quantity", "price", "customer_id"):
+        return f"NOT {_NUMBER.format(c=c)}"
+    if c == "invoice_date":
+        return ("COALESCE(try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S'), "
+                "try_strptime(invoice_date, '%Y-%m-%dT%H:%M')) IS NULL")
+    return "FALSE"
+
+
+EXPORT_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(*) FILTER (WHERE {_MISSING.format(c=c)}) AS BIGINT) AS missing,
+       CAST(COUNT(*) FILTER (WHERE NOT {_MISSING.format(c=c)} AND {_bad(c)}) AS BIGINT) AS unparseable,
+       CAST(COUNT(*) FILTER (WHERE NOT {_MISSING.format(c=c)} AND {_PADDED.format(c=c)}) AS BIGINT) AS padded
+FROM (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY line_id) AS copy_no FROM invoice_lines)
+      WHERE copy_no = 1)""" for c in ("invoice", "stock_code", "description", "quantity", "invoice_date", "price",
+                                      "customer_id", "country"))
