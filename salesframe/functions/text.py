@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed by ``strip``: Unicode spaces (including the ideographic
-# space), tabs and line breaks.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space removed by ``strip``: the characters Python's ``str.isspace`` accepts
+# (tab, line feed, vertical tab, form feed, carriage return, file/group/record/unit
+# separators, space, next line, no-break space, ogham space mark, en quad through
+# hair space, line and paragraph separators, narrow no-break space, medium
+# mathematical space, ideographic space).
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 # The two timestamp layouts the invoice export uses.
 INVOICE_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm")
@@ -28,7 +33,7 @@ def _c(col: Column | str) -> Column:
 
 def strip(col: Column | str) -> Column:
     """Remove surrounding Unicode white space; null stays null."""
-    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(col: Column | str) -> Column:

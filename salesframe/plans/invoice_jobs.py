@@ -10,19 +10,19 @@ from salesframe.sources.store import read_invoice_lines
 
 
 def run_normalized_customers(spark: SparkSession, base: str) -> DataFrame:
-    return N.derive_customers(N.usable_lines(read_invoice_lines(spark, base)))
+    return N.derive_customers(N.usable_line_rows(read_invoice_lines(spark, base)))
 
 
 def run_normalized_products(spark: SparkSession, base: str) -> DataFrame:
-    return N.derive_products(N.usable_lines(read_invoice_lines(spark, base)))
+    return N.derive_products(N.usable_line_rows(read_invoice_lines(spark, base)))
 
 
 def run_normalized_orders(spark: SparkSession, base: str) -> DataFrame:
-    return N.derive_orders(N.usable_lines(read_invoice_lines(spark, base)))
+    return N.derive_orders(N.usable_line_rows(read_invoice_lines(spark, base)))
 
 
 def run_normalized_order_items(spark: SparkSession, base: str) -> DataFrame:
-    return N.derive_order_items(N.usable_lines(read_invoice_lines(spark, base)))
+    return N.derive_order_items(N.usable_line_rows(read_invoice_lines(spark, base)))
 
 
 def quarantine_rejected_lines(raw: DataFrame, path: str) -> DataFrame:

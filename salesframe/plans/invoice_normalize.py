@@ -41,14 +41,23 @@ RAW_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_date
 NUMERIC_COLUMNS = ("quantity", "price", "customer_id")
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Each ``line_id`` once; redelivered copies carry identical content."""
-    return raw.dropDuplicates(["line_id"])
+def distinct_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each ``line_id`` once, with ``columns`` (default: all).
+
+    Redelivered copies carry identical content, so a plain ``distinct`` over the
+    selected columns keeps one row per line id; it runs as a hash aggregation that
+    drops copies before the shuffle.
+    """
+    cols = ["line_id"] + [c for c in (columns or raw.columns) if c != "line_id"]
+    return raw.select(*cols).distinct()
 
 
 def parsed_lines(raw: DataFrame) -> DataFrame:
-    """Distinct lines with stripped keys and parsed date, quantity, price and customer number."""
-    return distinct_lines(raw).select(
+    """Every delivered line with stripped keys and parsed date, quantity, price and customer number.
+
+    Redelivered copies are kept here; each consumer removes them where they matter.
+    """
+    return raw.select(
         "line_id",
         strip("invoice").alias("invoice_key"),
         strip("stock_code").alias("stock_key"),
@@ -76,10 +85,23 @@ def _reason() -> Column:
             .when(F.col("customer_num").isNull(), "missing_customer"))
 
 
-def usable_lines(raw: DataFrame) -> DataFrame:
-    """Usable lines with ``order_id``, ``product_id``, customer key, status and absolute quantity."""
+def _usable() -> Column:
+    """True for a usable parsed line. Each parsed value appears once: a null quantity makes
+    ``quantity_num != 0`` null, which a filter treats as false."""
+    return ((F.length("invoice_key") > 0) & (F.length("stock_key") > 0) & F.col("invoice_ts").isNotNull()
+            & (F.col("quantity_num") != 0) & F.col("price_num").isNotNull() & F.col("customer_num").isNotNull())
+
+
+def usable_line_rows(raw: DataFrame) -> DataFrame:
+    """Usable lines with ``order_id``, ``product_id``, customer key, status and absolute quantity,
+    one row per delivered copy.
+
+    Customers, products and orders are minimums and first-by-position values, which
+    identical copies cannot change, so they aggregate these rows directly and need no
+    de-duplication shuffle; item quantities are sums and remove copies themselves.
+    """
     p = parsed_lines(raw)
-    return (p.filter(_reason().isNull())
+    return (p.filter(_usable())
             .select(
                 "line_id",
                 F.col("invoice_key").alias("order_id"),
@@ -95,10 +117,17 @@ def usable_lines(raw: DataFrame) -> DataFrame:
             ))
 
 
+def usable_lines(raw: DataFrame) -> DataFrame:
+    """Usable lines, each ``line_id`` once."""
+    return usable_line_rows(raw).distinct()
+
+
 def rejected_lines(raw: DataFrame) -> DataFrame:
-    """Every distinct line that normalization drops, with all raw columns and the first failing reason."""
-    distinct = distinct_lines(raw)
-    p = distinct.select(
+    """Every distinct line that normalization drops, with all raw columns and the first failing reason.
+
+    Lines are tested before copies are removed, so only rejected lines are shuffled.
+    """
+    p = raw.select(
         "*",
         strip("invoice").alias("invoice_key"),
         strip("stock_code").alias("stock_key"),
@@ -107,8 +136,8 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         parse_decimal("price").alias("price_num"),
         parse_decimal("customer_id").alias("customer_num"),
     )
-    return (p.withColumn("reason", _reason()).filter(F.col("reason").isNotNull())
-            .select(*raw.columns, "reason"))
+    rejected = p.filter(~F.coalesce(_usable(), F.lit(False)))
+    return rejected.withColumn("reason", _reason()).select(*raw.columns, "reason").distinct()
 
 
 def _money2(col: Column) -> Column:
@@ -150,8 +179,16 @@ def derive_orders(lines: DataFrame) -> DataFrame:
 
 
 def derive_order_items(lines: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One item per (invoice, stock code): summed absolute quantity, first price, ids 1..n by key."""
-    items = lines.groupBy("order_id", "product_id").agg(
+    """One item per (invoice, stock code): summed absolute quantity, first price, ids 1..n by key.
+
+    One shuffle on (order_id, product_id) serves both the removal of redelivered copies
+    (distinct on the line within its item) and the sum, since both group by a superset
+    of those keys. An (invoice, stock code) pair is never hot, unlike a customer or product.
+    """
+    per_line = (lines.select("order_id", "product_id", "line_id", "quantity_abs", "price_num")
+                .repartition("order_id", "product_id")
+                .distinct())
+    items = per_line.groupBy("order_id", "product_id").agg(
         F.sum("quantity_abs").cast("int").alias("quantity"),
         _money2(F.min_by("price_num", "line_id")).alias("unit_price"),
     )
@@ -161,7 +198,7 @@ def derive_order_items(lines: DataFrame, partitions: int | None = None) -> DataF
 
 def normalize_invoices(raw: DataFrame) -> dict[str, DataFrame]:
     """The four store tables derived from the export, parents first."""
-    lines = usable_lines(raw)
+    lines = usable_line_rows(raw)
     return {
         "customers": derive_customers(lines),
         "products": derive_products(lines),
@@ -173,11 +210,11 @@ def normalize_invoices(raw: DataFrame) -> dict[str, DataFrame]:
 def export_quality_summary(raw: DataFrame) -> DataFrame:
     """Per raw column: distinct lines, missing values, unparseable values and padded values.
 
-    One aggregation pass over the distinct lines; the single result row is then
-    turned into one row per column.
+    Each line is reduced to its id and a few flags before copies are removed, so the
+    shuffle moves flags instead of text; one aggregation then counts every column and
+    the single result row is turned into one row per column.
     """
-    lines = distinct_lines(raw)
-    aggs = [F.count(F.lit(1)).alias("lines")]
+    flags = [F.col("line_id")]
     for name in RAW_COLUMNS:
         raw_col = F.col(name)
         stripped = strip(raw_col)
@@ -188,11 +225,14 @@ def export_quality_summary(raw: DataFrame) -> DataFrame:
             bad = parse_invoice_timestamp(raw_col).isNull()
         else:
             bad = F.lit(False)
-        aggs += [
-            F.count_if(missing).alias(f"{name}__missing"),
-            F.count_if(~missing & bad).alias(f"{name}__unparseable"),
-            F.count_if(~missing & (stripped != raw_col)).alias(f"{name}__padded"),
-        ]
+        flags += [missing.alias(f"{name}__m"), (~missing & bad).alias(f"{name}__u"),
+                  (~missing & (stripped != raw_col)).alias(f"{name}__p")]
+    lines = raw.select(*flags).distinct()
+    aggs = [F.count(F.lit(1)).alias("lines")]
+    for name in RAW_COLUMNS:
+        aggs += [F.count_if(f"{name}__m").alias(f"{name}__missing"),
+                 F.count_if(f"{name}__u").alias(f"{name}__unparseable"),
+                 F.count_if(f"{name}__p").alias(f"{name}__padded")]
     one = lines.agg(*aggs)
     stack = ", ".join(
         f"'{n}', `{n}__missing`, `{n}__unparseable`, `{n}__padded`" for n in RAW_COLUMNS)

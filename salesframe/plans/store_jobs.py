@@ -17,7 +17,7 @@ from salesframe.plans.invoice_normalize import (
     derive_order_items,
     derive_orders,
     derive_products,
-    usable_lines,
+    usable_line_rows,
 )
 from salesframe.session import checkpoint_dir, work_dir
 from salesframe.sources.store import read_invoice_lines, read_store
@@ -39,11 +39,12 @@ def validate_normalized(tables: dict[str, DataFrame]) -> dict[str, tuple[int, in
             i, unique=["order_item_id"], rules=[F.col("quantity") > 0, F.col("unit_price") >= 0],
             references=[("order_id", o, "order_id"), ("product_id", p, "product_id")]),
     }
-    out = {}
+    # One job: the four one-row checks are independent branches of one union.
+    combined = None
     for name, check in checks.items():
-        row = check.collect()[0]
-        out[name] = (row["rows"], row["violating_rows"])
-    return out
+        part = check.select(F.lit(name).alias("table_name"), "rows", "violating_rows")
+        combined = part if combined is None else combined.unionByName(part)
+    return {r["table_name"]: (r["rows"], r["violating_rows"]) for r in combined.collect()}
 
 
 def ingest_invoices(raw: DataFrame, store: VersionedTables) -> DataFrame:
@@ -56,7 +57,7 @@ def ingest_invoices(raw: DataFrame, store: VersionedTables) -> DataFrame:
     """
     spark = raw.sparkSession
     checkpoint_dir(spark)
-    lines = usable_lines(raw).checkpoint(eager=True)
+    lines = usable_line_rows(raw).checkpoint(eager=True)
     tables = normalize_invoices_from_lines(lines)
     version = store.new_version()
     store.stage(version, tables)

@@ -142,8 +142,21 @@ def read_store(spark: SparkSession, base: str) -> StoreTables:
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than the session has cores.
+
+    A large input already arrives as many splits and is left alone; a small input that
+    is one file and one row group would otherwise parse in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_invoice_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "invoice_lines")
+    """The export, spread over all cores when it arrives as fewer splits (parsing is per row)."""
+    return spread_small_input(read_table(spark, base, "invoice_lines"))
 
 
 def read_subscribers(spark: SparkSession, base: str) -> DataFrame:

@@ -23,7 +23,7 @@ from salesframe.plans.invoice_normalize import (
     derive_order_items,
     derive_orders,
     derive_products,
-    usable_lines,
+    usable_line_rows,
 )
 from salesframe.sources.store import INVOICE_LINES_SCHEMA
 
@@ -68,7 +68,7 @@ def streaming_invoice_dedup(spark: SparkSession, source: str, sink: str, checkpo
 
 def _daily_partials(batch: DataFrame) -> DataFrame:
     """Per (invoice day, invoice) of one micro-batch: revenue and usable completed lines."""
-    lines = usable_lines(batch).filter(F.col("status") == COMPLETED)
+    lines = usable_line_rows(batch).filter(F.col("status") == COMPLETED)
     return lines.groupBy(F.to_date("invoice_ts").alias("invoice_day"), F.col("order_id").alias("invoice")).agg(
         F.sum((F.col("quantity_abs") * F.col("price_num")).cast("double")).alias("revenue"),
         F.count(F.lit(1)).alias("lines"))
@@ -110,7 +110,7 @@ def start_store_ingest(spark: SparkSession, source: str, lines_path: str, checkp
     lines = deduplicate_lines(invoice_stream(spark, source), horizon)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        usable_lines(batch).write.mode("overwrite").parquet(f"{lines_path}/batch_id={batch_id}")
+        usable_line_rows(batch).write.mode("overwrite").parquet(f"{lines_path}/batch_id={batch_id}")
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

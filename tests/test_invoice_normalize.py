@@ -25,7 +25,7 @@ DERIVED = {
 @pytest.mark.parametrize("name", sorted(DERIVED))
 def test_derived_tables_match_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
-    df = DERIVED[name](N.usable_lines(read_invoice_lines(spark, base)))
+    df = DERIVED[name](N.usable_line_rows(read_invoice_lines(spark, base)))
     assert_same_rows(df, duck(base), getattr(S, f"{name.upper()}_SQL"))
 
 
@@ -72,20 +72,20 @@ def test_rejection_reasons_in_order(export):
 
 
 def test_customers_round_half_even_and_first_country(export):
-    rows = {r["customer_id"]: r for r in N.derive_customers(N.usable_lines(export)).collect()}
+    rows = {r["customer_id"]: r for r in N.derive_customers(N.usable_line_rows(export)).collect()}
     assert set(rows) == {"17", "18", "12346", "12344"}
     assert rows["17"]["country"] == " UK " and rows["17"]["signup_date"] == dt.date(2024, 3, 4)
     assert rows["17"]["email"] == "customer-17@retail.local" and rows["17"]["first_name"] == ""
 
 
 def test_orders_status_from_upper_case_prefix(export):
-    rows = {r["order_id"]: r for r in N.derive_orders(N.usable_lines(export)).collect()}
+    rows = {r["order_id"]: r for r in N.derive_orders(N.usable_line_rows(export)).collect()}
     assert rows["C501"]["status"] == "cancelled" and rows["c501"]["status"] == "completed"
     assert rows["500"]["customer_id"] == "17" and rows["500"]["order_date"] == dt.date(2024, 3, 4)
 
 
 def test_items_sum_absolute_quantities_and_number_in_text_order(export):
-    rows = [tuple(r) for r in N.derive_order_items(N.usable_lines(export)).orderBy("order_item_id").collect()]
+    rows = [tuple(r) for r in N.derive_order_items(N.usable_line_rows(export)).orderBy("order_item_id").collect()]
     assert rows[0] == (1, "500", "10", 6, Decimal("2.00"))   # lines 2 and 13 add up; first price kept
     assert rows[1] == (2, "500", "9", 3, Decimal("1.01"))    # |2| + |-1|; 1.005 rounds half up
     assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
@@ -93,7 +93,7 @@ def test_items_sum_absolute_quantities_and_number_in_text_order(export):
 
 
 def test_products_first_non_null_description(export):
-    rows = {r["product_id"]: r for r in N.derive_products(N.usable_lines(export)).collect()}
+    rows = {r["product_id"]: r for r in N.derive_products(N.usable_line_rows(export)).collect()}
     assert rows["9"]["product_name"] == "Cup" and rows["9"]["category"] == "FR"
 
 
