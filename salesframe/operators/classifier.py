@@ -146,7 +146,7 @@ def classification_metrics(scored: DataFrame, predicted: str, label: str) -> Dat
                          _ratio(tp, tp + fn).alias("recall"))
 
 
-def _score_groups(scored: DataFrame, score: str, label: str) -> DataFrame:
+def score_groups(scored: DataFrame, score: str, label: str) -> DataFrame:
     """Per distinct score, descending: positives and negatives at it and strictly above it."""
     groups = scored.groupBy(F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"),
@@ -154,11 +154,12 @@ def _score_groups(scored: DataFrame, score: str, label: str) -> DataFrame:
     return prefix_sums(groups, [F.col("score").desc()], ["pos", "neg", "one"])
 
 
-def roc_curve(scored: DataFrame, score: str, label: str) -> DataFrame:
+def roc_curve(scored: DataFrame, score: str, label: str, groups: DataFrame | None = None) -> DataFrame:
     """ROC points: point 0 at (0, 0), then one point per distinct score, descending, with the
-    rates of scores at or above it. Tied scores form one point; no point is dropped."""
-    groups = _score_groups(scored, score, label)
-    totals = scored.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) == 0).alias("N"))
+    rates of scores at or above it. Tied scores form one point; no point is dropped.
+    ``groups`` may pass in ``score_groups`` computed once for both the curve and its area."""
+    groups = groups if groups is not None else score_groups(scored, score, label)
+    totals = groups.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     g = groups.crossJoin(F.broadcast(totals))  # one-row totals
     points = g.select(
         (F.col("one_before") + 1).cast("int").alias("point"),
@@ -169,10 +170,10 @@ def roc_curve(scored: DataFrame, score: str, label: str) -> DataFrame:
     return origin.unionByName(points)
 
 
-def roc_auc(scored: DataFrame, score: str, label: str) -> DataFrame:
+def roc_auc(scored: DataFrame, score: str, label: str, groups: DataFrame | None = None) -> DataFrame:
     """Area under the ROC curve by trapezoids: the chance a positive outscores a negative,
     ties counting one half."""
-    groups = _score_groups(scored, score, label)
+    groups = groups if groups is not None else score_groups(scored, score, label)
     return groups.agg(
         F.try_divide(F.sum(F.col("neg") * (F.col("pos_before") + F.col("pos") / 2.0)),
                      F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("auc"))

@@ -110,17 +110,18 @@ def train_and_evaluate(raw: DataFrame, path: str, seed: int = SEED) -> DataFrame
     spark = raw.sparkSession
     accounts = model_accounts(raw)
     spec = feature_spec(accounts)
+    # The split's numbering is checkpointed inside, so train and test reuse one numbering.
     split = M.stratified_split(labelled(accounts), "label", ID_COLUMN, TEST_FRACTION, seed)
-    split = split.checkpoint(eager=True)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     spec = M.fit_scaling(train, spec)
     model = M.fit_logistic(M.standardized(train, spec, ["label"]), spec, "label")
     save_model(spark, path, model, spec)
     scored = score(test, model, spec, [ID_COLUMN, "label"])
-    M.roc_curve(scored, "churn_probability", "label").write.mode("overwrite").parquet(f"{path}/roc")
+    groups = M.score_groups(scored, "churn_probability", "label")
+    M.roc_curve(scored, "churn_probability", "label", groups).write.mode("overwrite").parquet(f"{path}/roc")
     metrics = M.classification_metrics(scored, "churn_predicted", "label")
-    auc = M.roc_auc(scored, "churn_probability", "label")
+    auc = M.roc_auc(scored, "churn_probability", "label", groups)
     sizes = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                       F.count_if(F.col("split") == "test").alias("test_rows"))
     return sizes.crossJoin(metrics).crossJoin(auc).select(  # three one-row aggregates

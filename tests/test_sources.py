@@ -122,3 +122,17 @@ def test_clustered_store_write_round_trip_and_bucketed_join(spark, sf001, scratc
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_create_store_tables_is_idempotent(spark, scratch_dir):
+    from salesframe.sources.catalog import create_store_tables, parameterized_query
+    names = create_store_tables(spark, "store_catalog_test", scratch_dir + "/catalog")
+    assert create_store_tables(spark, "store_catalog_test", scratch_dir + "/catalog") == names
+    assert spark.table("store_catalog_test.order_items").schema.simpleString() == ORDER_ITEMS_SCHEMA.simpleString()
+    comment = [r for r in spark.sql("DESCRIBE TABLE store_catalog_test.order_items").collect()
+               if r["col_name"] == "unit_price"][0]["comment"]
+    assert "captured" in comment
+    out = parameterized_query(spark, "SELECT COUNT(*) AS n FROM {t} WHERE id >= :lo", {"lo": 5}, t=spark.range(10))
+    assert out.first()["n"] == 5
+    injected = parameterized_query(spark, "SELECT :v AS v", {"v": "x' OR '1'='1"}).first()["v"]
+    assert injected == "x' OR '1'='1"
