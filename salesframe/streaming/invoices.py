@@ -17,14 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesframe.plans.invoice_normalize import (
-    COMPLETED,
-    derive_customers,
-    derive_order_items,
-    derive_orders,
-    derive_products,
-    usable_line_rows,
-)
+from salesframe.operators.ordering import gap_free_ids
+from salesframe.plans.invoice_normalize import COMPLETED, EMAIL_DOMAIN, usable_line_rows
 from salesframe.sources.store import INVOICE_LINES_SCHEMA
 
 REDELIVERY_HORIZON = "45 days"
@@ -104,34 +98,89 @@ def streaming_daily_revenue(spark: SparkSession, source: str, partials: str, che
     return daily_revenue(spark, partials)
 
 
-def start_store_ingest(spark: SparkSession, source: str, lines_path: str, checkpoint: str,
+def _first(value: str, position: str = "line_id"):
+    """(position, value) of the first non-null ``value``: a struct whose minimum merges exactly."""
+    return F.min(F.when(F.col(value).isNotNull(), F.struct(F.col(position).alias("pos"), F.col(value).alias("v"))))
+
+
+def batch_partials(lines: DataFrame) -> dict[str, DataFrame]:
+    """Per-key partial aggregates of one micro-batch of usable lines.
+
+    Every field is a minimum (of a timestamp, or of a (position, value) struct) or a sum,
+    so partials of many batches merge into exactly the aggregate over all their lines.
+    """
+    return {
+        "customers": lines.groupBy(F.col("customer_key").alias("customer_id")).agg(
+            F.min("invoice_ts").alias("first_ts"), _first("country").alias("country")),
+        "products": lines.groupBy("product_id").agg(
+            _first("description").alias("name"), _first("country").alias("category"),
+            _first("price_num").alias("price")),
+        "orders": lines.groupBy("order_id").agg(
+            _first("customer_key").alias("customer"), F.min("invoice_ts").alias("first_ts"),
+            _first("status").alias("status")),
+        "order_items": lines.groupBy("order_id", "product_id").agg(
+            F.sum("quantity_abs").alias("quantity"), _first("price_num").alias("price")),
+    }
+
+
+def start_store_ingest(spark: SparkSession, source: str, partials_path: str, checkpoint: str,
                        horizon: str = REDELIVERY_HORIZON, available_now: bool = True) -> StreamingQuery:
-    """Stream usable, de-duplicated lines into a per-batch table (idempotent per batch)."""
+    """Stream de-duplicated usable lines into per-batch partial aggregates of the four tables.
+
+    Each micro-batch overwrites only its own ``batch_id`` folders, so a replayed batch
+    replaces its earlier attempt.
+    """
     lines = deduplicate_lines(invoice_stream(spark, source), horizon)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        usable_line_rows(batch).write.mode("overwrite").parquet(f"{lines_path}/batch_id={batch_id}")
+        usable = usable_line_rows(batch)
+        for name, partial in batch_partials(usable).items():
+            partial.write.mode("overwrite").parquet(f"{partials_path}/{name}/batch_id={batch_id}")
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_store_tables(spark: SparkSession, lines_path: str) -> dict[str, DataFrame]:
-    """The four normalized tables over every usable line streamed so far."""
-    lines = spark.read.parquet(lines_path).drop("batch_id")
-    return {
-        "customers": derive_customers(lines),
-        "products": derive_products(lines),
-        "orders": derive_orders(lines),
-        "order_items": derive_order_items(lines),
-    }
+def _money2(col):
+    return F.round(col, 2).cast("decimal(12,2)")
+
 
+def current_store_tables(spark: SparkSession, partials_path: str) -> dict[str, DataFrame]:
+    """The four normalized tables, merged from the partial aggregates of every batch so far.
 
-def streaming_invoice_ingest(spark: SparkSession, source: str, lines_path: str, checkpoint: str) -> DataFrame:
+    The merge reads partials (one row per key and batch), not lines; item ids are
+    numbered 1..n in (order, product) order at read time.
+    """
+    def read(name):
+        return spark.read.parquet(f"{partials_path}/{name}").drop("batch_id")
+
+    customers = read("customers").groupBy("customer_id").agg(
+        F.min("first_ts").alias("first_ts"), F.min("country").alias("country")).select(
+        "customer_id", F.lit("").alias("first_name"), F.lit("").alias("last_name"),
+        F.concat(F.lit("customer-"), F.col("customer_id"), F.lit("@" + EMAIL_DOMAIN)).alias("email"),
+        F.to_date("first_ts").alias("signup_date"), F.col("country.v").alias("country"))
+    products = read("products").groupBy("product_id").agg(
+        F.min("name").alias("name"), F.min("category").alias("category"), F.min("price").alias("price")).select(
+        "product_id", F.col("name.v").alias("product_name"), F.col("category.v").alias("category"),
+        _money2(F.col("price.v")).alias("unit_price"))
+    orders = read("orders").groupBy("order_id").agg(
+        F.min("customer").alias("customer"), F.min("first_ts").alias("first_ts"),
+        F.min("status").alias("status")).select(
+        "order_id", F.col("customer.v").alias("customer_id"), F.to_date("first_ts").alias("order_date"),
+        F.col("status.v").alias("status"))
+    items = read("order_items").groupBy("order_id", "product_id").agg(
+        F.sum("quantity").cast("int").alias("quantity"), F.min("price").alias("price")).select(
+        "order_id", "product_id", "quantity", _money2(F.col("price.v")).alias("unit_price"))
+    numbered = gap_free_ids(items, ["order_id", "product_id"], "order_item_id")
+    return {"customers": customers, "products": products, "orders": orders,
+            "order_items": numbered.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")}
+
+
+def streaming_invoice_ingest(spark: SparkSession, source: str, partials_path: str, checkpoint: str) -> DataFrame:
     """Run the ingest stream and return the current row count of each store table."""
-    _run(start_store_ingest(spark, source, lines_path, checkpoint))
-    tables = current_store_tables(spark, lines_path)
+    _run(start_store_ingest(spark, source, partials_path, checkpoint))
+    tables = current_store_tables(spark, partials_path)
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
               for name, df in tables.items()]
     out = counts[0]

@@ -70,3 +70,17 @@ def test_late_copy_beyond_horizon_is_dropped(spark, scratch_dir):
     spark.createDataFrame([_line(1, t0)], INVOICE_LINES_SCHEMA).write.parquet(f"{scratch_dir}/in/b")
     S.start_dedup(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
     assert sorted(r["line_id"] for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == [1, 2]
+
+
+def test_streamed_store_tables_equal_batch_normalization(spark, sf0001, scratch_dir):
+    from salesframe.plans import invoice_normalize as N
+    source = f"{scratch_dir}/in"
+    _write_parts(read_invoice_lines(spark, sf0001), source, 4)
+    ck, partials = f"{scratch_dir}/ck", f"{scratch_dir}/partials"
+    # Two runs over growing input on one checkpoint, as after a restart.
+    S.start_store_ingest(spark, source + "/part00[01]", partials, ck).awaitTermination()
+    S.start_store_ingest(spark, source + "/part*", partials, ck).awaitTermination()
+    streamed = S.current_store_tables(spark, partials)
+    batch = N.normalize_invoices(read_invoice_lines(spark, sf0001))
+    for name in ("customers", "products", "orders", "order_items"):
+        assert sorted(tuple(r) for r in streamed[name].collect()) == sorted(tuple(r) for r in batch[name].collect()), name
