@@ -118,7 +118,8 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType, glob: s
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     n_files = files.select("path").count()
-    spread = files.repartition(max(n_files, 1), "path")
+    # Range partitioning on the path gives each workbook its own task.
+    spread = files.repartitionByRange(max(n_files, 1), "path")
 
     def parse(batches):
         for batch in batches:

@@ -11,7 +11,6 @@ micro-batch, so a stopped job resumes without loss or double counting.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +28,20 @@ def invoice_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(INVOICE_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path.replace("file:", "")):
-        folder, name = os.path.split(path.rstrip("/"))
+    if _is_single_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one Parquet file rather than a folder of them (any file system)."""
+    if not path.rstrip("/").endswith(".parquet") or any(ch in path for ch in "*?["):
+        return False
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1])
+
+
 def deduplicate_lines(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Each line_id once; state is kept for ``horizon`` of export time."""
     return stream.withWatermark("exported_at", horizon).dropDuplicatesWithinWatermark(["line_id"])
