@@ -36,12 +36,6 @@ def strip(col: Column | str) -> Column:
     return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
-def blank_to_null(col: Column | str) -> Column:
-    """Stripped text, or null when nothing is left."""
-    s = strip(col)
-    return F.when(F.length(s) > 0, s)
-
-
 def parse_decimal(col: Column | str, precision: int = 38, scale: int = 10) -> Column:
     """Parse decimal text; empty, NaN or junk text gives null."""
     s = strip(col)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -57,7 +57,7 @@ def missing_parents(child: DataFrame, table_name: str, column: str, row_key: str
                     F.col(column).cast("string").alias("missing_value")))
 
 
-def count_violating_rows(df: DataFrame, *, keys: list[str] = (), unique: list[str] = (),
+def count_violating_rows(df: DataFrame, *, unique: list[str] = (),
                          rules: list[Column] = (),
                          references: list[tuple[str, DataFrame, str]] = ()) -> DataFrame:
     """One row, ``rows`` and ``violating_rows``: rows with a null column, a repeated value in a

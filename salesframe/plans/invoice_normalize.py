@@ -41,17 +41,6 @@ RAW_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_date
 NUMERIC_COLUMNS = ("quantity", "price", "customer_id")
 
 
-def distinct_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Each ``line_id`` once, with ``columns`` (default: all).
-
-    Redelivered copies carry identical content, so a plain ``distinct`` over the
-    selected columns keeps one row per line id; it runs as a hash aggregation that
-    drops copies before the shuffle.
-    """
-    cols = ["line_id"] + [c for c in (columns or raw.columns) if c != "line_id"]
-    return raw.select(*cols).distinct()
-
-
 def parsed_lines(raw: DataFrame) -> DataFrame:
     """Every delivered line with stripped keys and parsed date, quantity, price and customer number.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesframe.functions.money import ORDER_STATUSES
 from salesframe.functions.text import strip
 from salesframe.operators.integrity import (
-    _union_all,
+    union_all,
     duplicate_keys,
     missing_parents,
     null_counts,
@@ -25,12 +25,12 @@ def _named(t: StoreTables) -> dict[str, DataFrame]:
 
 def null_violations(t: StoreTables) -> DataFrame:
     """Null count of every (required) column of the four store tables, zeros included."""
-    return _union_all([null_counts(df, name) for name, df in _named(t).items()])
+    return union_all([null_counts(df, name) for name, df in _named(t).items()])
 
 
 def duplicate_key_violations(t: StoreTables) -> DataFrame:
     """Key values held by more than one row: customer id and email, product, order and item ids."""
-    return _union_all([
+    return union_all([
         duplicate_keys(t.customers, "store_customers", "customer_id"),
         duplicate_keys(t.customers, "store_customers", "email"),
         duplicate_keys(t.products, "catalog_products", "product_id"),
@@ -41,7 +41,7 @@ def duplicate_key_violations(t: StoreTables) -> DataFrame:
 
 def domain_violations(t: StoreTables, statuses: tuple[str, ...] = ORDER_STATUSES) -> DataFrame:
     """Rows breaking a value rule: negative prices, non-positive quantities, unknown statuses."""
-    return _union_all([
+    return union_all([
         rule_violations(t.products, "catalog_products", "product_price", "product_id", "unit_price",
                         F.col("unit_price") >= 0),
         rule_violations(t.orders, "store_orders", "order_status", "order_id", "status",
@@ -55,7 +55,7 @@ def domain_violations(t: StoreTables, statuses: tuple[str, ...] = ORDER_STATUSES
 
 def orphan_violations(t: StoreTables) -> DataFrame:
     """Orders without a customer, and items without an order or a catalog product."""
-    return _union_all([
+    return union_all([
         missing_parents(t.orders, "store_orders", "customer_id", "order_id", t.customers, "customer_id"),
         missing_parents(t.items, "order_lines", "order_id", "order_item_id", t.orders, "order_id"),
         missing_parents(t.items, "order_lines", "product_id", "order_item_id", t.products, "product_id"),

@@ -11,7 +11,6 @@ count, so every task writes one file per bucket and status.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_clustered_store(orders: DataFrame, items: DataFrame, database: str, location: str,
@@ -28,8 +27,3 @@ def write_clustered_store(orders: DataFrame, items: DataFrame, database: str, lo
     written_orders = spark.table(f"{database}.orders").select(*orders.columns)
     written_items = spark.table(f"{database}.order_items").select(*items.columns)
     return written_orders, written_items
-
-
-def orders_in_status_since(orders: DataFrame, status: str, since) -> DataFrame:
-    """Orders filter that prunes status folders and pushes the date bound to the scan."""
-    return orders.filter((F.col("status") == F.lit(status)) & (F.col("order_date") >= F.lit(since)))
