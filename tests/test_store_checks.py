@@ -71,3 +71,21 @@ def test_status_update_and_cascade_delete(spark, sf001, scratch_dir):
     assert deleted.table.join(cancelled, "order_id").count() == 0
     assert deleted.table.count() == t.items.join(cancelled, "order_id", "left_anti").count()
     assert deleted.affected["orders"] == cancelled.count()
+
+
+def test_ingest_commits_a_clean_export(spark, scratch_dir):
+    from salesframe.sources.store import INVOICE_LINES_SCHEMA
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up export lines with nothing to reject or refuse.
+    rows = [(1, "500", "A1", "Mug", "2", "2024-01-02 10:00:00", "1.50", "17.0", "UK", t),
+            (2, "500", "B2", "Cup", "1", "2024-01-02 10:00:00", "2.00", "17.0", "UK", t),
+            (3, "C501", "A1", "Mug", "-1", "2024-01-03 10:00:00", "1.50", "18.0", "FR", t),
+            (3, "C501", "A1", "Mug", "-1", "2024-01-03 10:00:00", "1.50", "18.0", "FR", t)]
+    store = VersionedTables(spark, scratch_dir)
+    report = {r["table_name"]: r for r in J.ingest_invoices(spark.createDataFrame(rows, INVOICE_LINES_SCHEMA),
+                                                           store).collect()}
+    assert all(r["loaded"] for r in report.values()) and all(r["violating_rows"] == 0 for r in report.values())
+    assert [report[n]["rows"] for n in ("customers", "products", "orders", "order_items")] == [2, 2, 2, 3]
+    assert store.current_version() is not None
+    assert sorted((r["order_id"], r["product_id"], r["quantity"]) for r in store.read("order_items").collect()) == [
+        ("500", "A1", 2), ("500", "B2", 1), ("C501", "A1", 1)]
