@@ -68,10 +68,10 @@ def streaming_invoice_dedup(spark: SparkSession, source: str, sink: str, checkpo
 
 
 def _daily_partials(batch: DataFrame) -> DataFrame:
-    """Per (invoice day, invoice) of one micro-batch: revenue and usable completed lines."""
+    """Per (invoice day, invoice) of one micro-batch: exact decimal revenue and usable completed lines."""
     lines = usable_line_rows(batch).filter(F.col("status") == COMPLETED)
     return lines.groupBy(F.to_date("invoice_ts").alias("invoice_day"), F.col("order_id").alias("invoice")).agg(
-        F.sum((F.col("quantity_abs") * F.col("price_num")).cast("double")).alias("revenue"),
+        F.sum(F.col("quantity_abs") * F.col("price_num")).alias("revenue"),
         F.count(F.lit(1)).alias("lines"))
 
 
@@ -96,7 +96,7 @@ def daily_revenue(spark: SparkSession, partials: str) -> DataFrame:
     """Current daily revenue: late lines land in later batches and update their day here."""
     p = spark.read.parquet(partials)
     return p.groupBy("invoice_day").agg(
-        F.sum("revenue").alias("revenue"), F.sum("lines").cast("long").alias("lines"),
+        F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").cast("long").alias("lines"),
         F.count_distinct("invoice").alias("invoices"))
 
 
