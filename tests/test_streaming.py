@@ -84,3 +84,17 @@ def test_streamed_store_tables_equal_batch_normalization(spark, sf0001, scratch_
     batch = N.normalize_invoices(read_invoice_lines(spark, sf0001))
     for name in ("customers", "products", "orders", "order_items"):
         assert sorted(tuple(r) for r in streamed[name].collect()) == sorted(tuple(r) for r in batch[name].collect()), name
+
+
+def test_stream_final_tables_match_sql(spark, data_root, scratch_dir):
+    import os
+
+    from helpers import assert_same_rows, duck
+    from salesframe.streaming import invoices_sql as Q
+    base = os.path.join(data_root, "odd")
+    con = duck(base)
+    src = f"{base}/invoice_lines.parquet"
+    assert_same_rows(S.streaming_invoice_dedup(spark, src, f"{scratch_dir}/s", f"{scratch_dir}/c1"), con,
+                     Q.STREAMING_INVOICE_DEDUP_SQL)
+    assert_same_rows(S.streaming_daily_revenue(spark, src, f"{scratch_dir}/p", f"{scratch_dir}/c2"), con,
+                     Q.STREAMING_DAILY_REVENUE_SQL)
