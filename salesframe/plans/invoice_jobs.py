@@ -26,8 +26,9 @@ def run_normalized_order_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_rejected_lines(raw: DataFrame, path: str) -> DataFrame:
-    """Write every rejected line with all raw columns and its reason to ``path``; return the written table."""
-    N.rejected_lines(raw).write.mode("overwrite").parquet(path)
+    """Write every rejected line with all raw columns and its reason to a new table at ``path``
+    (an existing table there is an error, never replaced); return the written table."""
+    N.rejected_lines(raw).write.mode("errorifexists").parquet(path)
     return raw.sparkSession.read.parquet(path)
 
 

@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_clustered_store(orders: DataFrame, items: DataFrame, database: str, location: str,
-                          buckets: int = 16) -> tuple[DataFrame, DataFrame]:
-    """Write ``<database>.orders`` and ``<database>.order_items`` as bucketed catalog tables."""
+                          buckets: int = 16, mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+    """Write ``<database>.orders`` and ``<database>.order_items`` as bucketed catalog tables.
+
+    Existing tables are an error unless ``mode="overwrite"`` is asked for.
+    """
     spark: SparkSession = orders.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     (orders.repartition(buckets, "order_id")
-     .write.mode("overwrite").partitionBy("status").bucketBy(buckets, "order_id").sortBy("order_date")
+     .write.mode(mode).partitionBy("status").bucketBy(buckets, "order_id").sortBy("order_date")
      .saveAsTable(f"{database}.orders"))
     (items.repartition(buckets, "order_id")
-     .write.mode("overwrite").bucketBy(buckets, "order_id").sortBy("order_id")
+     .write.mode(mode).bucketBy(buckets, "order_id").sortBy("order_id")
      .saveAsTable(f"{database}.order_items"))
     written_orders = spark.table(f"{database}.orders").select(*orders.columns)
     written_items = spark.table(f"{database}.order_items").select(*items.columns)

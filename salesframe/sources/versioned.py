@@ -52,9 +52,9 @@ class VersionedTables:
         return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
     def stage(self, version: str, tables: dict[str, DataFrame]) -> None:
-        """Write tables (in the given order, parents first) under ``version`` without committing."""
+        """Write tables (in the given order, parents first) under the new ``version`` without committing."""
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.table_path(version, name))
+            df.write.mode("errorifexists").parquet(self.table_path(version, name))
 
     def commit(self, version: str, tables: list[str]) -> None:
         record = self.spark.createDataFrame(
