@@ -33,7 +33,7 @@ def quarantine_rejected_lines(raw: DataFrame, path: str) -> DataFrame:
 
 
 def run_rejected_invoice_lines(spark: SparkSession, base: str) -> DataFrame:
-    quarantine = quarantine_rejected_lines(read_invoice_lines(spark, base), work_dir(spark, "quarantine"))
+    quarantine = quarantine_rejected_lines(read_invoice_lines(spark, base), work_dir(spark, "quarantine") + "/lines")
     return quarantine.select("line_id", "reason")
 
 
