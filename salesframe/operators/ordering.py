@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from salesframe.session import checkpoint_dir
 
 
+def by_range(df: DataFrame, keys: list, partitions: int | None = None) -> DataFrame:
+    """Range-partition on ``keys``; without an explicit count the shuffle's partition count is
+    used and adaptive execution may merge adjacent small ranges (order is kept)."""
+    return df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+
+
 def first_non_null(value: Column | str, position: Column | str) -> Column:
     """Aggregate: the value with the smallest position among rows where the value is not null.
 
@@ -35,12 +41,11 @@ def gap_free_ids(df: DataFrame, order_by: list[str], id_col: str, partitions: in
     The sort key should be unique for the numbering to be reproducible.
     """
     spark = df.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
     checkpoint_dir(spark)
     # Range boundaries are sampled; checkpointing fixes the partitioning and the
     # in-partition positions once, so the counts and the rows always agree, also
     # after a lost executor.
-    tagged = (df.repartitionByRange(n, *order_by)
+    tagged = (by_range(df, order_by, partitions)
               .sortWithinPartitions(*order_by)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
@@ -139,10 +144,9 @@ def prefix_sums(df: DataFrame, order_by: list, sums: list[str], group: str | Non
     unique within a group (for example after a ``groupBy`` on it).
     """
     spark = df.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
     checkpoint_dir(spark)
     keys = ([F.col(group)] if group else []) + [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    tagged = (by_range(df, keys, partitions).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
     part_keys = ["_part"] + ([group] if group else [])
