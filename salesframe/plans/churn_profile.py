@@ -103,6 +103,25 @@ def churn_summary(clean: DataFrame) -> dict:
             "churned": row["churned"], "churn_rate": rate}
 
 
+def clean_summary(clean: DataFrame) -> DataFrame:
+    """The cleaned table's summary as rows of (measure, value, amount): row and column counts,
+    the count of each cleaned ``Churn`` value (nulls kept as their own row) and the churn rate
+    (mean of ``ChurnBinary`` over labelled rows)."""
+    totals = clean.agg(F.count(F.lit(1)).cast("double").alias("rows"),
+                       F.avg("ChurnBinary").cast("double").alias("rate"))
+    shape = totals.select(F.explode(F.array(
+        F.struct(F.lit("rows").alias("measure"), F.lit(None).cast("string").alias("value"),
+                 F.col("rows").alias("amount")),
+        F.struct(F.lit("columns").alias("measure"), F.lit(None).cast("string").alias("value"),
+                 F.lit(float(len(clean.columns))).alias("amount")),
+        F.struct(F.lit("churn_rate").alias("measure"), F.lit(None).cast("string").alias("value"),
+                 F.col("rate").alias("amount")))).alias("s")).select("s.*")
+    counts = P.value_counts(clean, "Churn").select(
+        F.lit("churn_count").alias("measure"), F.col("Churn").alias("value"),
+        F.col("count").cast("double").alias("amount"))
+    return shape.unionByName(counts)
+
+
 def deduplicated(df: DataFrame) -> DataFrame:
     return P.drop_duplicate_rows(df)
 
@@ -158,6 +177,10 @@ def run_churn_clean(spark: SparkSession, base: str) -> DataFrame:
     return clean
 
 
+def run_churn_clean_summary(spark: SparkSession, base: str) -> DataFrame:
+    return clean_summary(clean_churn_table(read_subscribers(spark, base)))
+
+
 def run_categorical_levels(spark: SparkSession, base: str) -> DataFrame:
     df = read_subscribers(spark, base)
     return P.categorical_levels(df, P.text_columns(df, exclude=(ID_COLUMN, "total_charges")))

@@ -225,3 +225,14 @@ FROM l CROSS JOIN (
   SELECT level FROM (SELECT DISTINCT COALESCE({c}, 'NA') AS level FROM l)
   WHERE level > (SELECT MIN(COALESCE({c}, 'NA')) FROM l)
 ) k""" for c in _FEATURE_TEXT])
+
+CHURN_CLEAN_SUMMARY_SQL = f"""
+WITH c AS ({CHURN_CLEAN_SQL})
+SELECT 'rows' AS measure, CAST(NULL AS VARCHAR) AS value, CAST(COUNT(*) AS DOUBLE) AS amount FROM c
+UNION ALL
+SELECT 'columns', NULL, {float(len(SUBSCRIBER_SCHEMA.fields) + 2)}
+UNION ALL
+SELECT 'churn_rate', NULL, CAST(AVG(ChurnBinary) AS DOUBLE) FROM c
+UNION ALL
+SELECT 'churn_count', Churn, CAST(COUNT(*) AS DOUBLE) FROM c GROUP BY Churn
+"""
