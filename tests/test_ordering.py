@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -58,3 +60,22 @@ def test_first_non_null_uses_position_not_arrival(spark):
                                "g string, pos int, v string").repartition(3)
     got = dict(df.groupBy("g").agg(first_non_null("v", "pos").alias("v")).collect())
     assert got == {"k": "b", "j": None}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(keys=st.lists(st.text(min_size=0, max_size=4), min_size=1, max_size=60, unique=True),
+       weights=st.lists(st.integers(min_value=0, max_value=9), min_size=60, max_size=60),
+       parts=st.integers(min_value=1, max_value=9))
+def test_numbering_and_prefix_sums_match_python(spark, keys, weights, parts):
+    rows = [(k, weights[i]) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "k string, w int")
+    ordered = sorted(keys, key=lambda s: s.encode("utf-8"))
+    got_ids = {r["k"]: r["id"] for r in gap_free_ids(df, ["k"], "id", partitions=parts).collect()}
+    assert got_ids == {k: i + 1 for i, k in enumerate(ordered)}
+    weight = dict(rows)
+    running, want = 0, {}
+    for k in ordered:
+        want[k] = running
+        running += weight[k]
+    got = {r["k"]: r["w_before"] for r in prefix_sums(df, ["k"], ["w"], partitions=parts).collect()}
+    assert got == want
