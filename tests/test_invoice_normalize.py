@@ -111,3 +111,13 @@ def test_approx_cardinality_within_five_percent(spark, sf001):
     for col in N.RAW_COLUMNS:
         exact = raw.select(col).dropna().distinct().count()
         assert abs(approx[col] - exact) <= 0.05 * exact
+
+
+def test_spread_only_when_input_has_too_few_splits(spark):
+    from salesframe.sources.store import spread_small_input
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100).repartition(cores)
+    assert spread_small_input(wide, "id") is wide
+    narrow = spark.range(100).coalesce(1)
+    spread = spread_small_input(narrow, "id")
+    assert spread.rdd.getNumPartitions() == cores and sorted(spread.collect()) == sorted(narrow.collect())
