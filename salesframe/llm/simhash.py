@@ -56,21 +56,39 @@ def add_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
         hashed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint bigint")
 
 
-def grid_cells(print_: Column) -> Column:
-    """The grid cells within one step of a fingerprint: its own, and one up and one down along each axis.
+def grid_cell(print_: Column) -> Column:
+    """A fingerprint's place on the grid: one bigint with four bits for each of the sixteen segments' counts."""
+    cell = F.lit(0).cast("bigint")
+    for i in range(16):
+        count = F.bit_count(print_.bitwiseAND(F.lit(_signed(15 << SEGMENT_BITS * i)))).cast("bigint")
+        cell = cell.bitwiseOR(F.shiftleft(count, SEGMENT_BITS * i))
+    return cell
 
-    A cell is written as one bigint with four bits for each of the sixteen segments' counts.
+
+def grid_neighbour(cell: Column, step: Column) -> Column:
+    """The cell that a ``step`` leads to: 0 stays, odd steps go up and even ones down along an axis each.
+
+    Null where no fingerprint can be, below 0 or above 4 bits of a segment.
+    """
+    place = (F.floor((step - 1) / 2) * SEGMENT_BITS).cast("int")
+    unit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    count = F.call_function("shiftrightunsigned", cell, place).bitwiseAND(F.lit(15))
+    return F.when(step == 0, cell).when((step % 2 == 1) & (count < SEGMENT_BITS), cell + unit).when(
+        (step % 2 == 0) & (count > 0), cell - unit)
+
+
+def step_patterns(print_: Column, step: Column) -> Column:
+    """The patterns within one bit of a fingerprint that lie in the cell its ``step`` leads to.
+
+    A step up sets one of the segment's clear bits, a step down clears one of its set bits.
     """
-    counts = [F.bit_count(print_.bitwiseAND(F.lit(_signed(15 << SEGMENT_BITS * i)))).cast("bigint") for i in range(16)]
-    own = F.lit(0).cast("bigint")
-    for i, count in enumerate(counts):
-        own = own.bitwiseOR(F.shiftleft(count, SEGMENT_BITS * i))
-    steps = []
-    for i, count in enumerate(counts):
-        rest = own.bitwiseAND(F.lit(_signed(~(15 << SEGMENT_BITS * i))))
-        steps += [F.when(count < SEGMENT_BITS, rest.bitwiseOR(F.shiftleft(count + 1, SEGMENT_BITS * i))),
-                  F.when(count > 0, rest.bitwiseOR(F.shiftleft(count - 1, SEGMENT_BITS * i)))]
-    return F.array_compact(F.array(own, *steps))
+    flips = []
+    for bit in range(SEGMENT_BITS):
+        place = F.floor((step - 1) / 2).cast("int") * SEGMENT_BITS + bit
+        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        clear = print_.bitwiseAND(mask) == 0
+        flips.append(F.when(clear == (step % 2 == 1), print_.bitwiseXOR(mask)))
+    return F.when(step == 0, F.array(print_)).otherwise(F.array_compact(F.array(*flips)))
 
 
 def _signed(bits: int) -> int:
@@ -91,13 +109,16 @@ def link_fingerprints(prints: DataFrame, most_bits: int = 2) -> DataFrame:
         raise ValueError("fingerprints can be linked at 0, 1 or 2 bits")
     if most_bits == 0:
         return prints.select(F.col("fingerprint").alias("low"), F.col("fingerprint").alias("high")).limit(0)
-    cells = prints.select("fingerprint", F.explode(grid_cells(F.col("fingerprint"))).alias("cell"))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = prints.select("fingerprint").repartition(tasks, "fingerprint")  # each row becomes 33
+    steps = dealt.select("fingerprint", grid_cell(F.col("fingerprint")).alias("own"), F.explode(
+        F.sequence(F.lit(0), F.lit(2 * 64 // SEGMENT_BITS))).alias("step"))
+    cells = steps.select("fingerprint", "step", grid_neighbour(F.col("own"), F.col("step")).alias("cell")).filter("cell is not null")
     busy = cells.groupBy("cell").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).filter("a != b")
-    near = cells.join(busy.select("cell"), "cell", "left_semi").select("fingerprint").distinct()
-    flips = [F.col("fingerprint").bitwiseXOR(F.lit(_signed(1 << i))) for i in range(64)]
-    patterns = near.select("fingerprint", F.posexplode(F.array(F.col("fingerprint"), *flips)).alias("flip", "pattern"))
+    near = cells.join(busy.select("cell"), "cell", "left_semi")
+    patterns = near.select("fingerprint", "step", F.explode(step_patterns(F.col("fingerprint"), F.col("step"))).alias("pattern"))
     if most_bits == 1:  # one of the two must be the pattern itself
-        groups = patterns.groupBy("pattern").agg(F.collect_set("fingerprint").alias("group"), F.min("flip").alias("least"))
+        groups = patterns.groupBy("pattern").agg(F.collect_set("fingerprint").alias("group"), F.min("step").alias("least"))
         return groups.filter("least = 0 and size(group) > 1").select(
             F.col("pattern").alias("low"), F.explode("group").alias("high")).filter("low != high")
     groups = patterns.groupBy("pattern").agg(F.collect_set("fingerprint").alias("group")).filter("size(group) > 1")
