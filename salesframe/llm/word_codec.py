@@ -17,8 +17,8 @@ import types
 
 import numpy as np
 
-#: Words remembered by one worker, about 400 bytes each. The first ones met include the frequent ones.
-MOST_WORDS = 200_000
+#: Words remembered by one worker, 200 to 400 bytes each. The first ones met include the frequent ones.
+MOST_WORDS = 400_000
 
 #: A space that follows something other than white space starts a word. U+2581 stands for a space inside pieces.
 WORD_START = re.compile("(?<=[^\\s▁]) ")
