@@ -49,7 +49,7 @@ def rule_violations(df: DataFrame, table_name: str, rule: str, row_key: str, val
 def missing_parents(child: DataFrame, table_name: str, column: str, row_key: str,
                     parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-null reference has no parent row (keys compared as exact text)."""
-    parents = parent.select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull()).distinct()
+    parents = parent.select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull())
     return (child.filter(F.col(column).isNotNull())
             .join(parents, column, "left_anti")
             .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),

@@ -150,7 +150,7 @@ OUTCOME = "churn_value"
 
 
 def scored_by_churn_score(raw: DataFrame) -> DataFrame:
-    return P.drop_duplicate_rows(raw).select(
+    return raw.select(ID_COLUMN, SCORE, OUTCOME).distinct().select(
         F.col(SCORE), F.col(OUTCOME).alias("label"), (F.col(SCORE) > 50).cast("int").alias("predicted"))
 
 

@@ -122,44 +122,46 @@ def clean_summary(clean: DataFrame) -> DataFrame:
     return shape.unionByName(counts)
 
 
-def deduplicated(df: DataFrame) -> DataFrame:
-    return P.drop_duplicate_rows(df)
+def deduplicated(df: DataFrame, *columns: str) -> DataFrame:
+    """Each account once with ``columns``. Rows of equal id are copies, so the scan and the
+    shuffle carry the id and the columns that are needed, and no others."""
+    return df.select(ID_COLUMN, *[c for c in columns if c != ID_COLUMN]).distinct()
 
 
 def churn_label_counts(df: DataFrame, label: str = LABEL) -> DataFrame:
-    return P.value_counts(deduplicated(df), label).select(label, F.col("count").alias("accounts"))
+    return P.value_counts(deduplicated(df, label), label).select(label, F.col("count").alias("accounts"))
 
 
 def churn_rate(df: DataFrame, label: str = LABEL) -> DataFrame:
     lab = label_from_text(F.col(label))
-    return deduplicated(df).agg(
+    return deduplicated(df, label).agg(
         F.count(F.lit(1)).alias("accounts"), F.count(lab).alias("labelled"),
         F.count_if(lab == 1).alias("churned"), F.avg(lab).cast("double").alias("churn_rate"))
 
 
 def churn_rate_by(df: DataFrame, by: str = CONTRACT, label: str = LABEL) -> DataFrame:
     lab = label_from_text(F.col(label))
-    rated = deduplicated(df).select(by, lab.alias("_label")).filter(
+    rated = deduplicated(df, by, label).select(by, lab.alias("_label")).filter(
         F.col(by).isNotNull() & F.col("_label").isNotNull())
     return rated.groupBy(by).agg(F.count(F.lit(1)).alias("accounts"),
                                  F.avg("_label").cast("double").alias("churn_rate"))
 
 
 def contract_churn_crosstab(df: DataFrame, by: str = CONTRACT, label: str = LABEL) -> DataFrame:
-    pairs = deduplicated(df).select(by, strip(label).alias("churn")).filter(
+    pairs = deduplicated(df, by, label).select(by, strip(label).alias("churn")).filter(
         F.col(by).isNotNull() & F.col("churn").isNotNull())
     return pairs.groupBy(by, "churn").agg(F.count(F.lit(1)).alias("accounts"))
 
 
 def top_churn_reasons(df: DataFrame, k: int = 3, reason: str = REASON) -> DataFrame:
-    counts = P.value_counts(deduplicated(df), reason, dropna=True).select(
+    counts = P.value_counts(deduplicated(df, reason), reason, dropna=True).select(
         F.col(reason).alias("reason"), F.col("count").alias("accounts"))
     return P.top_values(counts, "reason", "accounts", k).select("reason", "accounts",
                                                                 F.col("rank").cast("int"))
 
 
 def monthly_charges_density(df: DataFrame, points: int = 200) -> DataFrame:
-    d = deduplicated(df).withColumn("churn", strip(LABEL))
+    d = deduplicated(df, "monthly_charges", LABEL).withColumn("churn", strip(LABEL))
     return P.kde_by_group(d, "monthly_charges", "churn", points)
 
 
@@ -193,13 +195,15 @@ def run_table_overview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_describe_numeric(spark: SparkSession, base: str) -> DataFrame:
-    df = deduplicated(read_subscribers(spark, base))
-    return P.describe_numeric(df, P.numeric_columns(df))
+    df = read_subscribers(spark, base)
+    columns = P.numeric_columns(df)
+    return P.describe_numeric(deduplicated(df, *columns), columns)
 
 
 def run_describe_categorical(spark: SparkSession, base: str) -> DataFrame:
-    df = deduplicated(read_subscribers(spark, base))
-    return P.describe_categorical(df, P.text_columns(df))
+    df = read_subscribers(spark, base)
+    columns = P.text_columns(df)
+    return P.describe_categorical(deduplicated(df, *columns), columns)
 
 
 def run_column_cardinality(spark: SparkSession, base: str) -> DataFrame:
@@ -228,11 +232,11 @@ def run_top_churn_reasons(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_tenure_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return P.histogram(deduplicated(read_subscribers(spark, base)), "tenure_months", 30)
+    return P.histogram(deduplicated(read_subscribers(spark, base), "tenure_months"), "tenure_months", 30)
 
 
 def run_monthly_charges_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return P.histogram(deduplicated(read_subscribers(spark, base)), "monthly_charges", 30)
+    return P.histogram(deduplicated(read_subscribers(spark, base), "monthly_charges"), "monthly_charges", 30)
 
 
 def run_monthly_charges_density(spark: SparkSession, base: str) -> DataFrame:
@@ -240,8 +244,9 @@ def run_monthly_charges_density(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
-    df = deduplicated(read_subscribers(spark, base))
-    return P.correlation_matrix(df, P.numeric_columns(df, exclude=CORRELATION_EXCLUDE))
+    df = read_subscribers(spark, base)
+    columns = P.numeric_columns(df, exclude=CORRELATION_EXCLUDE)
+    return P.correlation_matrix(deduplicated(df, *columns), columns)
 
 
 def run_approx_numeric_quartiles(spark: SparkSession, base: str) -> DataFrame:

@@ -37,6 +37,14 @@ def run_rejected_invoice_lines(spark: SparkSession, base: str) -> DataFrame:
     return quarantine.select("line_id", "reason")
 
 
+def run_rejected_reason_summary(spark: SparkSession, base: str) -> DataFrame:
+    return N.rejected_reason_summary(read_invoice_lines(spark, base))
+
+
+def run_invoice_customer_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return N.invoice_customer_revenue(read_invoice_lines(spark, base))
+
+
 def run_export_quality_summary(spark: SparkSession, base: str) -> DataFrame:
     return N.export_quality_summary(read_invoice_lines(spark, base))
 

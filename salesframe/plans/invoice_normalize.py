@@ -129,6 +129,25 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return rejected.withColumn("reason", _reason()).select(*raw.columns, "reason").distinct()
 
 
+def rejected_reason_summary(raw: DataFrame) -> DataFrame:
+    """Rejected lines per export day and first failing reason; redelivered copies count once."""
+    return rejected_lines(raw).groupBy(F.to_date("exported_at").alias("export_day"), "reason").agg(
+        F.count(F.lit(1)).alias("lines"))
+
+
+def invoice_customer_revenue(raw: DataFrame) -> DataFrame:
+    """Completed revenue per customer key straight from the export: quantity times parsed price.
+
+    Redelivered copies count once. ``lines`` and ``orders`` help to trace a gap to the loaded tables.
+    """
+    lines = usable_line_rows(raw).filter(F.col("status") == COMPLETED).select(
+        "line_id", "order_id", F.col("customer_key").alias("customer_id"), "quantity_abs", "price_num").distinct()
+    per_order = lines.groupBy("customer_id", "order_id").agg(
+        F.sum(F.col("quantity_abs") * F.col("price_num")).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    return per_order.groupBy("customer_id").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"))
+
+
 def _money2(col: Column) -> Column:
     """Round half away from zero to cents, stored as decimal(12,2)."""
     return F.round(col, 2).cast("decimal(12,2)")

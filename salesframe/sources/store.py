@@ -142,24 +142,9 @@ def read_store(spark: SparkSession, base: str) -> StoreTables:
     )
 
 
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread rows over all cores when the input arrives as fewer splits than cores.
-
-    Large inputs arrive as many splits and are returned unchanged. A small input that is
-    one file with one row group would otherwise run its whole first stage in one task;
-    after the spread, per-row work that Catalyst keeps above the exchange (such as
-    parsing the output columns) runs on every core. Hashing on ``key`` keeps the spread
-    deterministic for retried tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def read_invoice_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The raw export, spread over the cores when it arrives as too few splits."""
-    return spread_small_input(read_table(spark, base, "invoice_lines"), "line_id")
+    """The raw export."""
+    return read_table(spark, base, "invoice_lines")
 
 
 def read_subscribers(spark: SparkSession, base: str) -> DataFrame:

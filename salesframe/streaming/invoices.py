@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the invoice export.
 
 The export is read as a file stream. Redelivered lines repeat a ``line_id`` with
-identical content; they are removed with a watermark-bounded de-duplication on
-``line_id`` over ``exported_at``: the state keeps line ids for the redelivery
-horizon only, and a copy older than the watermark is dropped as late (its
-original was already emitted, because originals arrive in export order).
+identical content and may come at any time, and a backfilled file may bring lines
+older than all others. The state therefore keeps every ``line_id`` seen (one small row
+each, on disk with the RocksDB state store of ``build_session``), so no line is lost
+and none is kept twice.
 Progress lives in the checkpoint folder, and every sink is idempotent per
 micro-batch, so a stopped job resumes without loss or double counting.
 """
@@ -20,8 +20,6 @@ from salesframe.operators.ordering import gap_free_ids
 from salesframe.plans.invoice_normalize import COMPLETED, EMAIL_DOMAIN, usable_line_rows
 from salesframe.sources.store import INVOICE_LINES_SCHEMA
 
-REDELIVERY_HORIZON = "45 days"
-
 
 def invoice_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the export's Parquet files. ``path`` is a folder of files or a single file."""
@@ -42,9 +40,9 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1])
 
 
-def deduplicate_lines(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Each line_id once; state is kept for ``horizon`` of export time."""
-    return stream.withWatermark("exported_at", horizon).dropDuplicatesWithinWatermark(["line_id"])
+def deduplicate_lines(stream: DataFrame) -> DataFrame:
+    """Each line_id once, however late its first or a further copy arrives."""
+    return stream.dropDuplicates(["line_id"])
 
 
 def _run(query: StreamingQuery) -> None:
@@ -52,9 +50,9 @@ def _run(query: StreamingQuery) -> None:
 
 
 def start_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                horizon: str = REDELIVERY_HORIZON, available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True) -> StreamingQuery:
     """Append every distinct line, unchanged, to a Parquet sink (exactly once through the checkpoint)."""
-    lines = deduplicate_lines(invoice_stream(spark, source), horizon)
+    lines = deduplicate_lines(invoice_stream(spark, source))
     writer = (lines.writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -76,13 +74,13 @@ def _daily_partials(batch: DataFrame) -> DataFrame:
 
 
 def start_daily_revenue(spark: SparkSession, source: str, partials: str, checkpoint: str,
-                        horizon: str = REDELIVERY_HORIZON, available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Stream de-duplicated lines into per-batch partial sums keyed by (day, invoice).
 
     Each micro-batch overwrites only its own ``batch_id`` folder, so a batch replayed
     after a stop replaces its earlier attempt instead of adding to it.
     """
-    lines = deduplicate_lines(invoice_stream(spark, source), horizon)
+    lines = deduplicate_lines(invoice_stream(spark, source))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _daily_partials(batch).write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
@@ -131,18 +129,19 @@ def batch_partials(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def start_store_ingest(spark: SparkSession, source: str, partials_path: str, checkpoint: str,
-                       horizon: str = REDELIVERY_HORIZON, available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """Stream de-duplicated usable lines into per-batch partial aggregates of the four tables.
 
     Each micro-batch overwrites only its own ``batch_id`` folders, so a replayed batch
     replaces its earlier attempt.
     """
-    lines = deduplicate_lines(invoice_stream(spark, source), horizon)
+    lines = deduplicate_lines(invoice_stream(spark, source))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        usable = usable_line_rows(batch)
+        usable = usable_line_rows(batch).persist()  # parsed once for the four tables
         for name, partial in batch_partials(usable).items():
             partial.write.mode("overwrite").parquet(f"{partials_path}/{name}/batch_id={batch_id}")
+        usable.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -113,11 +113,17 @@ def test_approx_cardinality_within_five_percent(spark, sf001):
         assert abs(approx[col] - exact) <= 0.05 * exact
 
 
-def test_spread_only_when_input_has_too_few_splits(spark):
-    from salesframe.sources.store import spread_small_input
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100).repartition(cores)
-    assert spread_small_input(wide, "id") is wide
-    narrow = spark.range(100).coalesce(1)
-    spread = spread_small_input(narrow, "id")
-    assert spread.rdd.getNumPartitions() == cores and sorted(spread.collect()) == sorted(narrow.collect())
+def test_rejected_reasons_sum_to_rejected_lines(spark, sf0001):
+    raw = read_invoice_lines(spark, sf0001)
+    summary = N.rejected_reason_summary(raw)
+    assert summary.groupBy().sum("lines").first()[0] == N.rejected_lines(raw).count()
+
+
+def test_customer_revenue_counts_each_completed_line_once(spark, sf0001):
+    raw = read_invoice_lines(spark, sf0001)
+    lines = {r.line_id: r for r in N.usable_line_rows(raw).collect() if r.status == N.COMPLETED}
+    want = {}
+    for r in lines.values():
+        want[r.customer_key] = want.get(r.customer_key, 0) + r.quantity_abs * r.price_num
+    got = {r.customer_id: r.revenue for r in N.invoice_customer_revenue(raw).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) <= 0.005 for k in want)

@@ -62,14 +62,15 @@ def _line(i, t):
     return (i, "1", "A", None, "1", "2024-01-01 00:00:00", "1.0", "1.0", "UK", t)
 
 
-def test_late_copy_beyond_horizon_is_dropped(spark, scratch_dir):
+def test_late_originals_are_kept_and_late_copies_dropped(spark, scratch_dir):
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     spark.createDataFrame([_line(1, t0), _line(2, t0 + dt.timedelta(days=90))], INVOICE_LINES_SCHEMA).write.parquet(
         f"{scratch_dir}/in/a")
     S.start_dedup(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
-    spark.createDataFrame([_line(1, t0)], INVOICE_LINES_SCHEMA).write.parquet(f"{scratch_dir}/in/b")
+    late = [_line(1, t0), _line(3, t0 - dt.timedelta(days=1))]  # a copy, and a line never seen before
+    spark.createDataFrame(late, INVOICE_LINES_SCHEMA).write.parquet(f"{scratch_dir}/in/b")
     S.start_dedup(spark, f"{scratch_dir}/in/*", f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
-    assert sorted(r["line_id"] for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == [1, 2]
+    assert sorted(r["line_id"] for r in spark.read.parquet(f"{scratch_dir}/out").collect()) == [1, 2, 3]
 
 
 def test_streamed_store_tables_equal_batch_normalization(spark, sf0001, scratch_dir):
