@@ -38,7 +38,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     """Each document as often as its source's share of the words calls for, up to three times."""
     taken = mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
     served = docs.join(taken.filter("taken_copies > 0"), docs["doc_id"].eqNullSafe(taken["taken_id"]))
-    return served.withColumn("taken_copy", F.explode(F.sequence(F.lit(1), "taken_copies"))).select(*[docs[c] for c in docs.columns])
+    copies = F.explode(F.sequence(F.lit(1), taken["taken_copies"])).alias("__copy")
+    return served.select(*[docs[c] for c in docs.columns], copies).drop("__copy")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -23,7 +23,8 @@ def sample_vectors(rows: DataFrame, key: str, vector: str, most: int = SAMPLE_VE
     found = [np.array(row[0], np.float64) for row in drawn]
     lengths = [len(x) for x in found]
     common = max(sorted(set(lengths)), key=lengths.count, default=0)
-    return np.array([x for x in found if len(x) == common]).reshape(-1, common)
+    kept = [x for x in found if len(x) == common]
+    return np.array(kept).reshape(len(kept), common)
 
 
 def stacked(vectors) -> np.ndarray:

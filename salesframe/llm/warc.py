@@ -32,7 +32,8 @@ CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 def plain_text(page: str) -> str:
     """Visible text of an HTML page: a line per block, spaces evened out, entities decoded."""
-    shown = html.unescape(TAG.sub("", BREAKING.sub("\n", HIDDEN.sub(" ", page))))
+    even = " ".join(HIDDEN.sub(" ", page).split())  # line breaks of the source are spaces
+    shown = html.unescape(TAG.sub("", BREAKING.sub("\n", even)))
     return "\n".join(line for line in (" ".join(raw.split()) for raw in shown.split("\n")) if line)
 
 
