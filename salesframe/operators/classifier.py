@@ -12,8 +12,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,11 @@ from salesframe.operators.ordering import gap_free_ids, prefix_sums
 MISSING_LEVEL = "NA"
 
 
+def quoted(name: str) -> str:
+    """A column name that holds any text, dots and backticks included, as a reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass
 class FeatureSpec:
     """Ordered model features: numeric columns first, then one dummy per kept level."""
@@ -44,13 +54,17 @@ class FeatureSpec:
         return cols
 
 
+def own_levels(df: DataFrame, categorical: list[str], ids: list[str]) -> DataFrame:
+    """Long form: ``ids``, ``column_name`` and the row's ``level`` of that column (null as 'NA')."""
+    filled = [F.coalesce(F.col(c), F.lit(MISSING_LEVEL)).alias(c) for c in categorical]
+    return df.select(*ids, *filled).unpivot(ids, categorical, "column_name", "level")
+
+
 def discover_features(df: DataFrame, numeric: list[str], categorical: list[str]) -> FeatureSpec:
     """Levels of each categorical column (nulls as 'NA'); the smallest level of each is dropped,
     and a one-level column gives no dummy."""
-    levels = (df.select(*[F.coalesce(F.col(c), F.lit(MISSING_LEVEL)).alias(c) for c in categorical])
-              .unpivot([], categorical, "column_name", "level").distinct().collect())
     by_col: dict[str, list[str]] = {c: [] for c in categorical}
-    for row in levels:
+    for row in own_levels(df, categorical, []).distinct().collect():
         by_col[row["column_name"]].append(row["level"])
     dummies = []
     for c in categorical:
@@ -59,10 +73,21 @@ def discover_features(df: DataFrame, numeric: list[str], categorical: list[str])
     return FeatureSpec(list(numeric), dummies)
 
 
-def feature_matrix_long(df: DataFrame, spec: FeatureSpec, id_col: str) -> DataFrame:
-    """One row per (id, feature) with the raw feature value."""
-    wide = df.select(F.col(id_col), *spec.columns())
-    return wide.unpivot([id_col], spec.names, "feature", "value")
+def feature_matrix_long(df: DataFrame, numeric: list[str], categorical: list[str], id_col: str) -> DataFrame:
+    """One row per (id, feature) with the raw feature value: the features of ``discover_features``.
+
+    Each row's own levels meet a table of the kept levels, so levels never pass through the driver.
+    """
+    numbers = df.select(id_col, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric]).unpivot(
+        [id_col], numeric, "feature", "value")
+    levels = own_levels(df, categorical, []).distinct()
+    smallest = levels.groupBy("column_name").agg(F.min("level").alias("smallest"))
+    kept = levels.join(smallest, "column_name").filter("level > smallest").select(
+        "column_name", F.col("level").alias("kept_level"))
+    dummies = own_levels(df, categorical, [id_col]).join(kept, "column_name").select(
+        id_col, F.concat("column_name", F.lit("_"), "kept_level").alias("feature"),
+        (F.col("level") == F.col("kept_level")).cast("double").alias("value"))
+    return numbers.unionByName(dummies)
 
 
 def stratified_split(df: DataFrame, label: str, id_col: str, test_fraction: float = 0.2,
@@ -90,19 +115,23 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_fraction: floa
 def fit_scaling(train: DataFrame, spec: FeatureSpec) -> FeatureSpec:
     """Training means and population deviations of every feature (1 where the deviation is 0)."""
     raw = train.select(*spec.columns())
-    stats = raw.agg(*[agg for name in spec.names for agg in (
-        F.avg(name).alias(f"{name}__m"), F.stddev_pop(name).alias(f"{name}__s"))]).first()
-    means = {name: float(stats[f"{name}__m"] or 0.0) for name in spec.names}
-    scales = {name: (float(stats[f"{name}__s"]) if stats[f"{name}__s"] else 1.0) for name in spec.names}
+    stats = raw.agg(*[F.avg(quoted(name)) for name in spec.names], *[F.stddev_pop(quoted(name)) for name in spec.names]).first()
+    means = {name: float(mean or 0.0) for name, mean in zip(spec.names, stats)}
+    scales = {name: float(scale or 1.0) for name, scale in zip(spec.names, stats[len(spec.names):])}
     return FeatureSpec(spec.numeric, spec.dummies, means, scales)
 
 
 def standardized(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
     raw = df.select(*[F.col(k) for k in keep], *spec.columns())
-    return raw.select(*keep, *[((F.col(n) - F.lit(spec.means[n])) / F.lit(spec.scales[n])).alias(n)
+    return raw.select(*keep, *[((F.col(quoted(n)) - F.lit(spec.means[n])) / F.lit(spec.scales[n])).alias(n)
                                for n in spec.names])
 
 
+def feature_vector(spec: FeatureSpec) -> Column:
+    """The feature columns as one vector named ``features``."""
+    return array_to_vector(F.array(*[F.col(quoted(n)) for n in spec.names])).alias("features")
+
+
 def fit_logistic(train_scaled: DataFrame, spec: FeatureSpec, label: str, c: float = 1.0,
                  max_iter: int = 1000) -> LogisticRegressionModel:
     """L2-penalized logistic regression with intercept on standardized features.
@@ -111,18 +140,29 @@ def fit_logistic(train_scaled: DataFrame, spec: FeatureSpec, label: str, c: floa
     ``mean(log loss) + regParam / 2 * |w|^2`` with ``regParam = 1 / (C * n)``.
     """
     n = train_scaled.count()
-    assembled = VectorAssembler(inputCols=spec.names, outputCol="features").transform(train_scaled)
     lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=1e-7)
-    return lr.fit(assembled.select("features", F.col(label).cast("double").alias(label)))
+    return lr.fit(train_scaled.select(feature_vector(spec), F.col(label).cast("double").alias(label)))
+
+
+def fit_balanced_trees(train: DataFrame, spec: FeatureSpec, label: str, seed: int = 42) -> RandomForestClassificationModel:
+    """A random forest on the raw features in whose training both classes carry equal total weight."""
+    sizes = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+    weight = F.when(F.col(label) == 1, total / (2.0 * sizes.get(1, total))).otherwise(total / (2.0 * sizes.get(0, total)))
+    rows = train.select(label, *spec.columns()).select(
+        feature_vector(spec), F.col(label).cast("double").alias(label), weight.alias("weight"))
+    forest = RandomForestClassifier(featuresCol="features", labelCol=label, weightCol="weight", numTrees=60,
+                                    maxDepth=7, minInstancesPerNode=5, seed=seed)
+    return forest.fit(rows)
 
 
 def probability_column(spec: FeatureSpec, coefficients: list[float], intercept: float) -> Column:
     """Positive-class probability from standardized feature columns and fitted weights."""
     margin = F.lit(float(intercept))
     for name, w in zip(spec.names, coefficients):
-        margin = margin + F.lit(float(w)) * F.col(name)
+        margin = margin + F.lit(float(w)) * F.col(quoted(name))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 

@@ -13,6 +13,7 @@ population deviations, and the model is L2 logistic regression with C = 1.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ from salesframe.plans.churn_profile import (
     impute_total_charges,
     label_from_text,
 )
-from salesframe.session import work_dir
+from salesframe.session import checkpoint_dir, work_dir
+from salesframe.sources.files import read_parquet
 from salesframe.sources.store import read_subscribers
 
 EXCLUDE = (ID_COLUMN, "lat_long", "city")
@@ -53,19 +55,25 @@ def labelled(accounts: DataFrame) -> DataFrame:
     return accounts.filter(F.col("label").isNotNull())
 
 
-def feature_spec(accounts: DataFrame) -> M.FeatureSpec:
-    numeric, categorical = feature_columns(accounts)
-    return M.discover_features(labelled(accounts), numeric, categorical)
-
-
 def churn_feature_matrix(raw: DataFrame) -> DataFrame:
     accounts = model_accounts(raw)
-    return M.feature_matrix_long(labelled(accounts), feature_spec(accounts), ID_COLUMN)
+    return M.feature_matrix_long(labelled(accounts), *feature_columns(accounts), ID_COLUMN)
 
 
 def split_accounts(raw: DataFrame, seed: int = SEED) -> DataFrame:
-    accounts = labelled(model_accounts(raw))
-    return M.stratified_split(accounts, "label", ID_COLUMN, TEST_FRACTION, seed)
+    """Id, label and split of every labelled account; only these columns are ordered and numbered."""
+    labels = raw.select(ID_COLUMN, label_from_text(F.col(LABEL)).alias("label")).distinct()
+    return M.stratified_split(labelled(labels), "label", ID_COLUMN, TEST_FRACTION, seed)
+
+
+def split_features(raw: DataFrame, seed: int = SEED) -> tuple[DataFrame, M.FeatureSpec]:
+    """Labelled accounts with their feature columns and split, kept once for all passes of training,
+    and the features found in them."""
+    accounts = model_accounts(raw)
+    numeric, categorical = feature_columns(accounts)
+    checkpoint_dir(raw.sparkSession)
+    rows = accounts.select(ID_COLUMN, *numeric, *categorical).join(split_accounts(raw, seed), ID_COLUMN).checkpoint()
+    return rows, M.discover_features(rows, numeric, categorical)
 
 
 # ---------------------------------------------------------------------------
@@ -85,11 +93,8 @@ def save_model(spark: SparkSession, path: str, model: LogisticRegressionModel, s
 
 def load_model(spark: SparkSession, path: str) -> tuple[LogisticRegressionModel, M.FeatureSpec]:
     """Load a saved model; raises FileNotFoundError when none is saved at ``path``."""
-    try:
-        model = LogisticRegressionModel.load(f"{path}/model")
-        rows = spark.read.parquet(f"{path}/features").orderBy("position").collect()
-    except Exception as err:
-        raise FileNotFoundError(f"no saved churn model at {path}") from err
+    rows = read_parquet(spark, f"{path}/features").orderBy("position").collect()  # written after the model
+    model = LogisticRegressionModel.load(f"{path}/model")
     numeric = [r["feature"] for r in rows if r["level"] is None]
     dummies = [(r["source_column"], r["level"]) for r in rows if r["level"] is not None]
     spec = M.FeatureSpec(numeric, dummies, {r["feature"]: r["mean"] for r in rows},
@@ -105,21 +110,17 @@ def score(accounts: DataFrame, model: LogisticRegressionModel, spec: M.FeatureSp
         "churn_predicted", (F.col("churn_probability") > 0.5).cast("int"))
 
 
-def train_and_evaluate(raw: DataFrame, path: str, seed: int = SEED) -> DataFrame:
-    """Split, standardize, fit, evaluate on the held-out part, and save model and ROC points."""
-    spark = raw.sparkSession
-    accounts = model_accounts(raw)
-    spec = feature_spec(accounts)
-    # The split's numbering is checkpointed inside, so train and test reuse one numbering.
-    split = M.stratified_split(labelled(accounts), "label", ID_COLUMN, TEST_FRACTION, seed)
+def fit_baseline(split: DataFrame, spec: M.FeatureSpec, path: str) -> DataFrame:
+    """Fit the logistic model on the training part, save it at ``path`` and score the held-out part."""
     train = split.filter(F.col("split") == "train")
-    test = split.filter(F.col("split") == "test")
     spec = M.fit_scaling(train, spec)
     model = M.fit_logistic(M.standardized(train, spec, ["label"]), spec, "label")
-    save_model(spark, path, model, spec)
-    scored = score(test, model, spec, [ID_COLUMN, "label"])
-    groups = M.score_groups(scored, "churn_probability", "label")
-    M.roc_curve(scored, "churn_probability", "label", groups).write.mode("overwrite").parquet(f"{path}/roc")
+    save_model(split.sparkSession, path, model, spec)
+    return score(split.filter(F.col("split") == "test"), model, spec, [ID_COLUMN, "label"])
+
+
+def held_out_metrics(split: DataFrame, scored: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row: sizes of both parts, and the metrics of the scored held-out part."""
     metrics = M.classification_metrics(scored, "churn_predicted", "label")
     auc = M.roc_auc(scored, "churn_probability", "label", groups)
     sizes = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
@@ -128,6 +129,42 @@ def train_and_evaluate(raw: DataFrame, path: str, seed: int = SEED) -> DataFrame
         "train_rows", "test_rows", "accuracy", "precision", "recall", F.col("auc").alias("roc_auc"))
 
 
+def train_and_evaluate(raw: DataFrame, path: str, seed: int = SEED) -> DataFrame:
+    """Split, standardize, fit, evaluate on the held-out part, and save model and ROC points."""
+    split, spec = split_features(raw, seed)
+    scored = fit_baseline(split, spec, path)
+    groups = M.score_groups(scored, "churn_probability", "label")
+    M.roc_curve(scored, "churn_probability", "label", groups).write.mode("overwrite").parquet(f"{path}/roc")
+    return held_out_metrics(split, scored, groups)
+
+
+def compare_models(raw: DataFrame, path: str, seed: int = SEED) -> DataFrame:
+    """The logistic baseline and a class-weighted forest, judged on the same held-out accounts.
+
+    Under ``path`` go both models (``logistic``, ``trees``), the forest's ``importances`` and the
+    ``predictions`` of both models, from which the metrics are computed.
+    """
+    spark = raw.sparkSession
+    split, spec = split_features(raw, seed)
+    baseline = fit_baseline(split, spec, f"{path}/logistic")
+    forest = M.fit_balanced_trees(split.filter(F.col("split") == "train"), spec, "label", seed)
+    forest.write().save(f"{path}/trees")
+    spark.createDataFrame([(n, float(w)) for n, w in zip(spec.names, forest.featureImportances.toArray())],
+                          "feature string, importance double").write.parquet(f"{path}/importances")
+    test = split.filter(F.col("split") == "test").select(ID_COLUMN, "label", *spec.columns()).select(
+        ID_COLUMN, "label", M.feature_vector(spec))
+    probability = vector_to_array("probability")[1]
+    trees = forest.transform(test).select(ID_COLUMN, "label", probability.alias("churn_probability"),
+                                          (probability > 0.5).cast("int").alias("churn_predicted"))
+    rows = []
+    for name, scored in (("logistic", baseline), ("trees", trees)):
+        scored.write.parquet(f"{path}/predictions/model={name}")
+        saved = spark.read.parquet(f"{path}/predictions/model={name}")
+        groups = M.score_groups(saved, "churn_probability", "label")
+        rows.append(held_out_metrics(split, saved, groups).select(F.lit(name).alias("model"), "*"))
+    return rows[0].unionByName(rows[1])
+
+
 def batch_score(raw: DataFrame, path: str) -> DataFrame:
     """Score every account (labelled or not) with the model saved at ``path``."""
     model, spec = load_model(raw.sparkSession, path)
@@ -183,6 +220,10 @@ def run_churn_train_evaluate(spark: SparkSession, base: str) -> DataFrame:
     return train_and_evaluate(read_subscribers(spark, base), work_dir(spark, "churn-model"))
 
 
+def run_churn_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return compare_models(read_subscribers(spark, base), work_dir(spark, "churn-models"))
+
+
 def run_churn_batch_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Train and save a model, then score every account from the saved model."""
     path = work_dir(spark, "churn-model")

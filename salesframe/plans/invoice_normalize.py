@@ -136,16 +136,15 @@ def rejected_reason_summary(raw: DataFrame) -> DataFrame:
 
 
 def invoice_customer_revenue(raw: DataFrame) -> DataFrame:
-    """Completed revenue per customer key straight from the export: quantity times parsed price.
+    """Completed revenue per customer key straight from the export: quantity times unrounded price.
 
-    Redelivered copies count once. ``lines`` and ``orders`` help to trace a gap to the loaded tables.
+    Redelivered copies count once. Customers whose usable lines are all cancelled have revenue 0.
     """
-    lines = usable_line_rows(raw).filter(F.col("status") == COMPLETED).select(
-        "line_id", "order_id", F.col("customer_key").alias("customer_id"), "quantity_abs", "price_num").distinct()
-    per_order = lines.groupBy("customer_id", "order_id").agg(
-        F.sum(F.col("quantity_abs") * F.col("price_num")).alias("revenue"), F.count(F.lit(1)).alias("lines"))
-    return per_order.groupBy("customer_id").agg(
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"))
+    lines = usable_line_rows(raw).select("line_id", F.col("customer_key").alias("customer_id"), "status",
+                                         F.col("quantity_abs").cast("decimal(15,4)").alias("quantity"),
+                                         F.col("price_num").cast("decimal(21,10)").alias("price")).distinct()
+    revenue = F.when(F.col("status") == COMPLETED, F.col("quantity") * F.col("price")).otherwise(0)
+    return lines.groupBy("customer_id").agg(F.round(F.sum(revenue), 6).cast("decimal(38,6)").alias("revenue"))
 
 
 def _money2(col: Column) -> Column:

@@ -19,8 +19,17 @@ from salesframe.plans.invoice_normalize import (
     derive_products,
     usable_line_rows,
 )
+from salesframe.plans.retail_reports import publish_report_views
 from salesframe.session import checkpoint_dir, work_dir
-from salesframe.sources.store import read_invoice_lines, read_store
+from salesframe.sources.store import (
+    CUSTOMERS_SCHEMA,
+    ORDER_ITEMS_SCHEMA,
+    ORDERS_SCHEMA,
+    PRODUCTS_SCHEMA,
+    StoreTables,
+    read_invoice_lines,
+    read_store,
+)
 from salesframe.sources.versioned import VersionedTables
 
 INGEST_REPORT_SCHEMA = "table_name string, rows bigint, violating_rows bigint, loaded boolean"
@@ -70,6 +79,25 @@ def ingest_invoices(raw: DataFrame, store: VersionedTables) -> DataFrame:
     return spark.createDataFrame(rows, INGEST_REPORT_SCHEMA)
 
 
+def current_store(store: VersionedTables) -> StoreTables:
+    """The tables of the newest committed load; four empty tables before the first."""
+    schemas = {"customers": CUSTOMERS_SCHEMA, "products": PRODUCTS_SCHEMA, "orders": ORDERS_SCHEMA,
+               "order_items": ORDER_ITEMS_SCHEMA}
+    version = store.current_version()
+    return StoreTables(*[store.read(name, version) if version else store.spark.createDataFrame([], schema)
+                         for name, schema in schemas.items()])
+
+
+def refresh_store(raw: DataFrame, store: VersionedTables) -> tuple[DataFrame, DataFrame]:
+    """Load the export, all four tables or none, and publish the report views over the current tables.
+
+    Returns the load's row counts per table and the row counts of the views. After a refused load the
+    views show the tables as they were.
+    """
+    load = ingest_invoices(raw, store)
+    return load, publish_report_views(current_store(store))
+
+
 def normalize_invoices_from_lines(lines: DataFrame) -> dict[str, DataFrame]:
     """The four tables, parents first, from already-usable lines."""
     return {
@@ -128,6 +156,14 @@ def run_retail_ingest(spark: SparkSession, base: str) -> DataFrame:
     return ingest_invoices(read_invoice_lines(spark, base), store)
 
 
+def run_store_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Load the audited export into a new store, print the rows per table and return the monthly sales."""
+    store = VersionedTables(spark, work_dir(spark, "store"))
+    load, _ = refresh_store(read_invoice_lines(spark, base, "audited_invoice_lines"), store)
+    load.show(truncate=False)
+    return spark.table("monthly_sales")
+
+
 def run_order_status_update(spark: SparkSession, base: str) -> DataFrame:
     store = VersionedTables(spark, work_dir(spark, "orders-update"))
     result = update_order_status(read_store(spark, base).orders, store, "pending", "cancelled",

@@ -11,22 +11,27 @@ count, so every task writes one file per bucket and status.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_clustered_store(orders: DataFrame, items: DataFrame, database: str, location: str,
-                          buckets: int = 16, mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+                          buckets: int | None = None, mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
     """Write ``<database>.orders`` and ``<database>.order_items`` as bucketed catalog tables.
 
-    Existing tables are an error unless ``mode="overwrite"`` is asked for.
+    ``buckets`` is the session's number of shuffle partitions unless given. Existing tables are an
+    error unless ``mode="overwrite"`` is asked for. A folder cannot be named for an empty status, so
+    such rows lie with the null ones and the column ``empty_status`` tells them apart.
     """
     spark: SparkSession = orders.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    (orders.repartition(buckets, "order_id")
+    (orders.withColumn("empty_status", F.col("status").eqNullSafe("")).repartition(buckets, "order_id")
      .write.mode(mode).partitionBy("status").bucketBy(buckets, "order_id").sortBy("order_date")
      .saveAsTable(f"{database}.orders"))
     (items.repartition(buckets, "order_id")
      .write.mode(mode).bucketBy(buckets, "order_id").sortBy("order_id")
      .saveAsTable(f"{database}.order_items"))
-    written_orders = spark.table(f"{database}.orders").select(*orders.columns)
+    status = F.expr("if(empty_status <=> true, '', status)").alias("status")
+    written_orders = spark.table(f"{database}.orders").select(*[status if c == "status" else c for c in orders.columns])
     written_items = spark.table(f"{database}.order_items").select(*items.columns)
     return written_orders, written_items

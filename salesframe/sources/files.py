@@ -22,12 +22,22 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             mode: str = "PERMISSIVE") -> DataFrame:
-    """Header CSV. Without ``schema`` column types are inferred (one extra pass over the data)."""
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", mode)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+             mode: str = "PERMISSIVE", text_columns: list[str] = (), multi_line: bool = True) -> DataFrame:
+    """Header CSV. Without ``schema`` column types are inferred (one extra pass over the data), but
+    ``text_columns`` stay text whatever they hold.
+
+    Quoted fields may hold line breaks, so each file is read by one task. Turn ``multi_line`` off for
+    large files known to hold none, and they are split.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", mode).option("multiLine", multi_line)
     try:
-        return reader.csv(path)
+        if schema is None:
+            inferred = reader.option("inferSchema", "true").csv(path)
+            if not text_columns:
+                return inferred
+            schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType)
+                                   for f in inferred.schema])
+        return reader.schema(schema).csv(path)
     except AnalysisException as err:
         if _is_missing_path(err):
             raise FileNotFoundError(path) from err
@@ -48,25 +58,25 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def csv_to_parquet(spark: SparkSession, src: str, dst: str) -> DataFrame:
-    """Convert a header CSV (types inferred) to Parquet, overwriting ``dst``.
+def csv_to_parquet(spark: SparkSession, src: str, dst: str, text_columns: list[str] = ()) -> DataFrame:
+    """Convert a header CSV (types inferred, but for ``text_columns``) to Parquet, overwriting ``dst``.
 
     A missing input raises ``FileNotFoundError`` before anything is written.
     Returns the written Parquet table.
     """
-    df = read_csv(spark, src)
+    df = read_csv(spark, src, text_columns=text_columns)
     df.write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
 
 
-def preferred_read(spark: SparkSession, base: str) -> DataFrame:
+def preferred_read(spark: SparkSession, base: str, text_columns: list[str] = ()) -> DataFrame:
     """Read ``<base>.parquet`` when it exists, otherwise ``<base>.csv`` (header, inferred types)."""
     try:
         return read_parquet(spark, f"{base}.parquet")
     except FileNotFoundError:
         pass
     try:
-        return read_csv(spark, f"{base}.csv")
+        return read_csv(spark, f"{base}.csv", text_columns=text_columns)
     except FileNotFoundError as err:
         raise FileNotFoundError(f"neither {base}.parquet nor {base}.csv exists") from err
 

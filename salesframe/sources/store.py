@@ -107,6 +107,7 @@ TABLE_SCHEMAS = {
     "store_orders": ORDERS_SCHEMA,
     "order_lines": ORDER_ITEMS_SCHEMA,
     "invoice_lines": INVOICE_LINES_SCHEMA,
+    "audited_invoice_lines": INVOICE_LINES_SCHEMA,
     "contact_messages": CONTACT_MESSAGES_SCHEMA,
     "subscriber_accounts": SUBSCRIBER_SCHEMA,
 }
@@ -142,9 +143,9 @@ def read_store(spark: SparkSession, base: str) -> StoreTables:
     )
 
 
-def read_invoice_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The raw export."""
-    return read_table(spark, base, "invoice_lines")
+def read_invoice_lines(spark: SparkSession, base: str, name: str = "invoice_lines") -> DataFrame:
+    """The raw export, or one that was audited before (``audited_invoice_lines``)."""
+    return read_table(spark, base, name)
 
 
 def read_subscribers(spark: SparkSession, base: str) -> DataFrame:

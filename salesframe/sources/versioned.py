@@ -17,10 +17,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesframe.sources.files import read_parquet
+
 
 class VersionedTables:
     def __init__(self, spark: SparkSession, root: str):
@@ -37,10 +38,9 @@ class VersionedTables:
     def current_version(self) -> str | None:
         """The newest committed version, or None before the first commit."""
         try:
-            rows = self.spark.read.parquet(self._commits).agg(F.max("version").alias("v")).collect()
-        except AnalysisException:
+            return read_parquet(self.spark, self._commits).agg(F.max("version")).first()[0]
+        except FileNotFoundError:
             return None
-        return rows[0]["v"] if rows else None
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current_version()
