@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesframe.session import checkpoint_dir
+
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -64,8 +66,11 @@ def count_violating_rows(df: DataFrame, *, unique: list[str] = (),
     ``unique`` column, a failed rule (null passes) or a reference without parent.
 
     Each check becomes a flag column; repeated values and parent keys are reduced to
-    distinct keys before they are joined back, so no join multiplies rows.
+    distinct keys before they are joined back, so no join multiplies rows. Parent keys are stored
+    first: adaptive execution splits a hot parent's children only in a join of plain inputs.
     """
+    if references:
+        checkpoint_dir(df.sparkSession)
     flagged = df.withColumn("_bad", F.lit(False))
     for c in df.columns:
         flagged = flagged.withColumn("_bad", F.col("_bad") | F.col(c).isNull())
@@ -78,7 +83,7 @@ def count_violating_rows(df: DataFrame, *, unique: list[str] = (),
             "_bad", F.col("_bad") | F.coalesce(F.col(f"_dup{i}"), F.lit(False)))
     for i, (col, parent, parent_key) in enumerate(references):
         known = (parent.select(F.col(parent_key).alias(col)).filter(F.col(col).isNotNull()).distinct()
-                 .withColumn(f"_ref{i}", F.lit(True)))
+                 .withColumn(f"_ref{i}", F.lit(True)).checkpoint())
         flagged = flagged.join(known, col, "left").withColumn(
             "_bad", F.col("_bad") | (F.col(col).isNotNull() & F.col(f"_ref{i}").isNull()))
     return flagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("violating_rows"))

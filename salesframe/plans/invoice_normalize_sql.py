@@ -102,3 +102,17 @@ SELECT '{c}' AS column_name, CAST(COUNT(*) AS BIGINT) AS lines,
 FROM (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY line_id) AS copy_no FROM invoice_lines)
       WHERE copy_no = 1)""" for c in ("invoice", "stock_code", "description", "quantity", "invoice_date", "price",
                                       "customer_id", "country"))
+
+INVOICE_CUSTOMER_REVENUE_SQL = _USABLE_LINES + """
+SELECT customer_key AS customer_id,
+       CAST(ROUND(SUM(CASE WHEN status = 'completed'
+                           THEN CAST(quantity_abs AS DECIMAL(15,4)) * CAST(price_num AS DECIMAL(21,10)) ELSE 0 END), 6)
+            AS DECIMAL(38,6)) AS revenue
+FROM u GROUP BY customer_key
+"""
+
+REJECTED_REASON_SUMMARY_SQL = f"""
+WITH rejected AS ({REJECTED_INVOICE_LINES_SQL}),
+days AS (SELECT DISTINCT line_id, CAST(exported_at AT TIME ZONE 'UTC' AS DATE) AS export_day FROM invoice_lines)
+SELECT export_day, reason, COUNT(*) AS lines FROM rejected JOIN days USING (line_id) GROUP BY export_day, reason
+"""

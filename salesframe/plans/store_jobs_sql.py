@@ -54,3 +54,11 @@ SELECT table_name, CAST(rows AS BIGINT) AS rows, CAST(bad AS BIGINT) AS violatin
        (SELECT MAX(bad) FROM counts) = 0 AS loaded
 FROM counts
 """
+
+# The sales of an audited export, which loads whole: its derived orders and items by month.
+STORE_REFRESH_SQL = f"""
+WITH o AS ({NORMALIZED_ORDERS_SQL}), i AS ({NORMALIZED_ORDER_ITEMS_SQL})
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, SUM(quantity * unit_price) AS revenue,
+       COUNT(DISTINCT order_id) AS orders, SUM(quantity) AS units
+FROM o JOIN i USING (order_id) WHERE status = 'completed' GROUP BY 1
+""".replace("FROM invoice_lines", "FROM audited_invoice_lines")

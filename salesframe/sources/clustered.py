@@ -19,19 +19,20 @@ def write_clustered_store(orders: DataFrame, items: DataFrame, database: str, lo
     """Write ``<database>.orders`` and ``<database>.order_items`` as bucketed catalog tables.
 
     ``buckets`` is the session's number of shuffle partitions unless given. Existing tables are an
-    error unless ``mode="overwrite"`` is asked for. A folder cannot be named for an empty status, so
-    such rows lie with the null ones and the column ``empty_status`` tells them apart.
+    error unless ``mode="overwrite"`` is asked for. An empty status fails the write: no folder can be
+    named for it, and it would read back as null.
     """
     spark: SparkSession = orders.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    (orders.withColumn("empty_status", F.col("status").eqNullSafe("")).repartition(buckets, "order_id")
+    refused = F.raise_error(F.lit("an order has an empty status, which the clustered layout cannot keep"))
+    (orders.withColumn("status", F.when(F.col("status") == "", refused).otherwise(F.col("status")))
+     .repartition(buckets, "order_id")
      .write.mode(mode).partitionBy("status").bucketBy(buckets, "order_id").sortBy("order_date")
      .saveAsTable(f"{database}.orders"))
     (items.repartition(buckets, "order_id")
      .write.mode(mode).bucketBy(buckets, "order_id").sortBy("order_id")
      .saveAsTable(f"{database}.order_items"))
-    status = F.expr("if(empty_status <=> true, '', status)").alias("status")
-    written_orders = spark.table(f"{database}.orders").select(*[status if c == "status" else c for c in orders.columns])
+    written_orders = spark.table(f"{database}.orders").select(*orders.columns)
     written_items = spark.table(f"{database}.order_items").select(*items.columns)
     return written_orders, written_items

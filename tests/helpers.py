@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("store_customers", "catalog_products", "store_orders", "order_lines",
-          "invoice_lines", "subscriber_accounts", "contact_messages")
+          "invoice_lines", "audited_invoice_lines", "subscriber_accounts", "contact_messages")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
@@ -31,7 +31,7 @@ def _norm(v, places: int):
             return "nan"
         return round(v, places)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), places) if v != v.to_integral_value() or True else int(v)
+        return int(v) if v == v.to_integral_value() else v.normalize()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):

@@ -110,3 +110,15 @@ def test_unseen_level_scores_as_all_zero_dummies(spark):
     df = spark.createDataFrame([(1.0, "zzz")], "x double, c string")
     row = M.standardized(df, spec, []).first()
     assert (row["c_b"], row["c_c"]) == (0.0, 0.0)
+
+
+def test_level_names_may_hold_any_text(spark, raw, scratch_dir):
+    # Made-up levels with the characters that column references treat specially.
+    odd = raw.withColumn("state", F.when(F.col("tenure_months") > 40, "St. X").when(F.col("tenure_months") > 20, "a`b").otherwise("A"))
+    matrix = CM.churn_feature_matrix(odd)
+    assert {"state_St. X", "state_a`b"} <= {r[0] for r in matrix.select("feature").distinct().collect()}
+    models = {r["model"]: r for r in CM.compare_models(odd, scratch_dir).collect()}
+    assert models["trees"]["recall"] > models["logistic"]["recall"] and models["trees"]["roc_auc"] >= 0.7
+    assert CM.batch_score(odd, scratch_dir + "/logistic").count() == raw.dropDuplicates().count()
+    saved = spark.read.parquet(scratch_dir + "/predictions")
+    assert saved.groupBy("model").count().select("count").distinct().count() == 1

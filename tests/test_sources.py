@@ -15,7 +15,8 @@ from salesframe.plans import retail_reports as R
 from salesframe.plans.io_jobs import process_local_database
 from salesframe.sources import files, jdbc
 from salesframe.sources.clustered import write_clustered_store
-from salesframe.sources.store import ORDER_ITEMS_SCHEMA, read_store
+from salesframe.sources.invoice_csv import read_invoice_csv
+from salesframe.sources.store import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, read_store
 from salesframe.sources.workbook import first_sheet_rows, read_workbooks
 
 
@@ -28,6 +29,40 @@ def test_csv_round_trip_keeps_commas_quotes_and_blanks(spark, scratch_dir):
     assert dict(back.dtypes)["blank"] == "string" and dict(back.dtypes)["n"] == "int"
 
 
+def test_csv_keeps_line_breaks_and_text_columns(spark, scratch_dir):
+    rows = [("first\nsecond", "1"), ("plain", "2")]
+    files.write_csv(spark.createDataFrame(rows, "note string, code string").coalesce(1), scratch_dir + "/csv")
+    back = files.csv_to_parquet(spark, scratch_dir + "/csv", scratch_dir + "/parquet", text_columns=["code"])
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_invoice_csv_numbers_lines_over_files_with_their_own_headers(spark, scratch_dir):
+    # Made-up export files: the second orders its columns differently.
+    os.makedirs(scratch_dir + "/export")
+    with open(scratch_dir + "/export/a.csv", "w") as fh:
+        fh.write('Invoice, StockCode ,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n'
+                 '500,9,"Cup, ""big""\nblue",2,2024-03-05 10:00:00,1.50,17.0, UK \n501,9,NaN,1,,1.50,NA,""\n')
+    with open(scratch_dir + "/export/b.csv", "w") as fh:
+        fh.write('Country,Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID\nFR,502,9,Cup,1,x,2,18\n')
+    got = [tuple(r) for r in read_invoice_csv(spark, scratch_dir + "/export").orderBy("line_id").collect()]
+    assert got == [(1, "500", "9", 'Cup, "big"\nblue', "2", "2024-03-05 10:00:00", "1.50", "17.0", " UK "),
+                   (2, "501", "9", None, "1", None, "1.50", None, None),
+                   (3, "502", "9", "Cup", "1", "x", "2", "18", "FR")]
+
+
+def test_clustered_store_prunes_by_status_and_refuses_an_empty_one(spark, scratch_dir):
+    day = dt.date(2024, 3, 5)
+    rows = [("2", "a", day, None), ("3", "a", day, "completed")]
+    items = spark.createDataFrame([], ORDER_ITEMS_SCHEMA)
+    back, _ = write_clustered_store(spark.createDataFrame(rows, ORDERS_SCHEMA), items, "clustered_statuses", scratch_dir + "/db")
+    assert sorted(tuple(r) for r in back.collect()) == rows
+    plan = back.filter("status = 'completed'")._jdf.queryExecution().executedPlan().toString()
+    assert "= completed)" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    empty = spark.createDataFrame([("1", "a", day, "")], ORDERS_SCHEMA)
+    with pytest.raises(Exception, match="empty status"):
+        write_clustered_store(empty, items, "clustered_refused", scratch_dir + "/refused")
+
+
 def test_csv_to_parquet_missing_input_raises_and_writes_nothing(spark, scratch_dir):
     with pytest.raises(FileNotFoundError):
         files.csv_to_parquet(spark, scratch_dir + "/absent.csv", scratch_dir + "/out")
