@@ -18,7 +18,10 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +30,6 @@ from salesframe.operators.ordering import gap_free_ids, prefix_sums
 MISSING_LEVEL = "NA"
 
 
-def quoted(name: str) -> str:
-    """A column name that holds any text, dots and backticks included, as a reference."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 @dataclass
 class FeatureSpec:
     """Ordered model features: numeric columns first, then one dummy per kept level."""
@@ -45,13 +43,12 @@ class FeatureSpec:
     def names(self) -> list[str]:
         return self.numeric + [f"{c}_{level}" for c, level in self.dummies]
 
-    def columns(self) -> list[Column]:
-        """Raw feature values, named by feature: numbers zero-filled, dummies 1.0/0.0."""
-        cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in self.numeric]
-        for c, level in self.dummies:
-            value = F.coalesce(F.col(c), F.lit(MISSING_LEVEL))
-            cols.append(F.when(value == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{c}_{level}"))
-        return cols
+    def levels(self) -> dict[str, list[str]]:
+        """The kept levels of each text column, in output order."""
+        kept: dict[str, list[str]] = {}
+        for column, level in self.dummies:
+            kept.setdefault(column, []).append(level)
+        return kept
 
 
 def own_levels(df: DataFrame, categorical: list[str], ids: list[str]) -> DataFrame:
@@ -112,58 +109,75 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_fraction: floa
     ).drop("_h", "_pos", "_first", "_quota")
 
 
-def fit_scaling(train: DataFrame, spec: FeatureSpec) -> FeatureSpec:
-    """Training means and population deviations of every feature (1 where the deviation is 0)."""
-    raw = train.select(*spec.columns())
-    stats = raw.agg(*[F.avg(quoted(name)) for name in spec.names], *[F.stddev_pop(quoted(name)) for name in spec.names]).first()
-    means = {name: float(mean or 0.0) for name, mean in zip(spec.names, stats)}
-    scales = {name: float(scale or 1.0) for name, scale in zip(spec.names, stats[len(spec.names):])}
-    return FeatureSpec(spec.numeric, spec.dummies, means, scales)
-
-
-def standardized(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
-    raw = df.select(*[F.col(k) for k in keep], *spec.columns())
-    return raw.select(*keep, *[((F.col(quoted(n)) - F.lit(spec.means[n])) / F.lit(spec.scales[n])).alias(n)
-                               for n in spec.names])
-
+def feature_rows(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
+    """``keep`` and ``features``: the raw values of ``spec.names`` as one vector, sparse where that is smaller.
 
-def feature_vector(spec: FeatureSpec) -> Column:
-    """The feature columns as one vector named ``features``."""
-    return array_to_vector(F.array(*[F.col(quoted(n)) for n in spec.names])).alias("features")
-
-
-def fit_logistic(train_scaled: DataFrame, spec: FeatureSpec, label: str, c: float = 1.0,
+    Numbers are zero-filled. A text column puts a 1 at its row's level, so the plan has a column for
+    each source column and not for each level. Dropped and unknown levels give zeros.
+    """
+    levels = spec.levels()
+    numbers = [f"__number{i}" for i in range(len(spec.numeric))]
+    texts, codes, ones = ([f"__{kind}{i}" for i in range(len(levels))] for kind in ("text", "code", "ones"))
+    rows = df.select(*keep, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(n) for c, n in zip(spec.numeric, numbers)],
+                     *[F.coalesce(F.col(c), F.lit(MISSING_LEVEL)).alias(t) for c, t in zip(levels, texts)])
+    for kept, text, code in zip(levels.values(), texts, codes):
+        # Levels without a code of their own share one further code, which the encoder drops.
+        rows = StringIndexerModel.from_labels(kept, text, outputCol=code, handleInvalid="keep").transform(rows)
+    if levels:
+        rows = OneHotEncoder(inputCols=codes, outputCols=ones, dropLast=True).fit(rows).transform(rows)
+    return VectorAssembler(inputCols=numbers + ones, outputCol="features").transform(rows).select(*keep, "features")
+
+
+def fit_scaling(features: DataFrame, spec: FeatureSpec) -> FeatureSpec:
+    """``spec`` with the means and population deviations of ``features`` (1 where the deviation is 0)."""
+    summary = Summarizer.metrics("mean", "variance", "count").summary(F.col("features")).alias("s")
+    mean, variance, n = features.select(summary).select("s.mean", "s.variance", "s.count").first()
+    scales = [math.sqrt(v * (n - 1) / n) or 1.0 for v in variance]  # the summary divides by n - 1
+    return FeatureSpec(spec.numeric, spec.dummies, dict(zip(spec.names, map(float, mean))), dict(zip(spec.names, scales)))
+
+
+def scaled(features: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add ``scaled``: the features divided by their deviations. Zeros stay zeros, so vectors stay sparse."""
+    factors = Vectors.dense([1.0 / spec.scales[name] for name in spec.names])
+    return ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="scaled").transform(features)
+
+
+def fit_logistic(features: DataFrame, spec: FeatureSpec, label: str, c: float = 1.0,
                  max_iter: int = 1000) -> LogisticRegressionModel:
     """L2-penalized logistic regression with intercept on standardized features.
 
     The objective ``0.5 * |w|^2 + C * sum(log loss)`` divided by ``C * n`` is MLlib's
-    ``mean(log loss) + regParam / 2 * |w|^2`` with ``regParam = 1 / (C * n)``.
+    ``mean(log loss) + regParam / 2 * |w|^2`` with ``regParam = 1 / (C * n)``. The intercept carries
+    no penalty, so it takes up the means and the features need only be scaled.
     """
-    n = train_scaled.count()
-    lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=1.0 / (c * n),
+    lr = LogisticRegression(featuresCol="scaled", labelCol=label, regParam=1.0 / (c * features.count()),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=1e-7)
-    return lr.fit(train_scaled.select(feature_vector(spec), F.col(label).cast("double").alias(label)))
+    return lr.fit(scaled(features, spec).select("scaled", F.col(label).cast("double").alias(label)))
+
+
+def centred_intercept(model: LogisticRegressionModel, spec: FeatureSpec) -> float:
+    """The intercept of the logistic model for features with their means taken off."""
+    return float(model.intercept + sum(w * spec.means[n] / spec.scales[n] for n, w in zip(spec.names, model.coefficients.toArray())))
 
 
-def fit_balanced_trees(train: DataFrame, spec: FeatureSpec, label: str, seed: int = 42) -> RandomForestClassificationModel:
+def fit_balanced_trees(features: DataFrame, label: str, seed: int = 42) -> RandomForestClassificationModel:
     """A random forest on the raw features in whose training both classes carry equal total weight."""
-    sizes = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r[label]: r["n"] for r in features.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
     weight = F.when(F.col(label) == 1, total / (2.0 * sizes.get(1, total))).otherwise(total / (2.0 * sizes.get(0, total)))
-    rows = train.select(label, *spec.columns()).select(
-        feature_vector(spec), F.col(label).cast("double").alias(label), weight.alias("weight"))
+    rows = features.select("features", F.col(label).cast("double").alias(label), weight.alias("weight"))
     forest = RandomForestClassifier(featuresCol="features", labelCol=label, weightCol="weight", numTrees=60,
                                     maxDepth=7, minInstancesPerNode=5, seed=seed)
     return forest.fit(rows)
 
 
-def probability_column(spec: FeatureSpec, coefficients: list[float], intercept: float) -> Column:
-    """Positive-class probability from standardized feature columns and fitted weights."""
-    margin = F.lit(float(intercept))
-    for name, w in zip(spec.names, coefficients):
-        margin = margin + F.lit(float(w)) * F.col(quoted(name))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+def with_probability(model: LogisticRegressionModel | RandomForestClassificationModel, rows: DataFrame,
+                     keep: list[str]) -> DataFrame:
+    """``keep``, the model's ``churn_probability`` of class 1, and the class at threshold 0.5."""
+    probability = vector_to_array("probability")[1]
+    return model.transform(rows).select(*keep, probability.alias("churn_probability"),
+                                        (probability > 0.5).cast("int").alias("churn_predicted"))
 
 
 def _ratio(a: Column, b: Column) -> Column:

@@ -13,7 +13,6 @@ population deviations, and the model is L2 logistic regression with C = 1.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,13 +66,14 @@ def split_accounts(raw: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def split_features(raw: DataFrame, seed: int = SEED) -> tuple[DataFrame, M.FeatureSpec]:
-    """Labelled accounts with their feature columns and split, kept once for all passes of training,
-    and the features found in them."""
-    accounts = model_accounts(raw)
-    numeric, categorical = feature_columns(accounts)
+    """Id, label, split and feature vector of every labelled account, kept once for all passes of
+    training, and the features found in them."""
     checkpoint_dir(raw.sparkSession)
-    rows = accounts.select(ID_COLUMN, *numeric, *categorical).join(split_accounts(raw, seed), ID_COLUMN).checkpoint()
-    return rows, M.discover_features(rows, numeric, categorical)
+    accounts = labelled(model_accounts(raw))
+    numeric, categorical = feature_columns(accounts)
+    spec = M.discover_features(accounts, numeric, categorical)
+    features = M.feature_rows(accounts, spec, [ID_COLUMN])
+    return features.join(split_accounts(raw, seed), ID_COLUMN).checkpoint(), spec
 
 
 # ---------------------------------------------------------------------------
@@ -102,21 +102,13 @@ def load_model(spark: SparkSession, path: str) -> tuple[LogisticRegressionModel,
     return model, spec
 
 
-def score(accounts: DataFrame, model: LogisticRegressionModel, spec: M.FeatureSpec, keep: list[str]) -> DataFrame:
-    """Churn probability from the saved coefficients, and the class at threshold 0.5."""
-    scaled = M.standardized(accounts, spec, keep)
-    prob = M.probability_column(spec, list(model.coefficients.toArray()), model.intercept)
-    return scaled.select(*keep, prob.alias("churn_probability")).withColumn(
-        "churn_predicted", (F.col("churn_probability") > 0.5).cast("int"))
-
-
-def fit_baseline(split: DataFrame, spec: M.FeatureSpec, path: str) -> DataFrame:
+def fit_baseline(features: DataFrame, spec: M.FeatureSpec, path: str) -> DataFrame:
     """Fit the logistic model on the training part, save it at ``path`` and score the held-out part."""
-    train = split.filter(F.col("split") == "train")
+    train = features.filter(F.col("split") == "train")
     spec = M.fit_scaling(train, spec)
-    model = M.fit_logistic(M.standardized(train, spec, ["label"]), spec, "label")
-    save_model(split.sparkSession, path, model, spec)
-    return score(split.filter(F.col("split") == "test"), model, spec, [ID_COLUMN, "label"])
+    model = M.fit_logistic(train, spec, "label")
+    save_model(features.sparkSession, path, model, spec)
+    return M.with_probability(model, M.scaled(features.filter(F.col("split") == "test"), spec), [ID_COLUMN, "label"])
 
 
 def held_out_metrics(split: DataFrame, scored: DataFrame, groups: DataFrame) -> DataFrame:
@@ -131,11 +123,11 @@ def held_out_metrics(split: DataFrame, scored: DataFrame, groups: DataFrame) ->
 
 def train_and_evaluate(raw: DataFrame, path: str, seed: int = SEED) -> DataFrame:
     """Split, standardize, fit, evaluate on the held-out part, and save model and ROC points."""
-    split, spec = split_features(raw, seed)
-    scored = fit_baseline(split, spec, path)
+    features, spec = split_features(raw, seed)
+    scored = fit_baseline(features, spec, path).checkpoint()  # read by the curve, its area and the metrics
     groups = M.score_groups(scored, "churn_probability", "label")
     M.roc_curve(scored, "churn_probability", "label", groups).write.mode("overwrite").parquet(f"{path}/roc")
-    return held_out_metrics(split, scored, groups)
+    return held_out_metrics(features, scored, groups)
 
 
 def compare_models(raw: DataFrame, path: str, seed: int = SEED) -> DataFrame:
@@ -145,36 +137,32 @@ def compare_models(raw: DataFrame, path: str, seed: int = SEED) -> DataFrame:
     ``predictions`` of both models, from which the metrics are computed.
     """
     spark = raw.sparkSession
-    split, spec = split_features(raw, seed)
-    baseline = fit_baseline(split, spec, f"{path}/logistic")
-    forest = M.fit_balanced_trees(split.filter(F.col("split") == "train"), spec, "label", seed)
+    features, spec = split_features(raw, seed)
+    baseline = fit_baseline(features, spec, f"{path}/logistic")
+    forest = M.fit_balanced_trees(features.filter(F.col("split") == "train"), "label", seed)
     forest.write().save(f"{path}/trees")
     spark.createDataFrame([(n, float(w)) for n, w in zip(spec.names, forest.featureImportances.toArray())],
                           "feature string, importance double").write.parquet(f"{path}/importances")
-    test = split.filter(F.col("split") == "test").select(ID_COLUMN, "label", *spec.columns()).select(
-        ID_COLUMN, "label", M.feature_vector(spec))
-    probability = vector_to_array("probability")[1]
-    trees = forest.transform(test).select(ID_COLUMN, "label", probability.alias("churn_probability"),
-                                          (probability > 0.5).cast("int").alias("churn_predicted"))
+    trees = M.with_probability(forest, features.filter(F.col("split") == "test"), [ID_COLUMN, "label"])
     rows = []
     for name, scored in (("logistic", baseline), ("trees", trees)):
         scored.write.parquet(f"{path}/predictions/model={name}")
         saved = spark.read.parquet(f"{path}/predictions/model={name}")
         groups = M.score_groups(saved, "churn_probability", "label")
-        rows.append(held_out_metrics(split, saved, groups).select(F.lit(name).alias("model"), "*"))
+        rows.append(held_out_metrics(features, saved, groups).select(F.lit(name).alias("model"), "*"))
     return rows[0].unionByName(rows[1])
 
 
 def batch_score(raw: DataFrame, path: str) -> DataFrame:
     """Score every account (labelled or not) with the model saved at ``path``."""
     model, spec = load_model(raw.sparkSession, path)
-    return score(model_accounts(raw), model, spec, [ID_COLUMN])
+    return M.with_probability(model, M.scaled(M.feature_rows(model_accounts(raw), spec, [ID_COLUMN]), spec), [ID_COLUMN])
 
 
 def model_coefficients(spark: SparkSession, path: str) -> DataFrame:
-    """Per feature of the saved model: position and coefficient, plus the intercept (position -1)."""
+    """Per standardized feature of the saved model: position and coefficient, plus the intercept (position -1)."""
     model, spec = load_model(spark, path)
-    rows = [(-1, "(intercept)", float(model.intercept))] + [
+    rows = [(-1, "(intercept)", M.centred_intercept(model, spec))] + [
         (i, name, float(w)) for i, (name, w) in enumerate(zip(spec.names, model.coefficients.toArray()))]
     return spark.createDataFrame(rows, "position int, feature string, coefficient double")
 

@@ -88,10 +88,15 @@ def test_train_evaluate_save_and_score(spark, raw, scratch_dir):
     scored = CM.batch_score(raw, scratch_dir)
     assert scored.count() == raw.dropDuplicates().count()
     model, spec = CM.load_model(spark, scratch_dir)
-    sample = CM.model_accounts(raw).limit(50)
-    feats = M.standardized(sample, spec, ["customer_id"]).toPandas()
-    margin = model.intercept + feats[spec.names].to_numpy() @ model.coefficients.toArray()
-    want = dict(zip(feats["customer_id"], 1 / (1 + np.exp(-margin))))
+    accounts = [r.asDict() for r in CM.model_accounts(raw).limit(50).collect()]
+    weights = dict(zip(spec.names, model.coefficients.toArray()))
+    want = {}
+    for account in accounts:
+        values = {c: float(account[c] or 0) for c in spec.numeric}
+        values |= {f"{c}_{level}": float((account[c] or "NA") == level) for c, level in spec.dummies}
+        margin = M.centred_intercept(model, spec) + sum(
+            w * (values[n] - spec.means[n]) / spec.scales[n] for n, w in weights.items())
+        want[account["customer_id"]] = 1 / (1 + math.exp(-margin))
     got = {r["customer_id"]: r["churn_probability"] for r in scored.filter(F.col("customer_id").isin(list(want))).collect()}
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-9)
@@ -104,12 +109,16 @@ def test_scoring_without_model_fails(spark, raw, scratch_dir):
         CM.batch_score(raw, scratch_dir + "/absent")
 
 
-def test_unseen_level_scores_as_all_zero_dummies(spark):
-    spec = M.FeatureSpec(["x"], [("c", "b"), ("c", "c")], {"x": 0.0, "c_b": 0.0, "c_c": 0.0},
-                         {"x": 1.0, "c_b": 1.0, "c_c": 1.0})
-    df = spark.createDataFrame([(1.0, "zzz")], "x double, c string")
-    row = M.standardized(df, spec, []).first()
-    assert (row["c_b"], row["c_c"]) == (0.0, 0.0)
+def test_feature_vectors_hold_numbers_and_levels(spark):
+    spec = M.FeatureSpec(["x"], [("c", "b"), ("c", "d"), ("e", "NA")])
+    rows = [(1.0, "b", "y"), (None, "d", None), (3.0, "zzz", "y"), (0.0, "a", "y"), (5.0, None, None)]
+    found = M.feature_rows(spark.createDataFrame(rows, "x double, c string, e string"), spec, ["x"])
+    assert [r["features"].toArray().tolist() for r in found.collect()] == [
+        [1, 1, 0, 0], [0, 0, 1, 1], [3, 0, 0, 0], [0, 0, 0, 0], [5, 0, 0, 1]]
+    scaling = M.fit_scaling(found, spec)
+    values = np.array([r["features"].toArray() for r in found.collect()])
+    assert list(scaling.means.values()) == pytest.approx(values.mean(axis=0))
+    assert list(scaling.scales.values()) == pytest.approx(values.std(axis=0))
 
 
 def test_level_names_may_hold_any_text(spark, raw, scratch_dir):
