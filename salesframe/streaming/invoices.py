@@ -11,7 +11,6 @@ micro-batch, so a stopped job resumes without loss or double counting.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesframe.operators.ordering import gap_free_ids
 from salesframe.plans.invoice_normalize import COMPLETED, EMAIL_DOMAIN, usable_line_rows
 from salesframe.sources.store import INVOICE_LINES_SCHEMA
+from salesframe.streaming.partials import MERGE_EVERY, PartialTables
 
 
 def invoice_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,13 +77,12 @@ def start_daily_revenue(spark: SparkSession, source: str, partials: str, checkpo
                         available_now: bool = True) -> StreamingQuery:
     """Stream de-duplicated lines into per-batch partial sums keyed by (day, invoice).
 
-    Each micro-batch overwrites only its own ``batch_id`` folder, so a batch replayed
-    after a stop replaces its earlier attempt instead of adding to it.
+    A batch replayed after a stop replaces its earlier attempt instead of adding to it.
     """
-    lines = deduplicate_lines(invoice_stream(spark, source))
+    lines, tables = deduplicate_lines(invoice_stream(spark, source)), PartialTables(spark, partials)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _daily_partials(batch).write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
+        tables.write(batch_id, {"daily_revenue": _daily_partials(batch)})
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -92,8 +91,7 @@ def start_daily_revenue(spark: SparkSession, source: str, partials: str, checkpo
 
 def daily_revenue(spark: SparkSession, partials: str) -> DataFrame:
     """Current daily revenue: late lines land in later batches and update their day here."""
-    p = spark.read.parquet(partials)
-    return p.groupBy("invoice_day").agg(
+    return PartialTables(spark, partials).read("daily_revenue").groupBy("invoice_day").agg(
         F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").cast("long").alias("lines"),
         F.count_distinct("invoice").alias("invoices"))
 
@@ -129,18 +127,18 @@ def batch_partials(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def start_store_ingest(spark: SparkSession, source: str, partials_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Stream de-duplicated usable lines into per-batch partial aggregates of the four tables.
 
-    Each micro-batch overwrites only its own ``batch_id`` folders, so a replayed batch
-    replaces its earlier attempt.
+    A replayed batch replaces its earlier attempt; every ``merge_every`` batches the partials are merged.
     """
-    lines = deduplicate_lines(invoice_stream(spark, source))
+    lines = deduplicate_lines(invoice_stream(spark, source, max_files_per_trigger))
+    tables = PartialTables(spark, partials_path, merge_every)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         usable = usable_line_rows(batch).persist()  # parsed once for the four tables
-        for name, partial in batch_partials(usable).items():
-            partial.write.mode("overwrite").parquet(f"{partials_path}/{name}/batch_id={batch_id}")
+        tables.write(batch_id, batch_partials(usable))
         usable.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -158,26 +156,19 @@ def current_store_tables(spark: SparkSession, partials_path: str) -> dict[str, D
     The merge reads partials (one row per key and batch), not lines; item ids are
     numbered 1..n in (order, product) order at read time.
     """
-    def read(name):
-        return spark.read.parquet(f"{partials_path}/{name}").drop("batch_id")
-
-    customers = read("customers").groupBy("customer_id").agg(
-        F.min("first_ts").alias("first_ts"), F.min("country").alias("country")).select(
+    read = PartialTables(spark, partials_path).read
+    customers = read("customers").select(
         "customer_id", F.lit("").alias("first_name"), F.lit("").alias("last_name"),
         F.concat(F.lit("customer-"), F.col("customer_id"), F.lit("@" + EMAIL_DOMAIN)).alias("email"),
         F.to_date("first_ts").alias("signup_date"), F.col("country.v").alias("country"))
-    products = read("products").groupBy("product_id").agg(
-        F.min("name").alias("name"), F.min("category").alias("category"), F.min("price").alias("price")).select(
+    products = read("products").select(
         "product_id", F.col("name.v").alias("product_name"), F.col("category.v").alias("category"),
         _money2(F.col("price.v")).alias("unit_price"))
-    orders = read("orders").groupBy("order_id").agg(
-        F.min("customer").alias("customer"), F.min("first_ts").alias("first_ts"),
-        F.min("status").alias("status")).select(
+    orders = read("orders").select(
         "order_id", F.col("customer.v").alias("customer_id"), F.to_date("first_ts").alias("order_date"),
         F.col("status.v").alias("status"))
-    items = read("order_items").groupBy("order_id", "product_id").agg(
-        F.sum("quantity").cast("int").alias("quantity"), F.min("price").alias("price")).select(
-        "order_id", "product_id", "quantity", _money2(F.col("price.v")).alias("unit_price"))
+    items = read("order_items").select(
+        "order_id", "product_id", F.col("quantity").cast("int"), _money2(F.col("price.v")).alias("unit_price"))
     numbered = gap_free_ids(items, ["order_id", "product_id"], "order_item_id")
     return {"customers": customers, "products": products, "orders": orders,
             "order_items": numbered.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")}

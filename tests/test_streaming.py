@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesframe.plans.invoice_normalize import usable_lines
 from salesframe.sources.store import INVOICE_LINES_SCHEMA, read_invoice_lines
 from salesframe.streaming import invoices as S
+from salesframe.streaming.partials import PartialTables
 
 
 def _write_parts(df, folder, parts):
@@ -87,6 +88,24 @@ def test_streamed_store_tables_equal_batch_normalization(spark, sf0001, scratch_
         assert sorted(tuple(r) for r in streamed[name].collect()) == sorted(tuple(r) for r in batch[name].collect()), name
 
 
+def test_merged_partials_give_the_same_tables(spark, sf0001, scratch_dir):
+    source, ck = f"{scratch_dir}/in", f"{scratch_dir}/ck"
+    _write_parts(read_invoice_lines(spark, sf0001), source, 5)
+    found = []
+    for every, run in ((2, "merged"), (100, "apart")):
+        root = f"{scratch_dir}/{run}"
+        S.start_store_ingest(spark, source + "/part*", root, ck + run, max_files_per_trigger=1, merge_every=every).awaitTermination()
+        tables = S.current_store_tables(spark, root)
+        found.append({name: sorted(tuple(r) for r in df.collect()) for name, df in tables.items()})
+    assert found[0] == found[1]
+    merged = PartialTables(spark, f"{scratch_dir}/merged")
+    assert merged.merged.read("last_batch").first()[0] == 3
+    # A replay of a merged batch changes nothing.
+    batch = spark.read.parquet(f"{scratch_dir}/merged/order_items/batch_id=1").checkpoint()
+    merged.write(1, {"order_items": batch})
+    assert merged.read("order_items").agg(F.sum("quantity")).first()[0] == sum(r[3] for r in found[0]["order_items"])
+
+
 def test_stream_final_tables_match_sql(spark, data_root, scratch_dir):
     import os
 
