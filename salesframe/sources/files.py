@@ -10,11 +10,19 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Field texts that stand for a missing value.
+MISSING_VALUES = ("", "NA", "N/A", "n/a", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "None", "NaN", "nan",
+                  "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+
+WHOLE_NUMBER = r"^[+-]?[0-9]{1,18}$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _is_missing_path(err: AnalysisException) -> bool:
     text = str(err)
@@ -22,15 +30,23 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             mode: str = "PERMISSIVE", text_columns: list[str] = (), multi_line: bool = True) -> DataFrame:
+             mode: str = "PERMISSIVE", text_columns: list[str] = (), multi_line: bool = True,
+             missing: tuple[str, ...] = ()) -> DataFrame:
     """Header CSV. Without ``schema`` column types are inferred (one extra pass over the data), but
     ``text_columns`` stay text whatever they hold.
 
     Quoted fields may hold line breaks, so each file is read by one task. Turn ``multi_line`` off for
     large files known to hold none, and they are split.
+
+    Field texts in ``missing`` (such as ``MISSING_VALUES``) are read as null before types are inferred;
+    columns then become whole numbers, numbers or text. This can't be combined with a schema.
     """
+    if schema is not None and missing:
+        raise ValueError("missing values are only recognised where types are inferred")
     reader = spark.read.options(**CSV_OPTIONS).option("mode", mode).option("multiLine", multi_line)
     try:
+        if missing:
+            return with_number_types(reader.csv(path), missing, text_columns)
         if schema is None:
             inferred = reader.option("inferSchema", "true").csv(path)
             if not text_columns:
@@ -44,6 +60,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         raise
 
 
+def with_number_types(text: DataFrame, missing: tuple[str, ...], text_columns: list[str] = ()) -> DataFrame:
+    """Text columns without their ``missing`` values, as bigint or double where all other values are such numbers."""
+    fields = [F.when(~F.col(quoted(c)).isin(*missing), F.col(quoted(c))) for c in text.columns]
+    # One row: per column, whether all values are whole numbers and whether all are numbers; null if it has no value.
+    found = text.agg(*[F.array(F.bool_and(f.rlike(WHOLE_NUMBER)), F.bool_and(f.rlike(NUMBER))) for f in fields]).first()
+    types = ["string" if c in text_columns or not number else "bigint" if whole else "double"
+             for c, (whole, number) in zip(text.columns, found, strict=True)]
+    return text.select(*[f.cast(t).alias(c) for f, t, c in zip(fields, types, text.columns, strict=True)])
+
+
+def quoted(name: str) -> str:
+    """A column name with any text, dots and backticks included, as a reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with header CSV files (one per partition)."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -58,25 +89,27 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def csv_to_parquet(spark: SparkSession, src: str, dst: str, text_columns: list[str] = ()) -> DataFrame:
-    """Convert a header CSV (types inferred, but for ``text_columns``) to Parquet, overwriting ``dst``.
+def csv_to_parquet(spark: SparkSession, src: str, dst: str, text_columns: list[str] = (),
+                   missing: tuple[str, ...] = ()) -> DataFrame:
+    """Convert a header CSV (types, ``text_columns`` and ``missing`` as in ``read_csv``) to Parquet, overwriting ``dst``.
 
     A missing input raises ``FileNotFoundError`` before anything is written.
     Returns the written Parquet table.
     """
-    df = read_csv(spark, src, text_columns=text_columns)
+    df = read_csv(spark, src, text_columns=text_columns, missing=missing)
     df.write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
 
 
-def preferred_read(spark: SparkSession, base: str, text_columns: list[str] = ()) -> DataFrame:
-    """Read ``<base>.parquet`` when it exists, otherwise ``<base>.csv`` (header, inferred types)."""
+def preferred_read(spark: SparkSession, base: str, text_columns: list[str] = (),
+                   missing: tuple[str, ...] = ()) -> DataFrame:
+    """Read ``<base>.parquet`` when it exists, otherwise ``<base>.csv`` (as ``read_csv`` does, with inferred types)."""
     try:
         return read_parquet(spark, f"{base}.parquet")
     except FileNotFoundError:
         pass
     try:
-        return read_csv(spark, f"{base}.csv", text_columns=text_columns)
+        return read_csv(spark, f"{base}.csv", text_columns=text_columns, missing=missing)
     except FileNotFoundError as err:
         raise FileNotFoundError(f"neither {base}.parquet nor {base}.csv exists") from err
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.session import checkpoint_dir
-from salesframe.sources.files import CSV_OPTIONS
+from salesframe.sources.files import CSV_OPTIONS, MISSING_VALUES
 
 # Headings of the export and the columns they become.
 HEADINGS = {
@@ -24,10 +24,6 @@ HEADINGS = {
     "Country": "country",
 }
 
-# Field texts that stand for a missing value.
-MISSING_VALUES = ("", "NA", "N/A", "n/a", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "None", "NaN", "nan",
-                  "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
-
 
 def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the CSV files at ``path``: ``line_id`` (1 to n without gaps) and the fields as text.

@@ -1,7 +1,7 @@
-"""Spreadsheet workbooks (.xlsx) read in parallel, one file per task.
+"""Spreadsheet workbooks (.xlsx) read in parallel.
 
-Spark has no workbook source, so files are listed with the ``binaryFile`` source
-and each task parses its own workbooks with the standard library (a workbook is
+Spark has no workbook source, so the ``binaryFile`` source deals whole files out to the tasks
+and each task parses its own workbooks, one after the other, with the standard library (a workbook is
 a zip of XML parts): the first sheet, first row as header (names stripped),
 shared and inline strings, numeric and boolean cells, and skipped cells as null.
 Rows are returned under a declared schema. A workbook cannot be split, so the
@@ -120,17 +120,17 @@ def workbook_frame(content: bytes, schema: T.StructType) -> pd.DataFrame:
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.xlsx") -> DataFrame:
-    """All rows of the first sheet of every workbook under ``path``, under ``schema``."""
+    """All rows of the first sheet of every workbook under ``path``, under ``schema``.
+
+    A workbook is parsed in the task that reads it, so no file content is shuffled.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    n_files = files.select("path").count()
-    # Range partitioning on the path gives each workbook its own task.
-    spread = files.repartitionByRange(max(n_files, 1), "path")
+             .option("recursiveFileLookup", "true").load(path).select("content"))
 
     def parse(batches):
         for batch in batches:
             for content in batch["content"]:
                 yield workbook_frame(bytes(content), schema)
 
-    return spread.mapInPandas(parse, schema)
+    return files.mapInPandas(parse, schema)
 

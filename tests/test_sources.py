@@ -36,6 +36,17 @@ def test_csv_keeps_line_breaks_and_text_columns(spark, scratch_dir):
     assert sorted(tuple(r) for r in back.collect()) == rows
 
 
+def test_csv_words_for_missing_values_leave_columns_numeric(spark, scratch_dir):
+    rows = [("1", "2.5", "NA", "a", "7"), ("NA", "N/A", "", "null", "8"), ("-3", "1e3", "NaN", "NAN", "9")]
+    files.write_csv(spark.createDataFrame(rows, "n string, `x.y` string, none string, t string, code string").coalesce(1), scratch_dir + "/csv")
+    back = files.read_csv(spark, scratch_dir + "/csv", missing=files.MISSING_VALUES, text_columns=["code"])
+    assert back.dtypes == [("n", "bigint"), ("x.y", "double"), ("none", "string"), ("t", "string"), ("code", "string")]
+    assert [tuple(r) for r in back.collect()] == [
+        (1, 2.5, None, "a", "7"), (None, None, None, None, "8"), (-3, 1000.0, None, "NAN", "9")]
+    with pytest.raises(ValueError):
+        files.read_csv(spark, scratch_dir + "/csv", schema=back.schema, missing=("NA",))
+
+
 def test_invoice_csv_numbers_lines_over_files_with_their_own_headers(spark, scratch_dir):
     # Made-up export files: the second orders its columns differently.
     os.makedirs(scratch_dir + "/export")
