@@ -50,16 +50,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    try:
-        configured = spark.conf.get("spark.checkpoint.dir")
-    except Exception:
-        configured = None
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
