@@ -14,8 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.session import checkpoint_dir
-
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -65,25 +63,19 @@ def count_violating_rows(df: DataFrame, *, unique: list[str] = (),
     """One row, ``rows`` and ``violating_rows``: rows with a null column, a repeated value in a
     ``unique`` column, a failed rule (null passes) or a reference without parent.
 
-    Each check becomes a flag column; repeated values and parent keys are reduced to
-    distinct keys before they are joined back, so no join multiplies rows. Parent keys are stored
-    first: adaptive execution splits a hot parent's children only in a join of plain inputs.
+    The rows that pass every check are counted and taken off the total. Parents are joined as they
+    are stored, without reducing them to distinct keys, so that adaptive execution can split the
+    rows of a hot parent.
     """
-    if references:
-        checkpoint_dir(df.sparkSession)
-    flagged = df.withColumn("_bad", F.lit(False))
-    for c in df.columns:
-        flagged = flagged.withColumn("_bad", F.col("_bad") | F.col(c).isNull())
+    good = df
+    for column in df.columns:
+        good = good.filter(F.col(column).isNotNull())
     for rule in rules:
-        flagged = flagged.withColumn("_bad", F.col("_bad") | ~F.coalesce(rule, F.lit(True)))
-    for i, col in enumerate(unique):
-        repeated = (df.filter(F.col(col).isNotNull()).groupBy(col).count().filter("count > 1")
-                    .select(col, F.lit(True).alias(f"_dup{i}")))
-        flagged = flagged.join(repeated, col, "left").withColumn(
-            "_bad", F.col("_bad") | F.coalesce(F.col(f"_dup{i}"), F.lit(False)))
-    for i, (col, parent, parent_key) in enumerate(references):
-        known = (parent.select(F.col(parent_key).alias(col)).filter(F.col(col).isNotNull()).distinct()
-                 .withColumn(f"_ref{i}", F.lit(True)).checkpoint())
-        flagged = flagged.join(known, col, "left").withColumn(
-            "_bad", F.col("_bad") | (F.col(col).isNotNull() & F.col(f"_ref{i}").isNull()))
-    return flagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("violating_rows"))
+        good = good.filter(F.coalesce(rule, F.lit(True)))
+    for column in unique:
+        good = good.join(df.groupBy(column).count().filter("count > 1").select(column), column, "left_anti")
+    for column, parent, parent_key in references:
+        good = good.join(parent.select(F.col(parent_key).alias(column)), column, "left_semi")
+    total = df.agg(F.count(F.lit(1)).alias("rows"))
+    passed = good.agg(F.count(F.lit(1)).alias("passed"))
+    return total.crossJoin(passed).select("rows", (F.col("rows") - F.col("passed")).alias("violating_rows"))  # one row each
