@@ -24,22 +24,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return docs.filter(toxicity_score("text", model) < 0.5)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, a 128-bit hash of all columns: only rows that are equal throughout share it.
+
+    Ids may be missing or repeated. The key comes from a row's content, so it is the same each time a row is read.
+    """
+    cells = [cell for c in docs.columns for cell in (docs[c].isNull(), docs[c])]  # hashes skip nulls
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), *cells)), 16, "0") for half in range(2)]
+    return docs.withColumn("__row", F.concat(*halves))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group: three-word shingles, two bits.
+    """One document of each near-duplicate group: three-word shingles, two bits.
 
-    Of rows that share that id, one stays. Groups without any id lose their documents but one.
+    It is the one with the smallest id; one without an id only where the whole group has none.
     """
-    groups = near_duplicates(docs, words=3, most_bits=2)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    keyed = with_row_key(docs)
+    groups = near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text"), words=3, most_bits=2)
+    members = groups.select(F.col("doc_id").alias("__row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
+    kept = members.join(keyed.select("__row", "doc_id").distinct(), "__row").groupBy("component_id").agg(first)
+    return keyed.dropDuplicates(["__row"]).join(kept.select("first.__row"), "__row", "left_semi").drop("__row")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Each document as often as its source's share of the words calls for, up to three times."""
-    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    served = docs.join(taken.filter("taken_copies > 0"), docs["doc_id"].eqNullSafe(taken["taken_id"]))
-    copies = F.explode(F.sequence(F.lit(1), taken["taken_copies"])).alias("__copy")
-    return served.select(*[docs[c] for c in docs.columns], copies).drop("__copy")
+    keyed = with_row_key(docs)
+    mixed = mix_sources(keyed.select(F.col("__row").alias("doc_id"), "text", "source")).filter("copies > 0")
+    copies = mixed.select(F.col("doc_id").alias("__row"), F.explode(F.sequence(F.lit(1), "copies")).alias("__copy"))
+    # Equal rows have a line of copies each, so their content is joined once.
+    return keyed.dropDuplicates(["__row"]).join(copies, "__row").drop("__row", "__copy")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -239,3 +239,23 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, data_root, docs, none)
     for table in (docs, none):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, table, base).count() <= 3 * len(TEXTS)
+
+
+def test_one_document_of_each_group_stays_whatever_the_ids(spark):
+    # Made-up texts: groups without ids, an id shared by different texts, and rows that are equal throughout.
+    alpha, beta, gamma, omega = (" ".join(f"{w}{i}" for i in range(30)) for w in ("alpha", "beta", "gamma", "omega"))
+    rows = [(None, alpha), (None, alpha), (None, beta), (9, beta), (7, gamma), (7, gamma), (7, omega), (None, "zeta")]
+    made = spark.createDataFrame([(i, t, "en", "a", 0, "s", "s", "c") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, made, "").select("doc_id", "text").collect()
+    assert sorted(kept, key=lambda r: r.text) == [(None, alpha), (9, beta), (7, gamma), (7, omega), (None, "zeta")]
+
+
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_mix_counts_copies_by_row_whatever_the_ids(spark, doc_id):
+    texts = [f"w{i // 2} " * (1 + i // 2 * 7 % 50) for i in range(900)]  # every text twice
+    made = spark.createDataFrame([(doc_id, t, "en", "ab"[i // 2 % 2], 0, "s", "s", "c") for i, t in enumerate(texts)], SCHEMA)
+    words = {"a": 0, "b": 0}
+    for row in corpus_pipeline.mix_to_weights(spark, made, "").collect():
+        words[row.source] += len(row.text.split())
+    total = sum(len(t.split()) for t in texts)
+    assert words == {"a": pytest.approx(total / 3, rel=0.01), "b": pytest.approx(total * 2 / 3, rel=0.01)}
