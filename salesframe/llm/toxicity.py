@@ -40,9 +40,15 @@ INSULTS = ("idiot", "moron", "stupid", "scum", "worthless", "pathetic", "dumm",
 THREATS = ("kill", "strangle", "murder", "umbring", "ermord", "étrangler", "assassiner", "asesinar")
 STEM_WEIGHT = 3.0
 
+#: Share of its weight that a threat has when it is aimed at no one, as in "kill the process".
+UNAIMED = 0.25
+
+#: Punctuation around a word.
+MARKS = ",'\"()"
+
 #: Words of the languages served (English, German, French, Spanish) that set the context.
 SYMBOLS = {
-    "target": "you your he she they du dein ihr euch tu toi vous tú usted ustedes",
+    "target": "you your he she they him her them du dein ihr euch dich dir ihn ihm ihnen tu toi vous te lui leur tú usted ustedes",
     "negation": "not never no isn't nicht kein keine nie ne pas jamais nunca",
     "report": "said says wrote claimed called quoted sagte schrieb nannte dit écrit dijo escribió llamó",
 }
@@ -67,9 +73,9 @@ def context(before: str, after: str) -> str:
     words = CLAUSE_BREAK.split(before)[-1].split()[-CONTEXT_WORDS:]
     state = "plain"
     for word in words:
-        state = STEPS.get((state, READ.get(word.strip(",'\"()"))), state)
+        state = STEPS.get((state, READ.get(word.strip(MARKS))), state)
     following = CLAUSE_BREAK.split(after)[0].split()[:2]
-    return "aimed" if state == "plain" and any(READ.get(w) == "target" for w in following) else state
+    return "aimed" if state == "plain" and any(READ.get(w.strip(MARKS)) == "target" for w in following) else state
 
 
 class Grammar:
@@ -84,8 +90,11 @@ class Grammar:
         self.finder.make_automaton()
 
     def features(self, text: str | None) -> list[float]:
-        """Total weight of the matched clauses in each context, on a logarithmic scale."""
-        totals = dict.fromkeys(CONTEXTS, 0.0)
+        """Total weight of the matched clauses in each context, on a logarithmic scale.
+
+        Threats that are aimed at no one count once in each context, so long reports of crimes don't add up.
+        """
+        totals, unaimed = dict.fromkeys(CONTEXTS, 0.0), dict.fromkeys(CONTEXTS, 0.0)
         if text and self.stems:
             lowered = text.lower()
             for end, (length, weight, threat) in self.finder.iter(lowered):
@@ -93,9 +102,11 @@ class Grammar:
                 if start and lowered[start - 1].isalpha():
                     continue
                 found = context(lowered[max(0, start - CONTEXT_CHARS):start], lowered[end + 1:end + CONTEXT_CHARS])
-                if not threat or found == "aimed":  # a threat needs someone it is aimed at
+                if threat and found != "aimed":
+                    unaimed[found] = max(unaimed[found], UNAIMED * weight)
+                else:
                     totals[found] += weight
-        return [math.log1p(total) for total in totals.values()]
+        return [math.log1p(totals[c] + unaimed[c]) for c in CONTEXTS]
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_TEXTS) -> DataFrame:

@@ -205,6 +205,15 @@ def test_context_follows_the_clause():
     assert toxicity.context("you are an ", "") == "aimed"
     assert toxicity.context("you are not an ", "") == "negated"
     assert toxicity.context("the paper said you are an ", "") == "reported"
+    assert toxicity.context("i will ", " you, tom") == toxicity.context("i will ", " him") == "aimed"
+
+
+def test_threats_count_by_whom_they_are_aimed_at(spark):
+    # Made-up threats, and a manual that only sounds like one.
+    texts = ["I will kill you, Tom", "I will kill him", "I will kill Tom", "Kill the process. " * 50, "A quiet day"]
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    you, him, tom, manual, quiet = (r.score for r in toxicity.score_documents(documents(spark, texts), labels).orderBy("doc_id").collect())
+    assert you == him > 0.5 > tom == manual > quiet
 
 
 def test_derived_records_refer_to_their_response(spark, scratch_dir):
