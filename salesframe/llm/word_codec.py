@@ -89,6 +89,7 @@ class JsonCodec:
         self.starts = np.zeros(self.library.get_vocab_size(), bool)
         self.starts[[i for token, i in self.library.get_vocab().items() if token.startswith("Ġ") and i not in special]] = True
         pre = spec.get("pre_tokenizer") or {}
+        self.byte_level = pre.get("type") == "ByteLevel" and not spec.get("normalizer")
         # The byte-level pattern begins a new part at each space after a character that isn't white space.
         self.by_word = (spec["model"]["type"] == "BPE" and pre.get("type") == "ByteLevel" and pre.get("use_regex", True)
                         and not pre.get("add_prefix_space") and not spec.get("normalizer")
