@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.llm.tables import read_rows
-from salesframe.llm.word_codec import WORD_START, JsonCodec, PieceCodec, once_per_worker, open_codec, read_tokenizer, tokenizer_path
+from salesframe.llm.word_codec import (WORD_START, DistinctWords, JsonCodec, PieceCodec, once_per_worker, open_codec, read_tokenizer,
+                                       text_batches, tokenizer_path)
 from salesframe.session import work_dir
 
 #: Characters after which a text goes on as a further entry of the vector, so that a long text takes no more steps.
 PART_CHARS = 1000
 
-#: Characters of the texts that are aligned together; a longer text is aligned by itself.
-BATCH_CHARS = 1 << 21
+#: Ids of stored alignments that are counted or digested together; a longer text is taken by itself.
+BATCH_IDS = 1 << 19
 
 ALIGNED_SCHEMA = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
@@ -57,12 +57,18 @@ class SpacedEncoder:
         self.codec = open_codec(name, content)
         self.surface = token_bytes(self.codec)
         self.lengths = np.array([len(s) for s in self.surface], np.int64)
-        if isinstance(self.codec, PieceCodec):
-            space = "" if self.codec.spec.normalizer_spec.add_dummy_prefix else " "
-            self.encode = lambda texts: self.codec.library.encode([space + text for text in texts], num_threads=1)
-        else:
+        if isinstance(self.codec, JsonCodec):
             self.codec.library.encode_special_tokens = True
-            self.encode = lambda texts: self.codec.encode_starts([" " + text for text in texts])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts in sequence, where each text's begin, and the byte of its text where each token ends."""
+        flat, first = DistinctWords(self.codec, texts, spaced=True).all_ids()
+        ends = np.cumsum(self.lengths[flat])
+        return flat, first, ends - np.repeat(np.concatenate([[0], ends])[first[:-1]], np.diff(first))
+
+    def keeps(self, text: str, ids: np.ndarray) -> bool:
+        """Whether the ids stand for the bytes of the text behind a space."""
+        return b"".join(map(self.surface.__getitem__, ids.tolist())) == b" " + text.encode()
 
 
 def cut_long(text: str) -> list[str]:
@@ -99,15 +105,6 @@ def link_tokens(ends_a: np.ndarray, first_a: np.ndarray, ends_b: np.ndarray, fir
     return links
 
 
-def _flat(ids: list[list[int]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All ids in sequence, where each text's begin, and the byte of its text where each token ends."""
-    first = np.cumsum([0, *map(len, ids)])
-    flat = np.fromiter(chain.from_iterable(ids), np.int32, first[-1])
-    ends = np.cumsum(lengths[flat])
-    before = np.concatenate([[0], ends])[first[:-1]]
-    return flat, first, ends - np.repeat(before, np.diff(first))
-
-
 def align_texts(texts: list[str | None], a: SpacedEncoder, b: SpacedEncoder) -> list[pa.Array]:
     """The columns of ``ALIGNED_SCHEMA`` for a few texts."""
     by_word = a.codec.by_word and b.codec.by_word
@@ -116,14 +113,11 @@ def align_texts(texts: list[str | None], a: SpacedEncoder, b: SpacedEncoder) ->
         own = cut_long(text) if text and by_word else [text] if text else []
         parts += own
         owner += [number] * len(own)
-    ids_a, ids_b = (a.encode(parts), b.encode(parts)) if parts else ([], [])
-    odd = {number for number, part, in_a, in_b in zip(owner, parts, ids_a, ids_b, strict=True)
-           if not (b"".join(map(a.surface.__getitem__, in_a)) == b" " + part.encode() == b"".join(map(b.surface.__getitem__, in_b)))}
-    if odd:
-        ids_a, ids_b, owner = zip(*[x for x in zip(ids_a, ids_b, owner, strict=True) if x[2] not in odd], strict=True) \
-            if odd < set(owner) else ([], [], [])
-    flat_a, first_a, ends_a = _flat(ids_a, a.lengths)
-    flat_b, first_b, ends_b = _flat(ids_b, b.lengths)
+    (flat_a, first_a, ends_a), (flat_b, first_b, ends_b) = a.encode(parts), b.encode(parts)
+    odd = {number for number, part, *at in zip(owner, parts, first_a, first_a[1:], first_b, first_b[1:], strict=False)
+           if not (a.keeps(part, flat_a[at[0]:at[1]]) and b.keeps(part, flat_b[at[2]:at[3]]))}
+    if odd:  # they are left out, and the others are encoded again
+        return align_texts([None if number in odd else text for number, text in enumerate(texts)], a, b)
     links = link_tokens(ends_a, first_a, ends_b, first_b)
     last_a = np.flatnonzero(links >= 0)
     last_b = links[last_a]
@@ -152,17 +146,23 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         a = once_per_worker(("spaced", a_digest), lambda: SpacedEncoder(a_name, sent.value[0]))
         b = once_per_worker(("spaced", b_digest), lambda: SpacedEncoder(b_name, sent.value[1]))
         for batch in batches:
-            size = np.cumsum([len(text or "") for text in batch["text"].to_pylist()]) // BATCH_CHARS
-            cuts = [0, *(np.flatnonzero(np.diff(size)) + 1), len(size)]
-            for start, end in zip(cuts, cuts[1:]):
-                rows = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], *align_texts(rows["text"].to_pylist(), a, b)],
+            texts = batch["text"].to_pylist()
+            for part in text_batches(texts):
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(part.start, part.stop - part.start), *align_texts(texts[part], a, b)],
                                                  ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {id_type}, {ALIGNED_SCHEMA}")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``BATCH_IDS`` ids of A."""
+    for batch in batches:
+        number = np.cumsum(batch["a_ids"].value_lengths().to_numpy()) // BATCH_IDS
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+        yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+
+
 def linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The pair of linked ids (A's in the upper half) that ends each group of a batch, and where each row's pairs begin."""
     last = [batch[ids].flatten().to_numpy()[np.cumsum(batch[sizes].flatten().to_numpy()) - 1].astype(np.int64)
@@ -178,7 +178,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     however large the corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             pairs, links = np.unique(linked_pairs(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()),
                                               pa.array(links, pa.int64())], ["a_id", "b_id", "links"])
@@ -193,7 +193,7 @@ def describe_groups(batch: pa.RecordBatch, digits: list[str]) -> Iterator[str]:
 
     ``digits`` holds every id in decimal followed by a comma, then all again with a bar, then with a semicolon.
     """
-    size, parts = len(digits) // 3, []
+    size = len(digits) // 3
     sizes_a, sizes_b = (batch[c].flatten().to_numpy().astype(np.int64) for c in ("a_sizes", "b_sizes"))
     after_a, after_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
     words = np.empty(len(batch["a_ids"].flatten()) + len(batch["b_ids"].flatten()), np.int64)
@@ -223,7 +223,7 @@ def digest_alignment(aligned: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digits: list[str] = []
-        for batch in batches:
+        for batch in small_batches(batches):
             highest = max([top, *(int(ids.max()) + 1 for ids in (batch[c].flatten().to_numpy() for c in ("a_ids", "b_ids")) if len(ids))])
             if 3 * highest > len(digits):
                 digits = [f"{i}{mark}" for mark in ",|;" for i in range(highest)]

@@ -9,21 +9,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesframe.llm.tables import read_rows
-from salesframe.llm.word_codec import INNER_SPACE, PieceCodec, WordMemory, once_per_worker, read_tokenizer, tokenizer_path
+from salesframe.llm.word_codec import DistinctWords, PieceCodec, once_per_worker, read_tokenizer, spread, text_batches, tokenizer_path
 
 SPACE = "▁".encode()
 
-#: Texts whose ids a worker holds before it hands them on.
-OUTPUT_TEXTS = 256
-
 
 class CharacterMap:
     """The model's compiled character map: a double-array trie over UTF-8 bytes and its replacements."""
@@ -59,6 +55,8 @@ def normalise(text: str, rules, characters: CharacterMap) -> tuple[bytes, list[i
     raw = text.encode()
     out, origin, at = bytearray(), [], 0
     trimmed = rules.remove_extra_whitespaces
+    if not characters.units and not trimmed and b" " not in raw:  # every byte stands for itself
+        out, origin, at = bytearray(raw), [*range(len(raw))], len(raw)
 
     def put(piece: bytes, source: int) -> None:
         out.extend(piece)
@@ -98,70 +96,73 @@ class PieceEncoder:
         self.surface = [1 if p.type == 6 else len(p.piece.encode()) for p in self.codec.spec.pieces]
         self.decimal = [str(i) for i in range(len(self.surface))]
         self.unknown = self.codec.library.unk_id()
-        self.places = WordMemory(self.codec, lambda words, ids: [self.place(*x) for x in zip(words, ids, strict=True)])
-        self.digests = WordMemory(self.codec, self.summarise)
 
-    def place(self, word: str, ids: list[int]) -> tuple[list[int], list[int], int]:
-        """Ids, the byte of the word where each piece starts (-1: the space before it), and where the last one ends."""
+    def place(self, word: str, ids: list[int]) -> tuple[list[int], int]:
+        """The byte of the word where each piece starts (-1: the space before it), and where the last one ends."""
         lengths = [self.surface[i] for i in ids]
         if not word:
-            return ids, [-1] * len(ids), 0
+            return [-1] * len(ids), 0
         if self.unknown in ids:  # its surface is whatever the vocabulary lacks
             lengths = [len(p.encode()) for p in self.codec.library.encode(word, out_type=str)]
         normal, origin = normalise(word, self.rules, self.characters)
         if sum(lengths) != len(normal):
             raise ValueError("the pieces don't cover the normalised text")
-        return ids, [origin[at] for at in accumulate(lengths[:-1], initial=0)], origin[-1]
-
-    def summarise(self, words: list[str], ids: list[list[int]]) -> list[tuple[int, str, str, int]]:
-        """Of each word: number of ids, the ids in decimal, the decoded word, and the bytes its pieces cover."""
-        decoded = self.codec.library.decode(list(chain.from_iterable(ids))).split(" ") if self.codec.by_word else []
-        if len(decoded) != len(words):  # words with spaces of their own
-            decoded = [self.codec.library.decode(own) for own in ids]
-        unchanged = self.codec.by_word and self.codec.spec.trainer_spec.byte_fallback  # normalised bytes, behind one space
-        return [(len(own), ",".join(map(self.decimal.__getitem__, own)), text,
-                 sum(map(self.surface.__getitem__, own)) - len(SPACE) if unchanged and not INNER_SPACE.search(word)
-                 else self.place(word, own)[2])
-                for word, own, text in zip(words, ids, decoded, strict=True)]
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids, and the original byte offset where each piece starts; a piece ends where the next starts.
+        return [origin[at] for at in accumulate(lengths[:-1], initial=0)], origin[-1]
+
+    def encode(self, texts: list[str | None]) -> tuple[DistinctWords, np.ndarray, np.ndarray]:
+        """The texts' words, for each id of a different word the byte of the word where it starts, and the words' sizes in bytes."""
+        found = DistinctWords(self.codec, texts)
+        ids, places, sizes = found.ids.tolist(), np.zeros(len(found.ids), np.int64), []
+        for word, start, length in zip(found.words, found.first.tolist(), found.lengths.tolist(), strict=True):
+            places[start:start + length], size = self.place(word, ids[start:start + length])
+            sizes.append(size)
+        return found, places, np.array(sizes, np.int64)
+
+    def spans(self, texts: list[str | None]) -> dict[str, list[np.ndarray]]:
+        """Ids of each text, and the original byte offset where each piece starts; a piece ends where the next starts.
 
         The space before a word belongs to the word's first piece.
         """
-        ids, starts, at = [], [], 0
-        for own, offsets, size in self.places.values(text):
-            ids.extend(own)
-            starts.extend(max(at + offset, 0) for offset in offsets)
-            at += size + 1
-        return np.array(ids, np.int32), np.array(starts, np.int64)
-
-    def digest(self, text: str) -> tuple[int, str, str, int]:
+        found, places, sizes = self.encode(texts)
+        ids, first = found.all_ids()
+        lengths = sizes[found.numbers] + 1  # with the space behind the word
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        at = ends[:-1] - np.repeat(ends[found.borders[:-1]], np.diff(found.borders))
+        starts = places[spread(found.numbers, found.first, found.lengths)] + np.repeat(at, found.lengths[found.numbers])
+        return {"ids": np.split(ids, first[1:-1]), "starts": np.split(starts.clip(min=0), first[1:-1])}
+
+    def digests(self, texts: list[str | None]) -> dict[str, list]:
         """Number of ids, SHA-256 of the ids and of the decoded text, and bytes covered by the pieces.
 
         Words decode to themselves whatever stands beside them, so the decoded text is the
         decoded words joined by the spaces that their first pieces hold.
         """
-        counts, ids, words, sizes = zip(*self.digests.values(text), strict=True) if text else ((), (), (), ())
-        return (sum(counts), hashlib.sha256(",".join(ids).encode()).hexdigest(),
-                hashlib.sha256(" ".join(words).encode()).hexdigest(), sum(sizes) + max(len(sizes) - 1, 0))
+        found, _, sizes = self.encode(texts)
+        ids = [found.ids[a:b].tolist() for a, b in zip(found.first.tolist(), (found.first + found.lengths).tolist(), strict=True)]
+        written = [",".join(map(self.decimal.__getitem__, own)) for own in ids]
+        decoded, borders, numbers = self.codec.library.decode(ids) if ids else [], found.borders.tolist(), found.numbers.tolist()
+
+        def digests_of(joint: str, words: list[str]) -> list[str]:
+            return [hashlib.sha256(joint.join(map(words.__getitem__, numbers[a:b])).encode()).hexdigest() for a, b in zip(borders, borders[1:])]
+
+        spaces = np.maximum(np.diff(found.borders) - 1, 0)
+        return {"n_tokens": np.diff(found.sums(found.lengths)), "ids_sha256": digests_of(",", written),
+                "decoded_sha256": digests_of(" ", decoded), "covered_bytes": np.diff(found.sums(sizes)) + spaces}
 
 
-def _map_texts(docs: DataFrame, model_file: str, columns: dict[str, str], values) -> DataFrame:
-    """``values(encoder, text)`` of every text as ``columns`` beside doc_id; a null text is empty."""
+def _map_texts(docs: DataFrame, model_file: str, columns: str, values) -> DataFrame:
+    """``values(encoder, texts)`` of all texts as ``columns`` beside doc_id; a null text is empty."""
     _, digest, content = read_tokenizer(model_file)
     sent = docs.sparkSession.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = once_per_worker(("pieces", digest), lambda: PieceEncoder(sent.value))
         for batch in batches:
-            for start in range(0, len(batch), OUTPUT_TEXTS):
-                part = batch.iloc[start:start + OUTPUT_TEXTS]
-                made = pd.DataFrame([values(encoder, text) for text in part["text"]], columns=list(columns), index=part.index)
-                yield pd.concat([part[["doc_id"]], made], axis=1)
+            texts = batch["text"].tolist()
+            for part in text_batches(texts):
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].reset_index(drop=True), **values(encoder, texts[part])})
 
-    schema = ", ".join([f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", *[f"{k} {v}" for k, v in columns.items()]])
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(encode, schema)
+    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -170,7 +171,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     Returns doc_id, ids and starts (arrays of equal length, empty for null and empty texts). Other
     columns are left out.
     """
-    return _map_texts(docs, model_file, {"ids": "array<int>", "starts": "array<bigint>"}, PieceEncoder.encode)
+    return _map_texts(docs, model_file, "ids array<int>, starts array<bigint>", PieceEncoder.spans)
 
 
 def digest_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -179,8 +180,8 @@ def digest_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     Returns doc_id, n_tokens, ids_sha256 (ids in decimal, joined by commas), decoded_sha256 and
     covered_bytes (bytes of the original text that the pieces project to: all of them).
     """
-    return _map_texts(docs, model_file, {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string",
-                                         "covered_bytes": "bigint"}, PieceEncoder.digest)
+    return _map_texts(docs, model_file, "n_tokens bigint, ids_sha256 string, decoded_sha256 string, covered_bytes bigint",
+                      PieceEncoder.digests)
 
 
 def run_piece_round_trip(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.llm.tables import read_rows
-from salesframe.llm.word_codec import WordMemory, once_per_worker, open_codec, read_tokenizer, tokenizer_path
+from salesframe.llm.word_codec import DistinctWords, once_per_worker, open_codec, read_tokenizer, text_batches, tokenizer_path
 from salesframe.session import work_dir
 
 END_ID = 0
@@ -117,19 +117,20 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         codec = once_per_worker(("codec", digest), lambda: open_codec(name, sent.value))
         size = codec.library.get_piece_size() if name.endswith(".model") else codec.library.get_vocab_size()
         kind = np.dtype("<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4")
-        written = once_per_worker(("written", digest, kind.str), lambda: [i.to_bytes(kind.itemsize, "little") for i in range(size)])
-        memory = once_per_worker(("ids", digest, kind.str), lambda: WordMemory(
-            codec, lambda words, ids: [b"".join(map(written.__getitem__, own)) for own in ids]))
-        end = np.array([end_id], kind).tobytes()
         keys, payloads, held, number, before, task = [], [], 0, 0, 0, TaskContext.get().partitionId()
         for batch in batches:
-            for key, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                keys.append(key)
-                payloads.append(b"".join([*memory.values(text), end]))
-                held += len(payloads[-1]) // kind.itemsize
-                if held >= block_ids:
-                    yield pd.DataFrame([_block((task, number, before), keys, payloads, kind.itemsize)])
-                    keys, payloads, held, number, before = [], [], 0, number + 1, before + held
+            texts, ids_of = batch["text"].tolist(), iter(batch["doc_id"].astype("Int64"))
+            for part in text_batches(texts):
+                flat, first = DistinctWords(codec, texts[part]).all_ids()
+                written = np.insert(flat.astype(kind), first[1:], end_id).tobytes()
+                borders = ((first + np.arange(len(first))) * kind.itemsize).tolist()
+                for start, end in zip(borders, borders[1:]):
+                    keys.append(next(ids_of))
+                    payloads.append(written[start:end])
+                    held += (end - start) // kind.itemsize
+                    if held >= block_ids:
+                        yield pd.DataFrame([_block((task, number, before), keys, payloads, kind.itemsize)])
+                        keys, payloads, held, number, before = [], [], 0, number + 1, before + held
         if keys:
             yield pd.DataFrame([_block((task, number, before), keys, payloads, kind.itemsize)])
 

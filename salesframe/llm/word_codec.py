@@ -2,8 +2,9 @@
 
 Most of a corpus is made of words seen before. Where a tokenizer provably never joins
 characters across the start of a word, a text's ids are its words' ids in sequence, so each
-word is encoded by the tokenizer's own library once per worker and looked up afterwards. Any
-other tokenizer gets whole texts.
+word is encoded by the tokenizer's own library once and looked up afterwards: once for a few
+hundred texts that are encoded together (``DistinctWords``), or once per worker (``WordMemory``).
+Any other tokenizer gets whole texts.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import os
 import re
 import sys
 import types
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -39,6 +42,20 @@ def cut_at_starts(ids: list[int], starts: np.ndarray) -> list[list[int]]:
     return [ids[a:b] for a, b in zip(at, [*at[1:], len(ids)], strict=True)]
 
 
+#: Characters of the texts whose distinct words are encoded together; a longer text is taken by itself.
+BATCH_CHARS = 1 << 22
+
+#: Distinct words that the library gets as one text.
+JOINED_WORDS = 1000
+
+
+def text_batches(texts: list[str | None], most: int = BATCH_CHARS) -> Iterator[slice]:
+    """The texts in slices of about ``most`` characters."""
+    number = np.cumsum([len(text or "") for text in texts]) // most
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]
+    return (slice(a, b) for a, b in zip(cuts, cuts[1:]))
+
+
 class PieceCodec:
     """A sentencepiece model, given as the bytes of its file."""
 
@@ -64,6 +81,10 @@ class PieceCodec:
         """Ids of words that follow a space and hold none; the library puts a space before a text by itself."""
         return cut_at_starts(self.library.encode(" ".join(words)), self.starts) if words else []
 
+    def encode_joined(self, texts: list[str]) -> list[list[int]]:
+        """Ids of texts made of such words, each behind a space."""
+        return self.library.encode(texts, num_threads=1)
+
     def encode_odd_word(self, word: str) -> list[int]:
         """Ids of a word that is empty or holds further spaces."""
         return self.library.encode(word) if word else self.lone_space
@@ -102,6 +123,9 @@ class JsonCodec:
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return cut_at_starts(self.encode_starts([" " + " ".join(words)])[0], self.starts) if words else []
 
+    def encode_joined(self, texts: list[str]) -> list[list[int]]:
+        return self.encode_starts([" " + text for text in texts])
+
     def encode_odd_word(self, word: str) -> list[int]:
         return self.encode_starts([f" {word}"])[0]
 
@@ -120,6 +144,58 @@ def open_codec(name: str, content: bytes) -> PieceCodec | JsonCodec:
     raise ValueError(f"not a known tokenizer file: {name}")
 
 
+def spread(numbers: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where the values of each of ``numbers`` lie, if those of number i begin at ``first[i]`` and are ``lengths[i]`` many."""
+    sizes = lengths[numbers]
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[numbers] - ends + sizes, sizes)
+
+
+class DistinctWords:
+    """The words of a few texts, each different one encoded once.
+
+    ``words`` holds the different ones, ``ids`` their ids in sequence, ``first`` and ``lengths`` where each word's ids
+    begin and how many they are. ``numbers`` names the words of all texts in sequence, those of text i from
+    ``borders[i]`` on. With ``spaced``, texts are encoded as if a space stood before them.
+    """
+
+    def __init__(self, codec: PieceCodec | JsonCodec, texts: list[str | None], spaced: bool = False):
+        behind: dict[str, int] = {}  # words that follow a space
+        begins: dict[str, int] = {}  # first words, numbered -1, -2 and so on
+        numbers, borders = [], [0]
+        for text in texts:
+            if text:
+                words = split_words(text) if codec.by_word else [text]
+                if not (spaced and codec.by_word):
+                    numbers.append(begins.setdefault(" " + text if spaced else words[0], -1 - len(begins)))
+                    del words[0]
+                numbers += [behind.setdefault(word, len(behind)) for word in words]
+            borders.append(len(numbers))
+        self.words = [*behind, *begins]
+        self.numbers, self.borders = np.array(numbers, np.int64), np.array(borders)
+        self.numbers[self.numbers < 0] = len(behind) - 1 - self.numbers[self.numbers < 0]
+        even = [i for i, word in enumerate(behind) if word and " " not in word and "▁" not in word]
+        joined = [" ".join(map(self.words.__getitem__, even[i:i + JOINED_WORDS])) for i in range(0, len(even), JOINED_WORDS)]
+        ids = codec.encode_joined(joined) if joined else []
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, sum(map(len, ids)))
+        self.first, self.lengths = np.zeros(len(self.words), np.int64), np.zeros(len(self.words), np.int64)
+        starts = np.flatnonzero(codec.starts[flat])
+        self.first[even], self.lengths[even] = starts, np.diff(starts, append=len(flat))
+        odd = sorted(set(range(len(behind))).difference(even))
+        others = [codec.encode_odd_word(self.words[i]) for i in odd] + (codec.encode_starts([*begins]) if begins else [])
+        at, sizes = [*odd, *range(len(behind), len(self.words))], np.array([len(own) for own in others], np.int64)
+        self.first[at], self.lengths[at] = len(flat) + np.cumsum(sizes) - sizes, sizes
+        self.ids = np.concatenate([flat, np.fromiter(chain.from_iterable(others), np.int32, sizes.sum())])
+
+    def all_ids(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in sequence, and where each text's begin."""
+        return self.ids[spread(self.numbers, self.first, self.lengths)], self.sums(self.lengths)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Sum of a word's value over all words before each text, and over all."""
+        return np.concatenate([[0], np.cumsum(values[self.numbers])])[self.borders]
+
+
 class WordMemory:
     """Values of words, made from their ids by ``keep(words, ids)`` and remembered for later texts."""
 
