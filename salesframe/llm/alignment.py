@@ -26,10 +26,11 @@ from salesframe.session import work_dir
 #: Characters after which a text goes on as a further entry of the vector, so that a long text takes no more steps.
 PART_CHARS = 1000
 
-#: Ids of stored alignments that are counted or digested together; a longer text is taken by itself.
-BATCH_IDS = 1 << 19
+#: Characters of the texts that are aligned together; a longer text is aligned by itself.
+BATCH_CHARS = 1 << 21
 
 ALIGNED_SCHEMA = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+FIGURES_SCHEMA = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>"
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -131,61 +132,34 @@ def align_texts(texts: list[str | None], a: SpacedEncoder, b: SpacedEncoder) ->
             lists(groups, np.diff(last_a, prepend=-1)), lists(groups, np.diff(last_b, prepend=-1))]
 
 
-def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """Both tokenizers' ids of each whole text, and the groups of tokens that cover the same bytes.
-
-    Returns doc_id, a_ids, b_ids, a_sizes and b_sizes: the first group holds the first a_sizes[0] ids of
-    A and b_sizes[0] ids of B, and so on; its last ids are linked. One row for each row of ``docs``, whatever
-    its doc_id; other columns are left out. The arrays are empty for null and empty texts, and for those that a
-    tokenizer doesn't keep byte by byte.
-    """
+def _map_alignment(docs: DataFrame, a_file: str, b_file: str, columns: str, values) -> DataFrame:
+    """``values(batch)`` as ``columns`` beside doc_id, from batches with the columns of ``ALIGNED_SCHEMA``."""
     (a_name, a_digest, a_content), (b_name, b_digest, b_content) = read_tokenizer(a_file), read_tokenizer(b_file)
     sent = docs.sparkSession.sparkContext.broadcast((a_content, b_content))  # two vocabulary files
+    names = [column.split()[0] for column in ALIGNED_SCHEMA.split(", ")]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a = once_per_worker(("spaced", a_digest), lambda: SpacedEncoder(a_name, sent.value[0]))
         b = once_per_worker(("spaced", b_digest), lambda: SpacedEncoder(b_name, sent.value[1]))
         for batch in batches:
             texts = batch["text"].to_pylist()
-            for part in text_batches(texts):
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(part.start, part.stop - part.start), *align_texts(texts[part], a, b)],
-                                                 ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {id_type}, {ALIGNED_SCHEMA}")
-
+            for part in text_batches(texts, BATCH_CHARS):
+                made = values(pa.RecordBatch.from_arrays(align_texts(texts[part], a, b), names))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(part.start, part.stop - part.start), *made.columns],
+                                                 ["doc_id", *made.schema.names])
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of about ``BATCH_IDS`` ids of A."""
-    for batch in batches:
-        number = np.cumsum(batch["a_ids"].value_lengths().to_numpy()) // BATCH_IDS
-        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
-        yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
-def linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The pair of linked ids (A's in the upper half) that ends each group of a batch, and where each row's pairs begin."""
-    last = [batch[ids].flatten().to_numpy()[np.cumsum(batch[sizes].flatten().to_numpy()) - 1].astype(np.int64)
-            for ids, sizes in (("a_ids", "a_sizes"), ("b_ids", "b_sizes"))]
-    return (last[0] << 32) + last[1], np.cumsum([0, *batch["a_sizes"].value_lengths().to_pylist()])
-
-
-def count_pairs(aligned: DataFrame) -> DataFrame:
-    """A dictionary from B's vocabulary to A's: a_id, b_id, links (how often they are linked) and best.
+def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+    """Both tokenizers' ids of each whole text, and the groups of tokens that cover the same bytes.
 
-    ``best`` marks the ids of A that an id of B is linked to most often, ties included. The bytes of one linked
-    token end those of the other, so there are at most as many pairs as the vocabularies' strings have endings,
-    however large the corpus.
+    Returns doc_id, a_ids, b_ids, a_sizes and b_sizes: the first group holds the first a_sizes[0] ids of
+    A and b_sizes[0] ids of B, and so on; its last ids are linked. One row for each row of ``docs``, whatever
+    its doc_id; other columns are left out. The arrays are empty for null and empty texts, and for those that a
+    tokenizer doesn't keep byte by byte.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            pairs, links = np.unique(linked_pairs(batch)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()),
-                                              pa.array(links, pa.int64())], ["a_id", "b_id", "links"])
-
-    counted = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(count, "a_id int, b_id int, links bigint")
-    total = counted.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
-    return total.withColumn("best", F.col("links") == F.max("links").over(Window.partitionBy("b_id")))
+    return _map_alignment(docs, a_file, b_file, ALIGNED_SCHEMA, lambda batch: batch)
 
 
 def describe_groups(batch: pa.RecordBatch, digits: list[str]) -> Iterator[str]:
@@ -207,44 +181,70 @@ def describe_groups(batch: pa.RecordBatch, digits: list[str]) -> Iterator[str]:
         yield "".join(parts[start:end])[:-1]
 
 
-def digest_alignment(aligned: DataFrame) -> DataFrame:
-    """Figures of each text's alignment, to compare corpora and tokenizers without moving ids.
+def group_figures(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The columns of ``FIGURES_SCHEMA`` for aligned texts."""
+    ids = [batch[c].flatten().to_numpy().astype(np.int64) for c in ("a_ids", "b_ids")]
+    last = [own[np.cumsum(batch[c].flatten().to_numpy()) - 1] for own, c in zip(ids, ("a_sizes", "b_sizes"), strict=True)]
+    highest = max((int(own.max()) + 1 for own in ids if len(own)), default=0)
+    digits = [f"{i}{mark}" for mark in ",|;" for i in range(highest)]
+    digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in describe_groups(batch, digits)]
+    counts = [pa.array(batch[c].value_lengths(), pa.int64()) for c in ("a_ids", "b_ids", "a_sizes")]
+    links = pa.ListArray.from_arrays(batch["a_sizes"].offsets, pa.array((last[0] << 32) + last[1]))
+    return pa.RecordBatch.from_arrays([*counts, pa.array(digests, pa.string()), links],
+                                      ["n_a", "n_b", "n_groups", "groups_sha256", "links"])
+
+
+def align_figures(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+    """The alignment of ``align_tokens`` in short, without the ids.
+
+    Returns doc_id, n_a, n_b, n_groups, groups_sha256 (of the groups in decimal; empty text where there are none)
+    and links: the linked ids of each group, A's in the upper 32 bits and B's in the lower.
+    """
+    return _map_alignment(docs, a_file, b_file, FIGURES_SCHEMA, group_figures)
+
+
+def count_pairs(figures: DataFrame) -> DataFrame:
+    """A dictionary from B's vocabulary to A's: a_id, b_id, links (how often they are linked) and best.
+
+    ``best`` marks the ids of A that an id of B is linked to most often, ties included. The bytes of one linked
+    token end those of the other, so there are at most as many pairs as the vocabularies' strings have endings,
+    however large the corpus.
+    """
+    counted = figures.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("links"))
+    named = counted.select(F.shiftright("pair", 32).cast("int").alias("a_id"),
+                           F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("b_id"), "links")
+    return named.withColumn("best", F.col("links") == F.max("links").over(Window.partitionBy("b_id")))
+
+
+def weigh_links(figures: DataFrame) -> DataFrame:
+    """The figures of ``align_figures`` with what the whole corpus says of each text's links, in place of the links.
 
-    Returns doc_id, n_a, n_b, n_groups, n_links, n_best (links to an id of A that the id of B is linked to most
-    often in all texts), count_sum (how often each link's pair is linked in all texts, summed) and groups_sha256
-    (of the groups in decimal; empty text where there are none). ``aligned`` is read twice, so store it first.
+    n_links counts them, n_best those to an id of A that the id of B is linked to most often in all texts, and
+    count_sum adds up how often each link's pair is linked in all texts. ``figures`` is read twice, so store it first.
     """
-    counts = count_pairs(aligned).toPandas()  # bounded by the vocabularies
+    counts = count_pairs(figures).toPandas()  # bounded by the vocabularies
     pairs = (counts["a_id"].to_numpy(np.int64) << 32) + counts["b_id"].to_numpy(np.int64)
     order = np.argsort(pairs)
-    known = pairs[order], counts["links"].to_numpy(np.int64)[order], counts["best"].to_numpy(bool)[order]
-    top = int(max(counts["a_id"].max(), counts["b_id"].max())) + 1 if len(counts) else 0
-    sent = aligned.sparkSession.sparkContext.broadcast(known)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digits: list[str] = []
-        for batch in small_batches(batches):
-            highest = max([top, *(int(ids.max()) + 1 for ids in (batch[c].flatten().to_numpy() for c in ("a_ids", "b_ids")) if len(ids))])
-            if 3 * highest > len(digits):
-                digits = [f"{i}{mark}" for mark in ",|;" for i in range(highest)]
-            own, first = linked_pairs(batch)
-            at = np.searchsorted(sent.value[0], own)
-            totals = [np.concatenate([[0], np.cumsum(values[at])])[first] for values in sent.value[1:]]
-            groups = np.diff(first)
-            texts = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in describe_groups(batch, digits)]
-            columns = [np.array(batch["a_ids"].value_lengths()), np.array(batch["b_ids"].value_lengths()),
-                       groups, groups, np.diff(totals[1]), np.diff(totals[0])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *[pa.array(c, pa.int64()) for c in columns], pa.array(texts, pa.string())],
-                                             ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    id_type = aligned.schema["doc_id"].dataType.simpleString()
-    return aligned.mapInArrow(digest, f"doc_id {id_type}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
-                                      "count_sum bigint, groups_sha256 string")
+    known = pairs[order], counts["best"].to_numpy(np.int64)[order], counts["links"].to_numpy(np.int64)[order]
+    sent = figures.sparkSession.sparkContext.broadcast(known)
+    kept = [c for c in figures.columns if c != "links"]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["links"].value_lengths()
+            first = np.concatenate([[0], np.cumsum(lengths.to_numpy())])
+            at = np.searchsorted(sent.value[0], batch["links"].flatten().to_numpy())
+            sums = [np.diff(np.concatenate([[0], np.cumsum(values[at])])[first]) for values in sent.value[1:]]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], lengths.cast(pa.int64()), *map(pa.array, sums)],
+                                             [*kept, "n_links", "n_best", "count_sum"])
+
+    types = ", ".join(f"{c} {figures.schema[c].dataType.simpleString()}" for c in kept)
+    return figures.mapInArrow(weigh, f"{types}, n_links bigint, n_best bigint, count_sum bigint")
 
 
 def run_token_alignment(spark: SparkSession, base: str) -> DataFrame:
-    """Alignment of a byte-level and a piece vocabulary over all documents, stored once and then digested."""
+    """Alignment of a byte-level and a piece vocabulary over all documents, stored in short and then weighed."""
     path = work_dir(spark, "token-alignment")
     docs = read_rows(spark, base, "documents", "doc_id", "text")
-    align_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")).write.parquet(path)
-    return digest_alignment(spark.read.parquet(path))
+    align_figures(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")).write.parquet(path)
+    return weigh_links(spark.read.parquet(path))

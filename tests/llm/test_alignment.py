@@ -59,7 +59,8 @@ def expected(texts):
 
 
 def digests(rows):
-    return alignment.digest_alignment(alignment.align_tokens(rows, tokenizer_path(A), tokenizer_path(B)))
+    found = alignment.weigh_links(alignment.align_figures(rows, tokenizer_path(A), tokenizer_path(B)))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def test_groups_and_links_equal_plain_python(spark):
@@ -81,6 +82,15 @@ def test_empty_tables_and_missing_ids(spark):
     assert sorted(r.n_groups for r in digests(rows).collect()) == [0, 2, 2]
 
 
+def test_aligned_ids_are_the_libraries_own(spark):
+    rows = spark.createDataFrame([(0, TEXTS[4], "", ""), (1, None, "", "")], SCHEMA)
+    found = {r.doc_id: r for r in alignment.align_tokens(rows, tokenizer_path(A), tokenizer_path(B)).collect()}
+    assert found[0].a_ids == tokenizers.Tokenizer.from_file(tokenizer_path(A)).encode(" " + TEXTS[4]).ids
+    assert found[0].b_ids == sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(B)).encode(TEXTS[4])
+    assert len(found[0].a_sizes) == len(found[0].b_sizes) and sum(found[0].a_sizes) == len(found[0].a_ids)
+    assert found[1].a_ids == found[1].b_sizes == []
+
+
 def test_tokens_that_end_together_are_linked():
     ends_a, ends_b = np.array([1, 3, 4, 2]), np.array([2, 3, 4, 1, 2])  # two texts, of four bytes and of two
     links = alignment.link_tokens(ends_a, np.array([0, 3, 4]), ends_b, np.array([0, 3, 5]))
