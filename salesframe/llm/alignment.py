@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.llm.tables import read_rows
-from salesframe.llm.word_codec import (WORD_START, DistinctWords, JsonCodec, PieceCodec, once_per_worker, open_codec, read_tokenizer,
-                                       text_batches, tokenizer_path)
+from salesframe.llm.word_codec import (WORD_START, DistinctWords, JsonCodec, PieceCodec, number_words, once_per_worker,
+                                       open_codec, read_tokenizer, text_batches, tokenizer_path)
 from salesframe.session import work_dir
 
 #: Characters after which a text goes on as a further entry of the vector, so that a long text takes no more steps.
@@ -61,9 +62,9 @@ class SpacedEncoder:
         if isinstance(self.codec, JsonCodec):
             self.codec.library.encode_special_tokens = True
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts in sequence, where each text's begin, and the byte of its text where each token ends."""
-        flat, first = DistinctWords(self.codec, texts, spaced=True).all_ids()
+    def encode(self, numbered: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all numbered texts in sequence, where each text's begin, and the byte of its text where each token ends."""
+        flat, first = DistinctWords(self.codec, numbered).all_ids()
         ends = np.cumsum(self.lengths[flat])
         return flat, first, ends - np.repeat(np.concatenate([[0], ends])[first[:-1]], np.diff(first))
 
@@ -114,7 +115,8 @@ def align_texts(texts: list[str | None], a: SpacedEncoder, b: SpacedEncoder) ->
         own = cut_long(text) if text and by_word else [text] if text else []
         parts += own
         owner += [number] * len(own)
-    (flat_a, first_a, ends_a), (flat_b, first_b, ends_b) = a.encode(parts), b.encode(parts)
+    numbered = number_words(parts, by_word, spaced=True)
+    (flat_a, first_a, ends_a), (flat_b, first_b, ends_b) = a.encode(numbered), b.encode(numbered)
     odd = {number for number, part, *at in zip(owner, parts, first_a, first_a[1:], first_b, first_b[1:], strict=False)
            if not (a.keeps(part, flat_a[at[0]:at[1]]) and b.keeps(part, flat_b[at[2]:at[3]]))}
     if odd:  # they are left out, and the others are encoded again
@@ -162,11 +164,14 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     return _map_alignment(docs, a_file, b_file, ALIGNED_SCHEMA, lambda batch: batch)
 
 
-def describe_groups(batch: pa.RecordBatch, digits: list[str]) -> Iterator[str]:
-    """Each row's groups as text: ids of A, a bar, ids of B; groups are parted by semicolons.
+@lru_cache(maxsize=8)
+def written_ids(count: int) -> list[str]:
+    """Every id in decimal followed by a comma, then all again with a bar, then with a semicolon."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(count)]
 
-    ``digits`` holds every id in decimal followed by a comma, then all again with a bar, then with a semicolon.
-    """
+
+def describe_groups(batch: pa.RecordBatch, digits: list[str]) -> Iterator[str]:
+    """Each row's groups as text: ids of A, a bar, ids of B; groups are parted by semicolons. ``digits`` as ``written_ids`` gives them."""
     size = len(digits) // 3
     sizes_a, sizes_b = (batch[c].flatten().to_numpy().astype(np.int64) for c in ("a_sizes", "b_sizes"))
     after_a, after_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
@@ -186,7 +191,7 @@ def group_figures(batch: pa.RecordBatch) -> pa.RecordBatch:
     ids = [batch[c].flatten().to_numpy().astype(np.int64) for c in ("a_ids", "b_ids")]
     last = [own[np.cumsum(batch[c].flatten().to_numpy()) - 1] for own, c in zip(ids, ("a_sizes", "b_sizes"), strict=True)]
     highest = max((int(own.max()) + 1 for own in ids if len(own)), default=0)
-    digits = [f"{i}{mark}" for mark in ",|;" for i in range(highest)]
+    digits = written_ids(1 << highest.bit_length())
     digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in describe_groups(batch, digits)]
     counts = [pa.array(batch[c].value_lengths(), pa.int64()) for c in ("a_ids", "b_ids", "a_sizes")]
     links = pa.ListArray.from_arrays(batch["a_sizes"].offsets, pa.array((last[0] << 32) + last[1]))

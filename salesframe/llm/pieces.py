@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from salesframe.llm.tables import read_rows
-from salesframe.llm.word_codec import DistinctWords, PieceCodec, once_per_worker, read_tokenizer, spread, text_batches, tokenizer_path
+from salesframe.llm.word_codec import DistinctWords, PieceCodec, number_words, once_per_worker, read_tokenizer, spread, text_batches, tokenizer_path
 
 SPACE = "▁".encode()
 
@@ -111,7 +111,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[DistinctWords, np.ndarray, np.ndarray]:
         """The texts' words, for each id of a different word the byte of the word where it starts, and the words' sizes in bytes."""
-        found = DistinctWords(self.codec, texts)
+        found = DistinctWords(self.codec, number_words(texts, self.codec.by_word, spaced=False))
         ids, places, sizes = found.ids.tolist(), np.zeros(len(found.ids), np.int64), []
         for word, start, length in zip(found.words, found.first.tolist(), found.lengths.tolist(), strict=True):
             places[start:start + length], size = self.place(word, ids[start:start + length])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.llm.tables import read_rows
-from salesframe.llm.word_codec import DistinctWords, once_per_worker, open_codec, read_tokenizer, text_batches, tokenizer_path
+from salesframe.llm.word_codec import DistinctWords, number_words, once_per_worker, open_codec, read_tokenizer, text_batches, tokenizer_path
 from salesframe.session import work_dir
 
 END_ID = 0
@@ -121,7 +121,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         for batch in batches:
             texts, ids_of = batch["text"].tolist(), iter(batch["doc_id"].astype("Int64"))
             for part in text_batches(texts):
-                flat, first = DistinctWords(codec, texts[part]).all_ids()
+                flat, first = DistinctWords(codec, number_words(texts[part], codec.by_word, spaced=False)).all_ids()
                 written = np.insert(flat.astype(kind), first[1:], end_id).tobytes()
                 borders = ((first + np.arange(len(first))) * kind.itemsize).tolist()
                 for start, end in zip(borders, borders[1:]):

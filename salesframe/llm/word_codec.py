@@ -70,6 +70,7 @@ class PieceCodec:
         self.by_word = (self.spec.trainer_spec.model_type == 2 and not joined and rules.add_dummy_prefix
                         and rules.escape_whitespaces and not rules.remove_extra_whitespaces
                         and not rules.precompiled_charsmap and not self.spec.trainer_spec.treat_whitespace_as_suffix)
+        self.space = "" if rules.add_dummy_prefix else " "  # most models put it there by themselves
         self.lone_space = [self.library.piece_to_id("▁")]
         self.starts = np.array([piece.piece.startswith("▁") for piece in self.spec.pieces])
 
@@ -87,7 +88,7 @@ class PieceCodec:
 
     def encode_odd_word(self, word: str) -> list[int]:
         """Ids of a word that is empty or holds further spaces."""
-        return self.library.encode(word) if word else self.lone_space
+        return self.library.encode(self.space + word) if word else self.lone_space
 
     def lone_words(self) -> list[str]:
         """Vocabulary strings that can stand as a word after a space."""
@@ -151,30 +152,40 @@ def spread(numbers: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.nd
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[numbers] - ends + sizes, sizes)
 
 
+def number_words(texts: list[str | None], by_word: bool, spaced: bool) -> tuple[dict[str, int], dict[str, int], list[int], list[int]]:
+    """The words of ``texts`` as numbers, and where each text's begin.
+
+    The first result numbers the different words that follow a space, from 0; the second those that begin a text,
+    as -1, -2 and so on. With ``spaced``, a space stands before each text. Without ``by_word``, a text is one word.
+    """
+    behind: dict[str, int] = {}
+    begins: dict[str, int] = {}
+    numbers, borders = [], [0]
+    for text in texts:
+        if text:
+            words = split_words(text) if by_word else [text]
+            if not spaced:
+                numbers.append(begins.setdefault(words[0], -1 - len(begins)))
+                del words[0]
+            numbers += [behind.setdefault(word, len(behind)) for word in words]
+        borders.append(len(numbers))
+    return behind, begins, numbers, borders
+
+
 class DistinctWords:
     """The words of a few texts, each different one encoded once.
 
     ``words`` holds the different ones, ``ids`` their ids in sequence, ``first`` and ``lengths`` where each word's ids
     begin and how many they are. ``numbers`` names the words of all texts in sequence, those of text i from
-    ``borders[i]`` on. With ``spaced``, texts are encoded as if a space stood before them.
+    ``borders[i]`` on. ``numbered`` is what ``number_words`` gives for the texts.
     """
 
-    def __init__(self, codec: PieceCodec | JsonCodec, texts: list[str | None], spaced: bool = False):
-        behind: dict[str, int] = {}  # words that follow a space
-        begins: dict[str, int] = {}  # first words, numbered -1, -2 and so on
-        numbers, borders = [], [0]
-        for text in texts:
-            if text:
-                words = split_words(text) if codec.by_word else [text]
-                if not (spaced and codec.by_word):
-                    numbers.append(begins.setdefault(" " + text if spaced else words[0], -1 - len(begins)))
-                    del words[0]
-                numbers += [behind.setdefault(word, len(behind)) for word in words]
-            borders.append(len(numbers))
+    def __init__(self, codec: PieceCodec | JsonCodec, numbered: tuple[dict[str, int], dict[str, int], list[int], list[int]]):
+        behind, begins, numbers, borders = numbered
         self.words = [*behind, *begins]
         self.numbers, self.borders = np.array(numbers, np.int64), np.array(borders)
         self.numbers[self.numbers < 0] = len(behind) - 1 - self.numbers[self.numbers < 0]
-        even = [i for i, word in enumerate(behind) if word and " " not in word and "▁" not in word]
+        even = [i for i, word in enumerate(behind) if codec.by_word and word and " " not in word and "▁" not in word]
         joined = [" ".join(map(self.words.__getitem__, even[i:i + JOINED_WORDS])) for i in range(0, len(even), JOINED_WORDS)]
         ids = codec.encode_joined(joined) if joined else []
         flat = np.fromiter(chain.from_iterable(ids), np.int32, sum(map(len, ids)))
