@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesframe.sources.csv_records import one_line_records, restored
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -35,25 +37,42 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """Header CSV. Without ``schema`` column types are inferred (one extra pass over the data), but
     ``text_columns`` stay text whatever they hold.
 
-    Quoted fields may hold line breaks, so each file is read by one task. Turn ``multi_line`` off for
-    large files known to hold none, and they are split.
+    Quoted fields may hold line breaks. One more pass tells whether any do; then the records are copied first, so
+    that large files are split either way (see ``csv_records``). Turn ``multi_line`` off for files known to hold
+    none, to save that pass.
 
     Field texts in ``missing`` (such as ``MISSING_VALUES``) are read as null before types are inferred;
     columns then become whole numbers, numbers or text. This can't be combined with a schema.
     """
     if schema is not None and missing:
         raise ValueError("missing values are only recognised where types are inferred")
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", mode).option("multiLine", multi_line)
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", mode)
     try:
+        copy = one_line_records(spark, path) if multi_line else None
+        if copy:
+            names = reader.option("multiLine", True).csv(path).columns  # reads the first record only
+            reader = reader.options(multiLine=False, header=False, lineSep="\n")
+        else:
+            copy = path
+
+        def read(types: T.StructType | None, infer: bool = False) -> DataFrame:
+            rows = (reader.schema(types) if types else reader.option("inferSchema", infer)).csv(copy)
+            if copy == path:
+                return rows
+            if not rows.columns:  # nothing but headers
+                return spark.createDataFrame([], T.StructType([T.StructField(n, T.StringType()) for n in names]))
+            fields = [restored(F.col(quoted(f.name))) if isinstance(f.dataType, T.StringType) else F.col(quoted(f.name)) for f in rows.schema]
+            return rows.select(*[field.alias(name) for field, name in zip(fields, types.names if types else names, strict=True)])
+
         if missing:
-            return with_number_types(reader.csv(path), missing, text_columns)
+            return with_number_types(read(None), missing, text_columns)
         if schema is None:
-            inferred = reader.option("inferSchema", "true").csv(path)
-            if not text_columns:
+            inferred = read(None, infer=True)
+            if not set(text_columns) & set(inferred.columns):
                 return inferred
             schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType)
                                    for f in inferred.schema])
-        return reader.schema(schema).csv(path)
+        return read(schema)
     except AnalysisException as err:
         if _is_missing_path(err):
             raise FileNotFoundError(path) from err
