@@ -17,3 +17,13 @@ def line_revenue(quantity: str = "quantity", unit_price: str = "unit_price") ->
 def zero_money(col: Column, precision: int = 33, scale: int = 2) -> Column:
     """Replace a null money total with an exact zero of the same type."""
     return F.coalesce(col, F.lit(0).cast(f"decimal({precision},{scale})"))
+
+
+def exact_product(quantity: str, price: str) -> Column:
+    """The product of two ``decimal(38,10)`` columns with 14 places, where plain multiplication keeps 6.
+
+    Numbers with more digits than that leaves room for are multiplied with 6 places.
+    """
+    short, fine = F.col(quantity).try_cast("decimal(20,4)"), F.col(price).try_cast("decimal(17,10)")
+    fits = (short == F.col(quantity)) & (fine == F.col(price))
+    return F.when(fits, short * fine).otherwise(F.try_multiply(quantity, price).try_cast("decimal(38,14)"))

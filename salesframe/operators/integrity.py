@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from salesframe.sources.files import quoted
+
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -22,10 +24,9 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def null_counts(df: DataFrame, table_name: str, columns: list[str] | None = None) -> DataFrame:
     """One row per column: ``table_name, column_name, null_rows``. Empty text is not null."""
     cols = columns or df.columns
-    one = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    stack = ", ".join(f"'{c}', `{c}`" for c in cols)
-    return one.selectExpr(f"stack({len(cols)}, {stack}) AS (column_name, null_rows)").select(
-        F.lit(table_name).alias("table_name"), "column_name", F.col("null_rows").cast("long"))
+    one = df.agg(*[F.count_if(F.col(quoted(c)).isNull()).alias(c) for c in cols])
+    counts = F.stack(F.lit(len(cols)), *[x for c in cols for x in (F.lit(c), F.col(quoted(c)))]).alias("column_name", "null_rows")
+    return one.select(counts).select(F.lit(table_name).alias("table_name"), "column_name", F.col("null_rows").cast("long"))
 
 
 def duplicate_keys(df: DataFrame, table_name: str, key: str) -> DataFrame:
@@ -57,6 +58,16 @@ def missing_parents(child: DataFrame, table_name: str, column: str, row_key: str
                     F.col(column).cast("string").alias("missing_value")))
 
 
+def observe_rows(df: DataFrame, rules: list[Column] = ()) -> tuple[DataFrame, Observation]:
+    """``df`` with an observation that counts, while it is written, its ``rows`` and those that are ``broken``.
+
+    A row is broken if a column is null or a rule fails (null passes).
+    """
+    broken = reduce(lambda a, b: a | b, [F.col(quoted(c)).isNull() for c in df.columns] + [~F.coalesce(rule, F.lit(True)) for rule in rules])
+    observation = Observation()
+    return df.observe(observation, F.count(F.lit(1)).alias("rows"), F.count_if(broken).alias("broken")), observation
+
+
 def count_violating_rows(df: DataFrame, *, unique: list[str] = (),
                          rules: list[Column] = (),
                          references: list[tuple[str, DataFrame, str]] = ()) -> DataFrame:

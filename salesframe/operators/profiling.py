@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesframe.operators.ordering import gap_free_ids, prefix_sums
+from salesframe.sources.files import quoted
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -45,20 +46,19 @@ def columns_matching(df: DataFrame, token: str) -> list[str]:
 
 def unpivot_values(df: DataFrame, columns: list[str], value_type: str = "string") -> DataFrame:
     """(column_name, value) pairs for the given columns, nulls included."""
-    cast = df.select(*[F.col(c).cast(value_type).alias(c) for c in columns])
-    return cast.unpivot([], columns, "column_name", "value")
+    cast = df.select(*[F.col(quoted(c)).cast(value_type).alias(c) for c in columns])
+    return cast.unpivot([], [quoted(c) for c in columns], "column_name", "value")
 
 
 def _stack_one_row(one: DataFrame, names: list[str], fields: list[str], out_names: list[str]) -> DataFrame:
     """Turn a one-row aggregate with columns ``<name>__<field>`` into one row per name."""
-    parts = ", ".join(f"'{n}', " + ", ".join(f"`{n}__{f}`" for f in fields) for n in names)
-    cols = ", ".join(out_names)
-    return one.selectExpr(f"stack({len(names)}, {parts}) AS (column_name, {cols})")
+    cells = [x for n in names for x in (F.lit(n), *[F.col(quoted(f"{n}__{f}")) for f in fields])]
+    return one.select(F.stack(F.lit(len(names)), *cells).alias("column_name", *out_names))
 
 
 def table_overview(df: DataFrame) -> DataFrame:
     """Per column: 1-based position, simple type name, table row count and non-null count."""
-    one = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(f"{c}__nn") for c in df.columns])
+    one = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(quoted(c))).alias(f"{c}__nn") for c in df.columns])
     stacked = _stack_one_row(one, df.columns, ["nn"], ["non_null"])
     meta = df.sparkSession.createDataFrame(
         [(f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],

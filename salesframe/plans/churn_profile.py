@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from salesframe.functions.text import parse_double, strip
 from salesframe.operators import profiling as P
-from salesframe.session import work_dir
+from salesframe.session import checkpoint_dir, work_dir
 from salesframe.sources.files import write_csv
 from salesframe.sources.store import read_store, read_subscribers
 
@@ -94,15 +94,6 @@ def clean_churn_table(df: DataFrame) -> DataFrame:
     return normalize_label(out)
 
 
-def churn_summary(clean: DataFrame) -> dict:
-    """Row and column counts, label counts and churn rate of a cleaned table (a few numbers)."""
-    row = clean.agg(F.count(F.lit(1)).alias("rows"), F.count("ChurnBinary").alias("labelled"),
-                    F.sum("ChurnBinary").alias("churned")).first()
-    rate = row["churned"] / row["labelled"] if row["labelled"] else None
-    return {"rows": row["rows"], "columns": len(clean.columns), "labelled": row["labelled"],
-            "churned": row["churned"], "churn_rate": rate}
-
-
 def clean_summary(clean: DataFrame) -> DataFrame:
     """The cleaned table's summary as rows of (measure, value, amount): row and column counts,
     the count of each cleaned ``Churn`` value (nulls kept as their own row) and the churn rate
@@ -169,13 +160,11 @@ CORRELATION_EXCLUDE = ("count",)
 
 
 def run_churn_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Clean the table, save it as a header CSV (overwriting) and print the summary."""
-    clean = clean_churn_table(read_subscribers(spark, base))
-    target = work_dir(spark, "churn-clean")
-    write_csv(clean, target)
-    summary = churn_summary(clean)
-    print(f"churn table: {summary['rows']} rows x {summary['columns']} columns; "
-          f"labelled {summary['labelled']}, churned {summary['churned']}, rate {summary['churn_rate']}")
+    """Clean the table once, save it as a header CSV (overwriting) and print the summary with the label counts."""
+    checkpoint_dir(spark)
+    clean = clean_churn_table(read_subscribers(spark, base)).checkpoint()
+    write_csv(clean, work_dir(spark, "churn-clean"))
+    clean_summary(clean).show(truncate=False)
     return clean
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesframe.functions.money import exact_product
 from salesframe.functions.text import (
     parse_decimal,
     parse_invoice_timestamp,
@@ -140,16 +141,14 @@ def invoice_customer_revenue(raw: DataFrame) -> DataFrame:
 
     Redelivered copies count once. Customers whose usable lines are all cancelled have revenue 0.
     """
-    lines = usable_line_rows(raw).select("line_id", F.col("customer_key").alias("customer_id"), "status",
-                                         F.col("quantity_abs").cast("decimal(15,4)").alias("quantity"),
-                                         F.col("price_num").cast("decimal(21,10)").alias("price")).distinct()
-    revenue = F.when(F.col("status") == COMPLETED, F.col("quantity") * F.col("price")).otherwise(0)
-    return lines.groupBy("customer_id").agg(F.round(F.sum(revenue), 6).cast("decimal(38,6)").alias("revenue"))
+    revenue = F.when(F.col("status") == COMPLETED, exact_product("quantity_abs", "price_num")).otherwise(0)
+    lines = usable_line_rows(raw).select("line_id", F.col("customer_key").alias("customer_id"), revenue.alias("revenue")).distinct()
+    return lines.groupBy("customer_id").agg(F.round(F.sum("revenue"), 6).cast("decimal(38,6)").alias("revenue"))
 
 
 def _money2(col: Column) -> Column:
-    """Round half away from zero to cents, stored as decimal(12,2)."""
-    return F.round(col, 2).cast("decimal(12,2)")
+    """Round half away from zero to cents, stored as decimal(12,2); null if it has too many digits for that."""
+    return F.round(col, 2).try_cast("decimal(12,2)")
 
 
 def derive_customers(lines: DataFrame) -> DataFrame:
@@ -188,6 +187,8 @@ def derive_orders(lines: DataFrame) -> DataFrame:
 def derive_order_items(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """One item per (invoice, stock code): summed absolute quantity, first price, ids 1..n by key.
 
+    A quantity or price too large for its column becomes null, which the checks of a load count as a violation.
+
     One shuffle on (order_id, product_id) serves both the removal of redelivered copies
     (distinct on the line within its item) and the sum, since both group by a superset
     of those keys. An (invoice, stock code) pair is never hot, unlike a customer or product.
@@ -196,7 +197,7 @@ def derive_order_items(lines: DataFrame, partitions: int | None = None) -> DataF
                 .repartition("order_id", "product_id")
                 .distinct())
     items = per_line.groupBy("order_id", "product_id").agg(
-        F.sum("quantity_abs").cast("int").alias("quantity"),
+        F.sum("quantity_abs").try_cast("int").alias("quantity"),
         _money2(F.min_by("price_num", "line_id")).alias("unit_price"),
     )
     numbered = gap_free_ids(items, ["order_id", "product_id"], "order_item_id", partitions)

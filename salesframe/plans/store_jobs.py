@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.operators.integrity import count_violating_rows
+from salesframe.operators.integrity import count_violating_rows, observe_rows, union_all
 from salesframe.plans.invoice_normalize import (
     CANCELLED,
     COMPLETED,
@@ -35,30 +35,45 @@ from salesframe.sources.versioned import VersionedTables
 INGEST_REPORT_SCHEMA = "table_name string, rows bigint, violating_rows bigint, loaded boolean"
 
 
-def validate_normalized(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
-    """Row count and constraint-violating row count of each normalized table."""
-    c, p, o, i = tables["customers"], tables["products"], tables["orders"], tables["order_items"]
-    checks = {
-        "customers": count_violating_rows(c, unique=["customer_id", "email"]),
-        "products": count_violating_rows(p, unique=["product_id"], rules=[F.col("unit_price") >= 0]),
-        "orders": count_violating_rows(
-            o, unique=["order_id"], rules=[F.col("status").isin(COMPLETED, CANCELLED)],
-            references=[("customer_id", c, "customer_id")]),
-        "order_items": count_violating_rows(
-            i, unique=["order_item_id"], rules=[F.col("quantity") > 0, F.col("unit_price") >= 0],
-            references=[("order_id", o, "order_id"), ("product_id", p, "product_id")]),
-    }
-    # One job: the four one-row checks are independent branches of one union.
-    combined = None
-    for name, check in checks.items():
-        part = check.select(F.lit(name).alias("table_name"), "rows", "violating_rows")
-        combined = part if combined is None else combined.unionByName(part)
-    return {r["table_name"]: (r["rows"], r["violating_rows"]) for r in combined.collect()}
+#: Value rules of the normalized tables. Every column must have a value.
+RULES = {
+    "customers": [],
+    "products": ["unit_price >= 0"],
+    "orders": [f"status IN ('{COMPLETED}', '{CANCELLED}')"],
+    "order_items": ["quantity > 0", "unit_price >= 0"],
+}
+
+#: Columns without repeated values.
+UNIQUE = {"customers": ["customer_id", "email"], "products": ["product_id"], "orders": ["order_id"], "order_items": ["order_item_id"]}
+
+#: Columns that name a row of another table, by its first column.
+REFERENCES = {
+    "orders": {"customer_id": "customers"},
+    "order_items": {"order_id": "orders", "product_id": "products"},
+}
+
+
+def validate_staged(tables: dict[str, DataFrame], counts: dict[str, dict[str, int]]) -> dict[str, tuple[int, int]]:
+    """Row count and constraint-violating row count of each staged table.
+
+    ``counts`` holds what was observed while the tables were written, so that only the key columns are read
+    again. A table with broken rows is read whole, since a row with several faults counts once.
+    """
+    checks = []
+    for name, df in tables.items():
+        references = REFERENCES.get(name, {})
+        keys = dict.fromkeys([*UNIQUE[name], *references])
+        whole = counts[name]["broken"] > 0
+        check = count_violating_rows(df if whole else df.select(*keys), unique=UNIQUE[name], rules=[F.expr(rule) for rule in RULES[name]] if whole else [],
+                                     references=[(column, tables[parent], column) for column, parent in references.items()])
+        checks.append(check.select(F.lit(name).alias("table_name"), "violating_rows"))
+    # One job: the one-row checks are independent branches of one union.
+    return {r["table_name"]: (counts[r["table_name"]]["rows"], r["violating_rows"]) for r in union_all(checks).collect()}
 
 
 def ingest_invoices(raw: DataFrame, store: VersionedTables) -> DataFrame:
-    """Normalize the export, stage the four tables as a new version, validate the staged
-    tables and commit them together only when no row violates a constraint.
+    """Normalize the export, stage the four tables as a new version, validate them while they
+    are written and by their staged keys, and commit them together only when no row violates a constraint.
 
     Returns one row per table: rows, violating rows and whether the version was loaded.
     Only these counts reach the driver; a rejected version stays uncommitted and the
@@ -69,9 +84,10 @@ def ingest_invoices(raw: DataFrame, store: VersionedTables) -> DataFrame:
     lines = usable_line_rows(raw).checkpoint(eager=True)
     tables = normalize_invoices_from_lines(lines)
     version = store.new_version()
-    store.stage(version, tables)
+    observed = {name: observe_rows(df, [F.expr(rule) for rule in RULES[name]]) for name, df in tables.items()}
+    store.stage(version, {name: df for name, (df, _) in observed.items()})
     staged = {name: store.read(name, version) for name in tables}
-    counts = validate_normalized(staged)
+    counts = validate_staged(staged, {name: observation.get for name, (_, observation) in observed.items()})
     loaded = all(bad == 0 for _, bad in counts.values())
     if loaded:
         store.commit(version, list(tables))
@@ -168,10 +184,13 @@ def run_order_status_update(spark: SparkSession, base: str) -> DataFrame:
     store = VersionedTables(spark, work_dir(spark, "orders-update"))
     result = update_order_status(read_store(spark, base).orders, store, "pending", "cancelled",
                                  dt.date(2025, 6, 1))
+    print(f"orders changed: {result.affected['orders']}")
     return result.table
 
 
 def run_cascade_delete_orders(spark: SparkSession, base: str) -> DataFrame:
     t = read_store(spark, base)
     store = VersionedTables(spark, work_dir(spark, "orders-delete"))
-    return cascade_delete_orders(t.orders, t.items, store).table
+    result = cascade_delete_orders(t.orders, t.items, store)
+    print(f"deleted: {result.affected['orders']} orders, {result.affected['order_items']} items")
+    return result.table

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesframe.functions.money import exact_product
 from salesframe.operators.ordering import gap_free_ids
 from salesframe.plans.invoice_normalize import COMPLETED, EMAIL_DOMAIN, usable_line_rows
 from salesframe.sources.store import INVOICE_LINES_SCHEMA
@@ -69,7 +70,7 @@ def _daily_partials(batch: DataFrame) -> DataFrame:
     """Per (invoice day, invoice) of one micro-batch: exact decimal revenue and usable completed lines."""
     lines = usable_line_rows(batch).filter(F.col("status") == COMPLETED)
     return lines.groupBy(F.to_date("invoice_ts").alias("invoice_day"), F.col("order_id").alias("invoice")).agg(
-        F.sum(F.col("quantity_abs") * F.col("price_num")).alias("revenue"),
+        F.sum(exact_product("quantity_abs", "price_num")).alias("revenue"),
         F.count(F.lit(1)).alias("lines"))
 
 

@@ -7,11 +7,13 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck
 from salesframe.plans import invoice_normalize as N
 from salesframe.plans import invoice_normalize_sql as S
 from salesframe.sources.store import INVOICE_LINES_SCHEMA, read_invoice_lines
+from salesframe.streaming.invoices import _daily_partials
 
 DERIVED = {
     "normalized_customers": N.derive_customers,
@@ -127,3 +129,15 @@ def test_customer_revenue_counts_each_completed_line_once(spark, sf0001):
         want[r.customer_key] = want.get(r.customer_key, 0) + r.quantity_abs * r.price_num
     got = {r.customer_id: r.revenue for r in N.invoice_customer_revenue(raw).collect()}
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) <= 0.005 for k in want)
+
+
+def test_revenue_keeps_tiny_prices_and_huge_quantities(spark):
+    # Made-up export lines.
+    at = dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
+    lines = [(i, "500", "9", "Pin", "1", "2024-03-05 10:00:00", "0.0000004", "17", "UK", at) for i in range(1000)]
+    lines.append((1000, "501", "9", "Pin", "1000000000000", "2024-03-05 10:00:00", "2.5", "18", "UK", at))
+    raw = spark.createDataFrame(lines, INVOICE_LINES_SCHEMA)
+    revenue = {r.customer_id: r.revenue for r in N.invoice_customer_revenue(raw).collect()}
+    assert revenue == {"17": Decimal("0.0004"), "18": Decimal("2500000000000")}
+    days = _daily_partials(raw).groupBy("invoice_day").agg(F.sum("revenue").alias("revenue")).collect()
+    assert days[0].revenue == Decimal("2500000000000.0004")

@@ -50,6 +50,22 @@ def test_refused_load_keeps_the_tables(spark, scratch_dir):
     assert spark.table("monthly_sales").collect() == wanted
 
 
+def test_an_overlarge_number_is_a_violation(spark, scratch_dir):
+    # Made-up export lines: a quantity beyond the items' type, and a price beyond that of products and items.
+    at = dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
+    lines = [(1, "500", "9", "Cup", "3000000000", "2024-03-05 10:00:00", "1.50", "17", "UK", at),
+             (2, "501", "10", "Jug", "1", "2024-03-05 10:00:00", "100000000000", "17", "UK", at)]
+    store = VersionedTables(spark, scratch_dir + "/store")
+    load, _ = refresh_store(spark.createDataFrame(lines, INVOICE_LINES_SCHEMA), store)
+    assert {tuple(r) for r in load.collect()} == {
+        ("customers", 1, 0, False), ("products", 2, 1, False), ("orders", 2, 0, False), ("order_items", 2, 2, False)}
+
+
+def test_an_empty_export_loads_empty_tables(spark, scratch_dir):
+    load, _ = refresh_store(spark.createDataFrame([], INVOICE_LINES_SCHEMA), VersionedTables(spark, scratch_dir + "/store"))
+    assert [tuple(r)[1:] for r in load.collect()] == [(0, 0, True)] * 4
+
+
 def test_rejection_passes_from_parents_to_children(spark, scratch_dir):
     # Made-up rows: b and c share an email, product q has a negative price.
     people = [(i, "", "", mail, DAY, "UK") for i, mail in (("a", "a@x.test"), ("a", "a@x.test"), ("b", "b@x.test"), ("c", "b@x.test"))]
