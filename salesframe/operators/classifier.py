@@ -22,10 +22,11 @@ from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexerM
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from salesframe.operators.ordering import gap_free_ids, prefix_sums
+from salesframe.operators.ordering import prefix_sums
 
 MISSING_LEVEL = "NA"
 
@@ -87,26 +88,43 @@ def feature_matrix_long(df: DataFrame, numeric: list[str], categorical: list[str
     return numbers.unionByName(dummies)
 
 
+#: Hexadecimal digits of a hash by which rows are counted before a split: 65,536 ranges for each class.
+RANGE_DIGITS = 4
+
+
 def stratified_split(df: DataFrame, label: str, id_col: str, test_fraction: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """Add ``split`` ('train'/'test'): the test part holds ceil(fraction * n) rows, shared among
     classes by their share with largest remainders. Rows are chosen by the rank of
-    md5('<seed>:<id>') within their class, so the split depends only on seed and ids."""
-    sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    md5('<seed>:<id>') within their class, so the split depends only on seed and ids.
+
+    Rows are counted by class and range of the hash. Only the range in which a class's share ends is put in order,
+    to find its last test row; every row then tells by its own hash where it belongs. Ids must be unique and labels
+    not null.
+    """
+    place = F.struct(F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string"))).alias("hash"), F.col(id_col).alias("id"))
+    keyed = df.select(F.col(label).alias("label"), place.alias("place"), F.substring(place["hash"], 1, RANGE_DIGITS).alias("range"))
+    counts = keyed.groupBy("label", "range").agg(F.count(F.lit(1)).alias("n"))
+    sizes = {r["label"]: r["n"] for r in counts.groupBy("label").agg(F.sum("n").alias("n")).collect()}  # a row for each class
     n = sum(sizes.values())
     total_test = math.ceil(test_fraction * n)
     quotas = {c: (n_c * total_test) // n for c, n_c in sizes.items()}
     remainders = sorted(sizes, key=lambda c: (-((sizes[c] * total_test) % n), str(c)))
     for c in remainders[: total_test - sum(quotas.values())]:
         quotas[c] += 1
-    keyed = df.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string"))))
-    numbered = gap_free_ids(keyed, [label, "_h", id_col], "_pos")
-    first = numbered.groupBy(label).agg(F.min("_pos").alias("_first"))
-    quota = df.sparkSession.createDataFrame(list(quotas.items()), f"{label} int, _quota long")
-    ranked = numbered.join(F.broadcast(first), label).join(F.broadcast(quota), label)  # one row per class
-    return ranked.withColumn(
-        "split", F.when(F.col("_pos") - F.col("_first") < F.col("_quota"), "test").otherwise("train")
-    ).drop("_h", "_pos", "_first", "_quota")
+    quota = F.broadcast(df.sparkSession.createDataFrame(
+        list(quotas.items()), T.StructType([T.StructField("label", df.schema[label].dataType), T.StructField("quota", T.LongType())])))
+    in_class = Window.partitionBy("label").orderBy("range")  # a row for each range
+    last = counts.join(quota, "label").withColumn("up_to", F.sum("n").over(in_class)).filter(
+        (F.col("up_to") >= F.col("quota")) & (F.col("up_to") - F.col("n") < F.col("quota")))
+    border = keyed.join(F.broadcast(last.select("label", "range", (F.col("quota") - F.col("up_to") + F.col("n")).alias("rest"))), ["label", "range"])
+    ranked = border.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("place")))
+    ends = ranked.filter("rank = rest").select("label", "place").collect()  # a row for each class that has test rows
+    chosen = F.lit(False)
+    for row in ends:
+        end = F.struct(F.lit(row["place"]["hash"]).alias("hash"), F.lit(row["place"]["id"]).cast(df.schema[id_col].dataType).alias("id"))
+        chosen = chosen | ((F.col(label) == F.lit(row["label"])) & (place <= end))
+    return df.withColumn("split", F.when(chosen, "test").otherwise("train"))
 
 
 def feature_rows(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:

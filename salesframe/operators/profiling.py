@@ -4,14 +4,16 @@ kernel densities and correlations.
 Every statistic is an aggregation that combines partially before its shuffle.
 Per-column results are computed in one pass over a (column, value) unpivot or a
 single multi-column aggregate, then laid out one row per column. Exact quantiles
-use distributed prefix sums over distinct values instead of buffering a column's
-values in one task.
+put only the values near them in order, instead of buffering a column's values in one task.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,42 +119,52 @@ def categorical_levels(df: DataFrame, columns: list[str]) -> DataFrame:
         "column_name", "level", (F.col("_id") - F.col("_first")).cast("int").alias("code"))
 
 
+#: A sketch's rank error, as a share of the values.
+SKETCH_ERROR = 1e-3
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probabilities: tuple[float, ...]) -> DataFrame:
     """Linearly interpolated quantiles (position q * (n - 1) of the ascending non-null values).
 
-    Values are reduced to distinct (column, value, count) rows, ranked with distributed
-    prefix sums, and the two neighbours of each position are picked by a range match
-    against the few wanted positions.
+    A sketch gives two values that surely lie around each wanted position. One pass then counts what lies below
+    them and each distinct value in between, and only those few are put in order. Columns without values have no rows.
     """
-    counts = (unpivot_values(df, columns, "double").filter(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
-    ranked = prefix_sums(counts, ["value"], ["cnt"], group="column_name")
-    sizes = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
-    qs = df.sparkSession.createDataFrame([(float(q),) for q in probabilities], "q double")
-    wanted = (sizes.crossJoin(qs)  # columns x probabilities: a handful of rows
-              .withColumn("pos", F.col("q") * (F.col("n") - 1))
-              .withColumn("lo_rank", F.floor("pos").cast("long"))
-              .withColumn("hi_rank", F.ceil("pos").cast("long")))
-    picks = wanted.select("column_name", "q", "pos", "lo_rank", F.col("lo_rank").alias("rank"), F.lit("lo").alias("side")) \
-        .unionByName(wanted.select("column_name", "q", "pos", "lo_rank", F.col("hi_rank").alias("rank"), F.lit("hi").alias("side")))
-    r = ranked.alias("r")
-    p = F.broadcast(picks).alias("p")
-    hit = r.join(p, (F.col("r.column_name") == F.col("p.column_name"))
-                 & (F.col("p.rank") >= F.col("r.cnt_before"))
-                 & (F.col("p.rank") < F.col("r.cnt_before") + F.col("r.cnt")))
-    sides = hit.groupBy(F.col("p.column_name").alias("column_name"), "q", "pos", "lo_rank").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("r.value"))).alias("lo_v"),
-        F.max(F.when(F.col("side") == "hi", F.col("r.value"))).alias("hi_v"))
-    return sides.select("column_name", "q", (F.col("lo_v") + (F.col("pos") - F.col("lo_rank"))
-                                             * (F.col("hi_v") - F.col("lo_v"))).alias("value"))
+    names = {str(i): c for i, c in enumerate(columns)}
+    margins = [(max(q - 3 * SKETCH_ERROR, 0.0), min(q + 3 * SKETCH_ERROR, 1.0)) for q in probabilities]
+    numbers = df.select(*[F.col(quoted(c)).cast("double").alias(i) for i, c in names.items()])
+    found = numbers.agg(*[agg for i in names for agg in (
+        F.count(i).alias(f"n{i}"), F.min(i).alias(f"low{i}"), F.max(i).alias(f"high{i}"),
+        F.percentile_approx(i, [p for pair in margins for p in pair], int(1 / SKETCH_ERROR)).alias(f"around{i}"))]).first()
+    brackets = []  # one for each column and probability
+    for i, name in names.items():
+        for k, (q, margin) in enumerate(zip(probabilities, margins, strict=True)):
+            if found[f"n{i}"]:
+                low, high = found[f"around{i}"][2 * k:2 * k + 2]
+                few = found[f"n{i}"] * SKETCH_ERROR < 2  # the margin is less than two values wide
+                brackets.append((len(brackets), i, name, float(q), q * (found[f"n{i}"] - 1), found[f"low{i}"] if few or margin[0] == 0 else low,
+                                 found[f"high{i}"] if few or margin[1] == 1 else high))
+    spark = df.sparkSession
+    wanted = spark.createDataFrame(brackets, "pick int, number string, column_name string, q double, pos double, low double, high double")
+    near = numbers.unpivot([], [*names], "number", "value").join(F.broadcast(wanted), "number").filter("value <= high")
+    below = F.lit(float("-inf"))  # all values below the bracket are one row, ahead of the others
+    counts = near.groupBy("pick", F.when(F.col("value") < F.col("low"), below).otherwise(F.col("value")).alias("value")).agg(
+        F.count(F.lit(1)).alias("cnt"))
+    ranked = prefix_sums(counts, ["value"], ["cnt"], group="pick").join(F.broadcast(wanted), "pick")
+
+    def at(rank: Column) -> Column:
+        here = (rank >= F.col("cnt_before")) & (rank < F.col("cnt_before") + F.col("cnt"))
+        return F.max(F.when(here, F.col("value")))
+
+    sides = ranked.groupBy("column_name", "q", "pos").agg(at(F.floor("pos")).alias("lower"), at(F.ceil("pos")).alias("upper"))
+    return sides.select("column_name", "q", (F.col("lower") + (F.col("pos") - F.floor("pos")) * (F.col("upper") - F.col("lower"))).alias("value"))
 
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per numeric column: n, mean, sample standard deviation, min, exact quartiles, max."""
     one = df.agg(*[agg for c in columns for agg in (
-        F.count(c).alias(f"{c}__n"), F.avg(F.col(c).cast("double")).alias(f"{c}__mean"),
-        F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__sd"),
-        F.min(F.col(c).cast("double")).alias(f"{c}__min"), F.max(F.col(c).cast("double")).alias(f"{c}__max"))])
+        F.count(F.col(quoted(c))).alias(f"{c}__n"), F.avg(F.col(quoted(c)).cast("double")).alias(f"{c}__mean"),
+        F.stddev_samp(F.col(quoted(c)).cast("double")).alias(f"{c}__sd"),
+        F.min(F.col(quoted(c)).cast("double")).alias(f"{c}__min"), F.max(F.col(quoted(c)).cast("double")).alias(f"{c}__max"))])
     moments = _stack_one_row(one, columns, ["n", "mean", "sd", "min", "max"], ["n", "mean", "stddev", "min", "max"])
     quart = exact_quantiles(df, columns, (0.25, 0.5, 0.75))
     wide = quart.groupBy("column_name").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("value"))
@@ -231,31 +243,50 @@ def kde_by_group(df: DataFrame, value: str, group: str, points: int = 200) -> Da
                        (F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
+def co_moments(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Sums for every ordered pair of columns (numbered a and b) over the rows where both have a value.
+
+    Returns n, sum_a, square_a and product, of the values' distances from their column's mean. A task multiplies
+    blocks of its rows and keeps one matrix for each sum, so the plan doesn't grow with the number of columns.
+    """
+    numbers = df.select(*[F.col(quoted(c)).cast("double").alias(str(i)) for i, c in enumerate(columns)])
+    means = [mean or 0.0 for mean in numbers.agg(*[F.avg(c) for c in numbers.columns]).first()] if columns else []
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, len(means), len(means)))
+        for batch in batches:
+            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float) - means
+            given = ~np.column_stack([column.is_null().to_numpy(zero_copy_only=False) for column in batch.columns])
+            values = np.where(given, values, 0)
+            given = given.astype(float)
+            sums += [given.T @ given, values.T @ given, (values * values).T @ given, values.T @ values]
+        a, b = (index.ravel() for index in np.indices(sums.shape[1:]))
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int32()), *map(pa.array, sums.reshape(4, -1))],
+                                         ["a", "b", "n", "sum_a", "square_a", "product"])
+
+    parts = numbers.mapInArrow(multiply, "a int, b int, n double, sum_a double, square_a double, product double")
+    return parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sum_a", "square_a", "product")])
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both are present.
 
-    Null when either column has no variance on those rows or fewer than two rows exist.
-    One pass computes the co-moments of every unordered pair.
+    Null when either column has no variance on those rows (beyond rounding) or fewer than two rows exist.
     """
-    aggs: list[Column] = []
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    for i, (a, b) in enumerate(pairs):
-        y, x = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_sxy(y, x).alias(f"p{i}__sxy"), F.regr_sxx(y, x).alias(f"p{i}__sxx"),
-                 F.regr_syy(y, x).alias(f"p{i}__syy"), F.regr_count(y, x).alias(f"p{i}__n")]
-    one = df.agg(*aggs)
-    names = [f"p{i}" for i in range(len(pairs))]
-    stacked = _stack_one_row(one, names, ["sxy", "sxx", "syy", "n"], ["sxy", "sxx", "syy", "n"])
-    lookup = df.sparkSession.createDataFrame(
-        [(f"p{i}", a, b) for i, (a, b) in enumerate(pairs)], "column_name string, a string, b string")
-    corr = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-                  F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    corr = F.when(F.col("a") == F.col("b"), F.when(corr.isNotNull(), F.lit(1.0))).otherwise(corr)
-    half = stacked.join(lookup, "column_name").select("a", "b", corr.alias("correlation"))
-    mirrored = half.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"),
-                                                           "correlation")
-    return half.unionByName(mirrored).select(F.col("a").alias("column_a"), F.col("b").alias("column_b"),
-                                             "correlation")
+    sums = co_moments(df, columns)
+    other = sums.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("sum_a").alias("sum_b"), F.col("square_a").alias("square_b"))
+    pairs = sums.join(other, ["a", "b"]).filter("n >= 2")  # a row for each pair of columns
+
+    def spread(side: str) -> Column:
+        around = F.col(f"square_{side}") - F.col(f"sum_{side}") * F.col(f"sum_{side}") / F.col("n")
+        return F.when(around > 1e-12 * F.col(f"square_{side}"), around)
+
+    together = F.col("product") - F.col("sum_a") * F.col("sum_b") / F.col("n")
+    found = pairs.select("a", "b", F.when(F.col("a") == F.col("b"), F.when(spread("a").isNotNull(), 1.0)).otherwise(
+        together / F.sqrt(spread("a") * spread("b"))).alias("correlation"))
+    names = df.sparkSession.createDataFrame([(i, j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+                                            "a int, b int, name_a string, name_b string")
+    return names.join(found, ["a", "b"], "left").select(F.col("name_a").alias("column_a"), F.col("name_b").alias("column_b"), "correlation")
 
 
 def top_values(counts: DataFrame, value: str, count: str, k: int) -> DataFrame:

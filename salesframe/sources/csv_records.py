@@ -10,20 +10,15 @@ Quotes inside a field must be doubled and the field quoted, as RFC 4180 has it.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.session import work_dir
 
-# Tasks carry this module's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 #: Written in place of a line break and of the mark itself.
 MARK = "\x1d"
 LINE_BREAK = MARK + "1"

@@ -138,3 +138,29 @@ def test_approx_quartiles_rank_error(spark, sf001):
         n = len(s)
         positions = np.nonzero(s == r["value"])[0] + 1
         assert np.min(np.abs(positions - r["quantile"] * n)) <= 0.01 * n
+
+
+def test_correlations_of_200_columns_equal_numpy(spark):
+    random = np.random.default_rng(4)
+    values = random.standard_normal((300, 200)) + 1000 * random.standard_normal(200)
+    values[:, 7] = 0.1  # constant
+    values[random.random(values.shape) < 0.2] = np.nan
+    names = [f"it's `{i}`" for i in range(200)]
+    rows = spark.createDataFrame([tuple(None if np.isnan(x) else float(x) for x in row) for row in values],
+                                 ", ".join(f"`{n.replace('`', '``')}` double" for n in names))
+    found = {(r.column_a, r.column_b): r.correlation for r in P.correlation_matrix(rows, names).collect()}
+    assert len(found) == 200 * 200
+    for a, b in [(0, 0), (0, 1), (1, 0), (198, 3), (7, 7), (7, 8), (8, 7)]:
+        both = ~np.isnan(values[:, a]) & ~np.isnan(values[:, b])
+        want = None if 7 in (a, b) else np.corrcoef(values[both, a], values[both, b])[0, 1]
+        assert found[names[a], names[b]] == (None if want is None else pytest.approx(want, abs=1e-9))
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 50_000])
+def test_quantiles_equal_numpy(spark, size):
+    random = np.random.default_rng(size)
+    values = np.column_stack([random.standard_normal(size), random.integers(0, 5, size), np.zeros(size)])
+    rows = spark.createDataFrame(values.tolist(), "a double, `b``'s` double, c double").withColumn("none", F.lit(None).cast("double"))
+    found = {(r.column_name, r.q): r.value for r in P.exact_quantiles(rows, rows.columns, (0.0, 0.25, 0.5, 0.999, 1.0)).collect()}
+    want = {(name, q): pytest.approx(np.quantile(values[:, i], q)) for i, name in enumerate(["a", "b`'s", "c"]) for q in (0.0, 0.25, 0.5, 0.999, 1.0)}
+    assert found == want
