@@ -252,4 +252,5 @@ def run_token_alignment(spark: SparkSession, base: str) -> DataFrame:
     path = work_dir(spark, "token-alignment")
     docs = read_rows(spark, base, "documents", "doc_id", "text")
     align_figures(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")).write.parquet(path)
-    return weigh_links(spark.read.parquet(path))
+    return weigh_links(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
