@@ -30,6 +30,9 @@ BLOCK_IDS = 1 << 20
 
 KEYS_PER_BUCKET = 4
 
+#: Characters of the texts whose distinct words are encoded together. New words cost most, and larger batches have fewer.
+BATCH_CHARS = 1 << 24
+
 BLOCK_SCHEMA = ("range int, number int, ids_before bigint, first_key bigint, last_key bigint, n_ids bigint, width int, "
                 "keys array<bigint>, offsets array<bigint>, displacements array<int>, fingerprints array<bigint>, "
                 "places array<int>, payload binary")
@@ -120,7 +123,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         keys, payloads, held, number, before, task = [], [], 0, 0, 0, TaskContext.get().partitionId()
         for batch in batches:
             texts, ids_of = batch["text"].tolist(), iter(batch["doc_id"].astype("Int64"))
-            for part in text_batches(texts):
+            for part in text_batches(texts, BATCH_CHARS):
                 flat, first = DistinctWords(codec, number_words(texts[part], codec.by_word, spaced=False)).all_ids()
                 written = np.insert(flat.astype(kind), first[1:], end_id).tobytes()
                 borders = ((first + np.arange(len(first))) * kind.itemsize).tolist()

@@ -15,8 +15,9 @@ import os
 import re
 import sys
 import types
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 
@@ -158,16 +159,16 @@ def number_words(texts: list[str | None], by_word: bool, spaced: bool) -> tuple[
     The first result numbers the different words that follow a space, from 0; the second those that begin a text,
     as -1, -2 and so on. With ``spaced``, a space stands before each text. Without ``by_word``, a text is one word.
     """
-    behind: dict[str, int] = {}
-    begins: dict[str, int] = {}
+    behind: dict[str, int] = defaultdict(count().__next__)
+    begins: dict[str, int] = defaultdict(count(-1, -1).__next__)
     numbers, borders = [], [0]
     for text in texts:
         if text:
             words = split_words(text) if by_word else [text]
             if not spaced:
-                numbers.append(begins.setdefault(words[0], -1 - len(begins)))
+                numbers.append(begins[words[0]])
                 del words[0]
-            numbers += [behind.setdefault(word, len(behind)) for word in words]
+            numbers += map(behind.__getitem__, words)
         borders.append(len(numbers))
     return behind, begins, numbers, borders
 
