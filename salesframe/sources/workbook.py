@@ -5,7 +5,8 @@ and each task parses its own workbooks, one after the other, with the standard l
 a zip of XML parts): the first sheet, first row as header (names stripped),
 shared and inline strings, numeric and boolean cells, and skipped cells as null.
 Rows are returned under a declared schema. A workbook cannot be split, so the
-parallelism comes from the number of files.
+parallelism comes from the number of files. Sheets are parsed as a stream, some thousand
+rows at a time: beside the file itself, a task holds only the texts that its cells share.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ import posixpath
 import re
 import sys
 import zipfile
+from array import array
+from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -30,6 +34,9 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
+#: Rows handed on at a time.
+BATCH_ROWS = 5000
+
 
 def _column_index(letters: str) -> int:
     n = 0
@@ -42,44 +49,64 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
-def first_sheet_rows(content: bytes) -> list[list]:
-    """Rows of the first sheet as lists of cell values (str, float, bool or None)."""
+def _elements(part, name: str) -> Iterator[ElementTree.Element]:
+    """The elements ``name`` of an XML stream, each taken out of the tree once the next one is asked for."""
+    inside, tag = [], f"{{{_NS['m']}}}{name}"
+    for event, node in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start":
+            inside.append(node)
+            continue
+        inside.pop()
+        if node.tag == tag:
+            yield node
+            inside[-1].remove(node)
+
+
+class SharedStrings:
+    """The texts that cells refer to by number, held as UTF-8 in one piece of memory."""
+
+    def __init__(self, part=None):
+        self.texts, self.ends = bytearray(), array("Q", [0])
+        for node in _elements(part, "si") if part else ():
+            self.texts += _text(node).encode()
+            self.ends.append(len(self.texts))
+
+    def __getitem__(self, number: int) -> str:
+        return self.texts[self.ends[number]:self.ends[number + 1]].decode()
+
+
+def _cell_value(cell: ElementTree.Element, shared: SharedStrings):
+    kind, value = cell.get("t", "n"), cell.findtext("m:v", None, _NS)
+    if kind == "inlineStr":
+        inline = cell.find("m:is", _NS)
+        return _text(inline) if inline is not None else None
+    if not value:
+        return None
+    if kind == "s":
+        return shared[int(value)]
+    if kind == "b":
+        return value == "1"
+    return value if kind in ("str", "e") else float(value)
+
+
+def first_sheet_rows(content: bytes) -> Iterator[list]:
+    """Rows of the first sheet, one by one, as lists of cell values (str, float, bool or None)."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
-        sheet = wb.find("m:sheets/m:sheet", _NS)
+        shared = SharedStrings()
+        if "xl/sharedStrings.xml" in z.namelist():
+            with z.open("xl/sharedStrings.xml") as part:
+                shared = SharedStrings(part)
+        sheet = ElementTree.fromstring(z.read("xl/workbook.xml")).find("m:sheets/m:sheet", _NS)
         rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         target = next(r.get("Target") for r in rels if r.get("Id") == sheet.get(_REL))
         path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-        data = ElementTree.fromstring(z.read(path))
-    rows = []
-    for row in data.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, object] = {}
-        for pos, cell in enumerate(row.findall("m:c", _NS)):
-            ref = cell.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
-            kind = cell.get("t", "n")
-            v = cell.find("m:v", _NS)
-            if kind == "inlineStr":
-                is_node = cell.find("m:is", _NS)
-                values[col] = _text(is_node) if is_node is not None else None
-            elif v is None or v.text is None:
-                values[col] = None
-            elif kind == "s":
-                values[col] = shared[int(v.text)]
-            elif kind == "b":
-                values[col] = v.text == "1"
-            elif kind in ("str", "e"):
-                values[col] = v.text
-            else:
-                values[col] = float(v.text)
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+        with z.open(path) as part:
+            for row in _elements(part, "row"):
+                values: dict[int, object] = {}
+                for pos, cell in enumerate(row.findall("m:c", _NS)):
+                    ref = cell.get("r")
+                    values[_column_index(_CELL_REF.match(ref)[1]) if ref else pos] = _cell_value(cell, shared)
+                yield [values.get(i) for i in range(max(values, default=-1) + 1)]
 
 
 def _convert(value, dtype: T.DataType):
@@ -98,25 +125,23 @@ def _convert(value, dtype: T.DataType):
     return value
 
 
-def workbook_frame(content: bytes, schema: T.StructType) -> pd.DataFrame:
-    """One workbook's first sheet as a pandas frame with the schema's columns (matched by stripped header)."""
+def workbook_frames(content: bytes, schema: T.StructType) -> Iterator[pd.DataFrame]:
+    """One workbook's first sheet as pandas frames of up to ``BATCH_ROWS`` rows with the schema's columns
+    (matched by stripped header)."""
     rows = first_sheet_rows(content)
-    if not rows:
-        return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in schema.fields})
-    header = [str(h).strip() if h is not None else "" for h in rows[0]]
+    header = [str(h).strip() if h is not None else "" for h in next(rows, [])]
     index = {name: i for i, name in enumerate(header)}
-    out = {}
-    for f in schema.fields:
-        i = index.get(f.name)
-        col = [(_convert(r[i] if i is not None and i < len(r) else None, f.dataType)) for r in rows[1:]]
-        out[f.name] = pd.Series(col, dtype=object)
-    frame = pd.DataFrame(out)
-    for f in schema.fields:
-        if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            frame[f.name] = frame[f.name].astype("Int64")
-        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            frame[f.name] = frame[f.name].astype("float64")
-    return frame
+    while batch := [*islice(rows, BATCH_ROWS)]:
+        frame = {}
+        for f in schema.fields:
+            i = index.get(f.name)
+            column = pd.Series([_convert(r[i] if i is not None and i < len(r) else None, f.dataType) for r in batch], dtype=object)
+            if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+                column = column.astype("Int64")
+            elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+                column = column.astype("float64")
+            frame[f.name] = column
+        yield pd.DataFrame(frame)
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.xlsx") -> DataFrame:
@@ -130,7 +155,7 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType, glob: s
     def parse(batches):
         for batch in batches:
             for content in batch["content"]:
-                yield workbook_frame(bytes(content), schema)
+                yield from workbook_frames(bytes(content), schema)
 
     return files.mapInPandas(parse, schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
@@ -17,7 +18,7 @@ from salesframe.sources import files, jdbc
 from salesframe.sources.clustered import write_clustered_store
 from salesframe.sources.invoice_csv import read_invoice_csv
 from salesframe.sources.store import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, read_store
-from salesframe.sources.workbook import first_sheet_rows, read_workbooks
+from salesframe.sources.workbook import first_sheet_rows, read_workbooks, workbook_frames
 
 
 def test_csv_round_trip_keeps_commas_quotes_and_blanks(spark, scratch_dir):
@@ -116,7 +117,7 @@ def tiny_workbook() -> bytes:
 
 
 def test_workbook_reader(spark, scratch_dir):
-    assert first_sheet_rows(tiny_workbook())[1] == ["Joe", 3.0]
+    assert [*first_sheet_rows(tiny_workbook())][1] == ["Joe", 3.0]
     os.makedirs(scratch_dir + "/books")
     for i in range(3):
         with open(f"{scratch_dir}/books/b{i}.xlsx", "wb") as fh:
@@ -153,6 +154,49 @@ def test_jdbc_export_and_parallel_read(spark, sf0001):
         tuple(r) for r in t.orders.collect())
 
 
+def test_database_slices_hold_equally_many_rows_on_skewed_dates(spark):
+    # Nine in ten rows fall into one week of sixty years; some have no date, and many the last one.
+    day = F.when(F.col("id") % 10 == 0, F.expr("date_add(DATE'1970-01-01', CAST(id * 11 AS INT) % 21000)")).otherwise(
+        F.expr("date_add(DATE'2024-02-27', CAST(id AS INT) % 7)"))
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 20 > 1, day).when(F.col("id") % 20 == 1, dt.date(9999, 12, 31)).alias("day"),
+                                      (F.col("id") * F.col("id")).cast("double").alias("x"),
+                                      F.timestamp_seconds(F.col("id") * F.col("id")).alias("at"))
+    url, props = process_local_database("slices")
+    jdbc.write_table(rows, url, "visits", props)
+    for column in ("day", "id", "x", "at"):
+        back = jdbc.read_table_parallel(spark, url, "visits", column, 5, props)
+        held = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(held) == 5 and max(held) <= 1.5 * 4000, (column, held)
+        assert sorted(r.id for r in back.select("id").collect()) == [*range(20_000)]
+    jdbc.write_table(rows.selectExpr("id", "DATE'2024-01-01' AS day"), url, "one_day", props)
+    assert jdbc.read_table_parallel(spark, url, "one_day", "day", 5, props).count() == 20_000
+    jdbc.write_table(rows.selectExpr("id", "CAST(NULL AS DATE) AS day").limit(3), url, "no_day", props)
+    assert jdbc.read_table_parallel(spark, url, "no_day", "day", 5, props).count() == 3
+
+
+def test_workbooks_are_parsed_in_flat_memory():
+    def peak(rows: int) -> int:
+        ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+        buf = io.BytesIO(tiny_workbook())
+        with zipfile.ZipFile(buf) as old, zipfile.ZipFile(made := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as z:
+            for name in old.namelist():
+                if name != "xl/worksheets/s1.xml":
+                    z.writestr(name, old.read(name))
+            with z.open("xl/worksheets/s1.xml", "w") as part:
+                part.write(f'<worksheet {ns}><sheetData><row><c t="s"><v>0</v></c><c t="s"><v>1</v></c></row>'.encode())
+                for _ in range(rows // 1000):
+                    part.write(b'<row><c t="s"><v>2</v></c><c><v>3</v></c></row>' * 1000)
+                part.write(b"</sheetData></worksheet>")
+        schema = files.T.StructType().add("name", files.T.StringType()).add("n", files.T.IntegerType())
+        tracemalloc.start()
+        assert sum(len(frame) for frame in workbook_frames(made.getvalue(), schema)) == rows
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(100_000) < 1.5 * peak(10_000)
+
+
 def test_clustered_store_write_round_trip_and_bucketed_join(spark, sf001, scratch_dir):
     t = read_store(spark, sf001)
     orders, items = write_clustered_store(t.orders, t.items, "clustered_test", scratch_dir + "/db", buckets=8)
