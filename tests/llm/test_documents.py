@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -232,6 +234,42 @@ def test_derived_records_refer_to_their_response(spark, scratch_dir):
     assert len(read) == 2 and any(b"A & B\ntwo words" in r for r in read)
 
 
+def test_page_text_follows_the_markup():
+    # Made-up pages with broken markup.
+    assert warc.plain_text('<p title="a > b">shown</p><a href=\'>\' x=y>and</a> this') == "shown\nand this"
+    assert warc.plain_text("before<script>var a = '<p>';") == warc.plain_text("before<!-- a <p>x</p>") == "before"
+    assert warc.plain_text("a<SCRIPT>x</b></Script >b<!-->c<br/>1 < 2 &lt;p&gt;<!DOCTYPE x></ >d") == "a b c\n1 < 2 <p>d"
+    assert warc.plain_text("") == warc.plain_text("<p") == ""
+
+
+@pytest.mark.parametrize("part", ["<!-- a ", "<script>a ", "<p a=", "<p a=\"", "<a ", "</script ", "<", "= ' \" <b", "<p>a</p>"])
+def test_page_text_takes_linear_time(part):
+    start = time.process_time()
+    warc.plain_text(part * (5_000_000 // len(part)))
+    assert time.process_time() - start < 10  # a second try at every part would take hours
+
+
+def test_packed_payloads_of_either_version_are_read(spark, scratch_dir, none):
+    # Made-up captures of one page, packed in different ways; one is stored twice.
+    page = "<p>Gr\u00fc\u00dfe</p>".encode() * 3
+    packed, raw = gzip.compress(page), zlib.compress(page)[2:-4]
+    chunked = b"5;x=y\r\n" + packed[:5] + b"\r\n" + f"{len(packed) - 5:X}\r\n".encode() + packed[5:] + b"\r\n0\r\n\r\n"
+    sent = [("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked), ("Content-Encoding: deflate", raw),
+            ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page), ("Content-Encoding: br", b"?"), ("X: y", page), ("X: y", page)]
+    file = b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    for number, (fields, body) in enumerate(sent):
+        block = f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode() + body
+        file += (f"WARC/1.{number % 2}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:{min(number, 4)}>\r\nWARC-Payload-Digest: "
+                 f"{warc.digest(packed if number == 0 else body)}\r\nContent-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+    with open(f"{scratch_dir}/a.warc", "wb") as out:
+        out.write(file)
+    made = warc.derive_records(warc.read_warc(spark, f"{scratch_dir}/a.warc")).filter("warc_type = 'conversion'").collect()
+    text = "Gr\u00fc\u00dfe\n" * 2 + "Gr\u00fc\u00dfe"
+    assert sorted((r.refers_to, r.block) for r in made) == [(f"<urn:x:{n}>", "" if n == 3 else text) for n in (0, 1, 2, 3, 4, 4)]
+    assert all(r.digest_matches for r in made) and len({r.record_id for r in made}) == 5
+    assert warc.derive_records(none, "text").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_every_pipeline_stage_keeps_the_columns(spark, data_root, folder):
     base = os.path.join(data_root, folder)
