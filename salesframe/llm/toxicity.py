@@ -1,17 +1,20 @@
 """Toxicity of texts by a weighted finite-state grammar over clauses.
 
-An insult or threat is only scored inside its clause. A first transducer reads words as symbols
-(insult, threat, target, negation, report); a second one reads the symbols before the insult and
-gives the context it stands in: plain, aimed at someone, negated, or reported speech. Word stems
-get their weights from labelled texts, and a logistic model weighs the contexts.
+Clauses are scored, not words: a clause counts once, by its heaviest insult or threat. One transducer
+reads words as symbols (target, negation, report). Three more follow the symbols, each for one question:
+is someone addressed, is it negated, is it reported speech? Composed into one table they give, in a
+single pass over the whole clause, the context in which the insult stands. Word stems get their
+weights from labelled texts, and a logistic model weighs the contexts.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -25,15 +28,16 @@ from salesframe.llm.word_codec import once_per_worker
 SAMPLE_TEXTS = 20_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
-CLAUSE_BREAK = re.compile(r"[.!?;:\n]")
+WORD = re.compile(r"\S+")
+BREAKS = ".!?;:\n"
+CLAUSE_BREAK = re.compile(f"[{BREAKS}]")
 STEM_LENGTHS = range(3, 9)
 
 #: How much better than the best expected chance find a stem must be, on a logarithmic scale.
 CAUTION = 4.0
 
-#: Characters on either side, and words before it, in which an insult's context is read.
-CONTEXT_CHARS = 120
-CONTEXT_WORDS = 6
+#: Words after an insult or threat among which its target may stand.
+TARGET_WORDS = 2
 
 #: Stems known without labels, with the weight they have until labels say otherwise.
 INSULTS = ("idiot", "moron", "stupid", "scum", "worthless", "pathetic", "dumm", "abschaum", "imbécile", "estúpid")
@@ -56,26 +60,49 @@ READ = {word: symbol for symbol, words in SYMBOLS.items() for word in words.spli
 
 CONTEXTS = ("plain", "aimed", "negated", "reported")
 
-#: Context after reading a symbol; symbols without an entry leave it as it is.
-STEPS = {
-    ("plain", "target"): "aimed", ("plain", "negation"): "negated", ("plain", "report"): "reported",
-    ("aimed", "negation"): "negated", ("aimed", "report"): "reported",
-    ("negated", "negation"): "plain", ("negated", "report"): "reported",
+#: The transducers by the context that they watch for, in order of precedence: whether it holds after
+#: a symbol, given whether it held before. Other symbols leave it as it is.
+TRANSDUCERS = {
+    "reported": {(False, "report"): True},
+    "negated": {(False, "negation"): True, (True, "negation"): False},
+    "aimed": {(False, "target"): True},
 }
 
+
+def compose(transducers: dict[str, dict]) -> tuple[dict, dict]:
+    """One table of steps for all transducers at once, and the context that each joint state means."""
+    states = [*product((False, True), repeat=len(transducers))]
+    steps = {(state, symbol): tuple(moves.get((held, symbol), held) for held, moves in zip(state, transducers.values(), strict=True))
+             for state in states for symbol in SYMBOLS}
+    return steps, {state: next((name for name, held in zip(transducers, state, strict=True) if held), "plain") for state in states}
+
+
+STEPS, MEANING = compose(TRANSDUCERS)
+
 #: Weight of each context before labels are seen, and the score's offset.
 PRIOR = np.array([1.0, 1.2, 0.5, 0.5])
 OFFSET = -1.0
 
 
-def context(before: str, after: str) -> str:
-    """The context that the words before (and a target right after) give to an insult."""
-    words = CLAUSE_BREAK.split(before)[-1].split()[-CONTEXT_WORDS:]
-    state = "plain"
-    for word in words:
-        state = STEPS.get((state, READ.get(word.strip(MARKS))), state)
-    following = CLAUSE_BREAK.split(after)[0].split()[:2]
-    return "aimed" if state == "plain" and any(READ.get(w.strip(MARKS)) == "target" for w in following) else state
+def read_clause(clause: str, hits: list[tuple[int, float, bool]]) -> tuple[str, float, bool]:
+    """Context and weight of a clause, and whether it is a threat aimed at no one.
+
+    ``hits`` are the places, weights and kinds (threat or not) of its insults and threats; the heaviest decides.
+    """
+    words = [*WORD.finditer(clause)]
+    symbols = [READ.get(word[0].strip(MARKS)) for word in words]
+    starts, before, state = [word.start() for word in words], [], (False,) * len(TRANSDUCERS)
+    for symbol in symbols:
+        before.append(MEANING[state])
+        state = STEPS.get((state, symbol), state)
+    found = []
+    for start, weight, threat in hits:
+        at = bisect_right(starts, start) - 1
+        aimed = before[at] == "plain" and "target" in symbols[at + 1:at + 1 + TARGET_WORDS]
+        context = "aimed" if aimed else before[at]
+        unaimed = threat and context != "aimed"
+        found.append((context, weight * UNAIMED if unaimed else weight, unaimed))
+    return max(found, key=lambda clause: clause[1])
 
 
 class Grammar:
@@ -89,23 +116,34 @@ class Grammar:
             self.finder.add_word(stem, (len(stem), weight, stem.startswith(THREATS)))
         self.finder.make_automaton()
 
+    def clauses(self, text: str) -> Iterator[tuple[str, float, bool]]:
+        """Context, weight and kind of every clause that holds an insult or threat (see ``read_clause``)."""
+        lowered, begin, end, hits = text.lower(), 0, 0, []
+        for last, (length, weight, threat) in self.finder.iter(lowered):
+            start = last + 1 - length
+            if start and lowered[start - 1].isalpha():
+                continue
+            if start >= end:
+                if hits:
+                    yield read_clause(lowered[begin:end], hits)
+                begin = max(end, *(lowered.rfind(mark, end, start) + 1 for mark in BREAKS))
+                found = CLAUSE_BREAK.search(lowered, start)
+                end, hits = found.start() if found else len(lowered), []
+            hits.append((start - begin, weight, threat))
+        if hits:
+            yield read_clause(lowered[begin:end], hits)
+
     def features(self, text: str | None) -> list[float]:
         """Total weight of the matched clauses in each context, on a logarithmic scale.
 
         Threats that are aimed at no one count once in each context, so long reports of crimes don't add up.
         """
         totals, unaimed = dict.fromkeys(CONTEXTS, 0.0), dict.fromkeys(CONTEXTS, 0.0)
-        if text and self.stems:
-            lowered = text.lower()
-            for end, (length, weight, threat) in self.finder.iter(lowered):
-                start = end + 1 - length
-                if start and lowered[start - 1].isalpha():
-                    continue
-                found = context(lowered[max(0, start - CONTEXT_CHARS):start], lowered[end + 1:end + CONTEXT_CHARS])
-                if threat and found != "aimed":
-                    unaimed[found] = max(unaimed[found], UNAIMED * weight)
-                else:
-                    totals[found] += weight
+        for context, weight, at_no_one in self.clauses(text) if text and self.stems else ():
+            if at_no_one:
+                unaimed[context] = max(unaimed[context], weight)
+            else:
+                totals[context] += weight
         return [math.log1p(totals[c] + unaimed[c]) for c in CONTEXTS]
 
 

@@ -202,12 +202,26 @@ def test_toxicity_finds_held_out_texts(spark, data_root, docs, none):
     assert toxicity.score_documents(none, labels).count() == 0
 
 
-def test_context_follows_the_clause():
-    assert toxicity.context("I am glad. ", " it is") == "plain"
-    assert toxicity.context("you are an ", "") == "aimed"
-    assert toxicity.context("you are not an ", "") == "negated"
-    assert toxicity.context("the paper said you are an ", "") == "reported"
-    assert toxicity.context("i will ", " you, tom") == toxicity.context("i will ", " him") == "aimed"
+def test_clauses_are_scored_in_their_context():
+    # Made-up insults and threats.
+    def read(text):
+        return [(context, weight) for context, weight, _ in toxicity.Grammar({"idiot": 3.0, "moron": 2.0, "kill": 4.0}).clauses(text)]
+
+    assert read("You are glad. Idiot it is") == [("plain", 3.0)]
+    assert read("you are an idiot") == read("you idiot, idiot (idiot) moron") == [("aimed", 3.0)]
+    assert read("you are not an idiot") == read("It is not, as " + "far as anyone can tell from here, " * 50 + "an idiot") == [("negated", 3.0)]
+    assert read("it's never not you, idiot") == [("aimed", 3.0)]
+    assert read("the paper said you are an idiot! you moron; fine") == [("reported", 3.0), ("aimed", 2.0)]
+    assert read("i will kill you, tom") == read("i will kill him") == [("aimed", 4.0)]
+    assert read("i will kill time") == [("plain", 1.0)] and read("") == read("anidiot") == []
+
+
+def test_toxic_clauses_equal_reading_every_clause_apart():
+    random, words = np.random.default_rng(5), "you not said idiot kill. tea, him! moron\n so; (idiot) : never".split(" ")
+    grammar = toxicity.Grammar({"idiot": 3.0, "moron": 2.0, "kill": 4.0})
+    for _ in range(300):
+        text = " ".join(random.choice(words, 30))
+        assert [*grammar.clauses(text)] == [found for clause in re.split(r"[.!?;:\n]", text) for found in grammar.clauses(clause)]
 
 
 def test_threats_count_by_whom_they_are_aimed_at(spark):
