@@ -1,15 +1,16 @@
 """Near-duplicate embeddings by an inverted multi-index.
 
 Two codebooks, one for each half of the vector, form a product grid of cells. A vector lies in
-the cell of its nearest codewords and visits neighbouring cells, nearest first, until a near
-duplicate in any further cell is less likely than the recall target allows. Vectors that meet
-in a cell are compared exactly.
+the cell of its nearest codewords and visits neighbouring cells, nearest first (multi-sequence
+traversal), until the recall target is reached. Vectors that meet in a cell are compared exactly.
+Equal vectors take part once, with their number.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesframe.llm.components import connected_components
 from salesframe.llm.tables import read_rows
-from salesframe.llm.vectors import sample_vectors, stacked, usable
+from salesframe.llm.vectors import one_row_per_id, sample_vectors, stacked, usable
 from salesframe.session import checkpoint_dir
 
 COSINE = 0.98
@@ -66,6 +67,42 @@ def reach(cosine: float, size: int, recall: float) -> float:
     return min(furthest, -2 * math.log(1 - recall) * furthest / size) + 1e-12
 
 
+def measured_reach(units: np.ndarray, books: list[np.ndarray], cosine: float, recall: float) -> float:
+    """Squared border distance within which ``recall`` of the sample's linked vectors meet all they link with."""
+    half = books[0].shape[1]
+    edges = [edge_distances(units[:, :half], books[0]) ** 2, edge_distances(units[:, half:], books[1]) ** 2]
+    homes, needed = [side.argmin(axis=1) for side in edges], []
+    for start in range(0, len(units), 256):
+        one, other = np.nonzero(units[start:start + 256] @ units.T >= cosine)
+        one += start
+        one, other = one[one != other], other[one != other]
+        there, back = (sum(side[a, home[b]] for side, home in zip(edges, homes, strict=True)) for a, b in ((one, other), (other, one)))
+        furthest = np.full(len(units), -1.0)
+        np.maximum.at(furthest, one, np.minimum(there, back))
+        needed.append(furthest[furthest >= 0])
+    needed = np.concatenate(needed) if needed else np.zeros(0)
+    return float(np.quantile(needed, recall, method="higher")) + 1e-12 if len(needed) else 0.0
+
+
+def nearest_cells(first: np.ndarray, second: np.ndarray, furthest: float) -> Iterator[int]:
+    """Cells of the product grid up to a summed distance of ``furthest``, nearest first.
+
+    The distances to the codewords of each half are put in order. From each cell the next one of the
+    second half is reached, and from those at its start also the next of the first half, so that
+    only visited cells and their neighbours are looked at.
+    """
+    rows, columns = np.flatnonzero(first <= furthest), np.flatnonzero(second <= furthest)
+    rows, columns = rows[np.argsort(first[rows])], columns[np.argsort(second[columns])]
+    ahead = [(first[rows[0]] + second[columns[0]], 0, 0)]
+    while ahead and ahead[0][0] <= furthest:
+        _, i, j = heappop(ahead)
+        yield int(rows[i] * len(second) + columns[j])
+        if j + 1 < len(columns):
+            heappush(ahead, (first[rows[i]] + second[columns[j + 1]], i, j + 1))
+        if j == 0 and i + 1 < len(rows):
+            heappush(ahead, (first[rows[i + 1]] + second[columns[0]], i + 1, 0))
+
+
 def compare(part: pd.DataFrame, cosine: float) -> pd.DataFrame:
     """Links within one meeting of vectors: per vec_id the links counted here and the smallest vec_id it connects to.
 
@@ -89,7 +126,7 @@ def compare(part: pd.DataFrame, cosine: float) -> pd.DataFrame:
     goes[row[known], found[known]] = True
     # For a link between a vector at home here and a visitor: does the former visit the latter's home too?
     again = goes[:, at] & here[:, None] & ~here[None, :] & (home[None, :] < cell)
-    counts = (linked & ~again & ~again.T).sum(axis=1)
+    counts = (linked & ~again & ~again.T) @ part["copies"].to_numpy()
 
     root, left = keys.copy(), np.ones(len(part), bool)
     for start in np.argsort(keys, kind="stable"):
@@ -108,20 +145,22 @@ def deduplicate_vectors(rows: DataFrame, cosine: float = COSINE, recall: float =
 
     ``rows`` has vec_id, embedding and label. Returns vec_id, n_links (other vectors linked directly),
     component_id (smallest vec_id reachable, itself included) and kept (whether it is that one). Vectors
-    that are null, zero or hold null or non-finite components, and those without a label, link with
-    nothing and are kept. Vectors of different lengths don't link. Other columns are left out.
+    that are null, zero or hold null or non-finite components, and those without a label or an id, link
+    with nothing and are kept. Vectors of different lengths don't link. Rows that share an id count as
+    one, with the smallest of their labels and vectors, and each get its result. Other columns are left out.
     """
     checkpoint_dir(rows.sparkSession)
-    valid = rows.filter(usable("embedding") & F.col("label").isNotNull())
+    members = one_row_per_id(rows.filter(usable("embedding") & F.col("label").isNotNull()), "label", "embedding").checkpoint()
+    valid = members.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
     points = sample_vectors(valid, "vec_id", "embedding")
     size = points.shape[1]
     if not size:
-        return _with_groups(rows, None)
+        return _with_groups(rows, members, valid, None)
     points = points / np.linalg.norm(points, axis=1)[:, None]
     codewords = max(LEAST_CODEWORDS, math.ceil(math.sqrt(valid.count() / ROWS_PER_CODEWORD_PAIR)))
     half = size // 2
     books = [learn_codebook(points[:, :half], codewords), learn_codebook(points[:, half:], codewords)]
-    border = reach(cosine, size, recall)
+    border = min(2 - 2 * cosine + 1e-12, max(reach(cosine, size, recall), measured_reach(points, books, cosine, recall)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,17 +170,15 @@ def deduplicate_vectors(rows: DataFrame, cosine: float = COSINE, recall: float =
                 units = stacked(batch["embedding"].iloc[fits])
                 units /= np.linalg.norm(units, axis=1)[:, None]
                 first, second = edge_distances(units[:, :half], books[0]), edge_distances(units[:, half:], books[1])
-                width = second.shape[1]
-                homes[fits] = first.argmin(axis=1) * width + second.argmin(axis=1)
-                cells = (first[:, :, None] ** 2 + second[:, None, :] ** 2).reshape(len(units), -1)
-                for at, row in zip(fits, cells, strict=True):
-                    visits[at] = np.flatnonzero(row <= border).tolist()
-            yield pd.DataFrame({"vec_id": batch["vec_id"], "label": batch["label"], "vector": batch["embedding"],
+                homes[fits] = first.argmin(axis=1) * second.shape[1] + second.argmin(axis=1)
+                for at, one, other in zip(fits, first ** 2, second ** 2, strict=True):
+                    visits[at] = [*nearest_cells(one, other, border)]
+            yield pd.DataFrame({"vec_id": batch["vec_id"], "label": batch["label"], "copies": batch["copies"], "vector": batch["embedding"],
                                 "home": homes, "visits": visits})
 
     label = rows.schema["label"].dataType.simpleString()
-    placed = valid.select("vec_id", "label", "embedding").mapInPandas(
-        place, f"vec_id bigint, label {label}, vector array<double>, home int, visits array<int>").checkpoint()
+    placed = valid.select("vec_id", "label", "copies", "embedding").mapInPandas(
+        place, f"vec_id bigint, label {label}, copies bigint, vector array<double>, home int, visits array<int>").checkpoint()
     met = placed.select("*", F.size("vector").alias("length"), F.explode("visits").alias("cell"))
     # A cell with many vectors is cut into parts, and every two parts meet in a task of their own.
     sizes = met.groupBy("label", "length", "cell").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
@@ -149,21 +186,25 @@ def deduplicate_vectors(rows: DataFrame, cosine: float = COSINE, recall: float =
         "side", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     paired = sided.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumns({
         "first": F.least("side", "other"), "second": F.greatest("side", "other")})
-    links = paired.select("vec_id", "label", "length", "cell", "first", "second", "side", "home", "visits", "vector").groupBy(
+    links = paired.select("vec_id", "copies", "label", "length", "cell", "first", "second", "side", "home", "visits", "vector").groupBy(
         "label", "length", "cell", "first", "second").applyInPandas(
             lambda part: compare(part, cosine), "vec_id bigint, links bigint, root bigint").checkpoint()
-    return _with_groups(rows, links)
+    return _with_groups(rows, members, valid, links)
 
 
-def _with_groups(rows: DataFrame, links: DataFrame | None) -> DataFrame:
+def _with_groups(rows: DataFrame, members: DataFrame, valid: DataFrame, links: DataFrame | None) -> DataFrame:
+    """The result of every row, from the links between different vectors."""
+    alone = valid.select("label", "embedding", "vec_id", (F.col("copies") - 1).alias("equal"))
     if links is None:
-        return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    counts = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    groups = connected_components(links, "vec_id", "root").withColumnRenamed("node", "vec_id")
-    joined = rows.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
-    found = joined.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                          F.coalesce("component", "vec_id").alias("component_id"))
+        known = alone.select("label", "embedding", F.col("equal").alias("n_links"), F.col("vec_id").alias("component_id"))
+    else:
+        counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
+        groups = connected_components(links, "vec_id", "root").withColumnRenamed("node", "vec_id")
+        known = alone.join(counts, "vec_id", "left").join(groups, "vec_id", "left").select(
+            "label", "embedding", (F.col("equal") + F.coalesce("links", F.lit(0))).alias("n_links"),
+            F.coalesce("component", "vec_id").alias("component_id"))
+    found = rows.select("vec_id").join(members.join(known, ["label", "embedding"]).drop("label", "embedding"), "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.llm.tables import read_rows
-from salesframe.llm.vectors import sample_vectors, stacked, usable
+from salesframe.llm.vectors import one_row_per_id, sample_vectors, stacked, usable
 from salesframe.session import checkpoint_dir
 
 NEIGHBOURS = 20
@@ -26,8 +26,11 @@ CODE_BITS = 128
 #: Share of a sample's true neighbours that the learned radius must hold.
 SAMPLE_RECALL = 0.97
 
+#: Bits in which two bytes differ.
+BITS_APART = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None, :])
+
 #: Index rows and queries that meet in one task.
-INDEX_ROWS = 4096
+INDEX_ROWS = 8192
 QUERY_ROWS = 2048
 
 
@@ -81,6 +84,31 @@ def learn_radius(points: np.ndarray, longest: float, rotations: np.ndarray, neig
     return int(np.quantile(apart, recall, method="higher"))
 
 
+class SubstringIndex:
+    """Numbers of binary codes, listed by the value of each of their byte-long substrings."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        self.rows = np.argsort(codes, axis=0, kind="stable").T.ravel()
+        self.sizes = np.stack([np.bincount(substring, minlength=256) for substring in codes.T])
+        self.ends = self.sizes.cumsum().reshape(self.sizes.shape)
+
+    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """Numbers of all codes within ``radius`` bits of ``code``, in order.
+
+        At least one of their substrings is within the radius divided by the number of substrings;
+        only the lists of such values are read.
+        """
+        probed = BITS_APART[code] <= radius // len(code)
+        sizes, ends = self.sizes[probed], self.ends[probed]
+        total = sizes.cumsum()
+        listed = self.rows[np.arange(total[-1]) + np.repeat(ends - total, sizes)]
+        met = np.zeros(len(self.codes), bool)
+        met[listed] = True
+        at = np.flatnonzero(met)
+        return at[np.bitwise_count(self.codes[at] ^ code).sum(axis=1, dtype=int) <= radius]
+
+
 def search_part(part: pd.DataFrame, longest: float, rotations: np.ndarray, radius: int, neighbours: int) -> pd.DataFrame:
     """The nearest indexed vectors of each query among those that meet here."""
     asking = part["asks"].to_numpy()
@@ -89,21 +117,14 @@ def search_part(part: pd.DataFrame, longest: float, rotations: np.ndarray, radiu
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
     keys, vectors, queries = held["vec_id"].to_numpy(), stacked(held["embedding"]), stacked(asked["embedding"])
     codes, wanted = codes_of(augmented(vectors, longest), rotations), codes_of(augmented(queries, longest, True), rotations)
-    tables = np.ascontiguousarray(codes.T)  # one substring of every code in each row
-    distance = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None, :])
-    found = []
+    index, found = SubstringIndex(codes), []
     for key, query, code in zip(asked["vec_id"], queries, wanted, strict=True):
-        others, near = keys != key, radius
+        own, near = np.flatnonzero(keys == key), radius
         while True:
-            probes = distance[code] <= near // len(tables)  # per substring, the values to probe
-            hit = np.zeros(len(keys), bool)
-            for substring, probed in zip(tables, probes, strict=True):
-                hit |= probed[substring]
-            at = np.flatnonzero(hit & others)
-            at = at[np.bitwise_count(codes[at] ^ code).sum(axis=1, dtype=int) <= near]
-            if len(at) >= min(neighbours, others.sum()):
+            at = np.setdiff1d(index.within(code, near), own, assume_unique=True)
+            if len(at) >= min(neighbours, len(keys) - len(own)):
                 break
-            near += len(tables)  # too few codes within the radius: probe one step further
+            near += len(code)  # too few codes within the radius: probe one step further
         scores = np.einsum("ij,j->i", vectors[at], query)
         if len(at) > neighbours:
             least = np.partition(scores, len(at) - neighbours)[len(at) - neighbours]
@@ -120,17 +141,18 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, neighbours: int = NEIGH
     Both have vec_id and embedding; a row is never its own query's neighbour. Returns query_id, rank
     (from 1), vec_id and score, the inner product of the original vectors in double precision; ties go
     to the smaller vec_id. A query with fewer candidates gets all of them. Vectors that are null, zero,
-    hold null or non-finite components, or differ in length from most take no part. Rotations and
-    radius are learned from a bounded sample; every row is indexed.
+    hold null or non-finite components, or differ in length from most take no part, nor do rows without
+    an id; rows that share an id count as one, with the smallest of their vectors. Rotations and radius
+    are learned from a bounded sample; every row is indexed.
     """
     checkpoint_dir(rows.sparkSession)
-    valid = rows.filter(usable("embedding")).select("vec_id", "embedding")
+    valid = one_row_per_id(rows.filter(usable("embedding")), "embedding")
     points = sample_vectors(valid, "vec_id", "embedding")
     size = points.shape[1]
     fitting = F.size("embedding") == size
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     count, longest = valid.filter(fitting).agg(F.count("*"), F.max(length)).first()
-    asked = queries.filter(usable("embedding") & fitting).select("vec_id", "embedding")
+    asked = one_row_per_id(queries.filter(usable("embedding") & fitting), "embedding")
     if not count:
         return asked.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     rotations = learn_rotations(augmented(points, longest), bits)

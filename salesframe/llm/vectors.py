@@ -17,6 +17,12 @@ def usable(vector: str) -> Column:
     return F.coalesce(value.isNotNull() & finite & F.exists(value, lambda x: x != 0), F.lit(False))
 
 
+def one_row_per_id(rows: DataFrame, *columns: str) -> DataFrame:
+    """vec_id and ``columns``, once for each id: of rows that share an id the smallest stays. Rows without an id are left out."""
+    smallest = rows.filter(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min(F.struct(*columns)).alias("row"))
+    return smallest.select("vec_id", *[F.col("row")[c].alias(c) for c in columns])
+
+
 def sample_vectors(rows: DataFrame, key: str, vector: str, most: int = SAMPLE_VECTORS) -> np.ndarray:
     """Up to ``most`` vectors in the order of a hash of their key, as doubles; those of the commonest length."""
     drawn = rows.orderBy(F.xxhash64(key, F.lit("sample")), key).select(vector).limit(most).collect()

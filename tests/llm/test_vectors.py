@@ -41,6 +41,35 @@ def test_search_returns_all_of_few_candidates(spark):
     assert vector_search.nearest_vectors(rows.limit(0), rows).count() == 0
 
 
+def test_probes_find_every_code_within_the_radius():
+    codes = np.random.default_rng(2).integers(0, 256, (500, 4), dtype=np.uint8)
+    codes[100:200] = codes[:100] ^ np.uint8(1)
+    index = vector_search.SubstringIndex(codes)
+    for radius in (0, 3, 4, 9, 32):
+        for code in codes[:50]:
+            near = np.bitwise_count(codes ^ code).sum(axis=1) <= radius
+            assert index.within(code, radius).tolist() == np.flatnonzero(near).tolist()
+
+
+def test_cells_are_visited_nearest_first():
+    random = np.random.default_rng(4)
+    for _ in range(50):
+        first, second = random.random(7), random.random(5)
+        first[random.integers(7)] = second[random.integers(5)] = 0
+        total = (first[:, None] + second[None, :]).ravel()
+        seen = [*vector_dedup.nearest_cells(first, second, 0.6)]
+        assert sorted(seen) == np.flatnonzero(total <= 0.6).tolist() and (np.diff(total[seen]) >= 0).all()
+
+
+def test_repeated_and_missing_ids(spark):
+    rows = spark.createDataFrame([(5, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (7, [1.0, 0.0], 1), (8, [1.0, 0.01], 1), (9, [0.0, 1.0], 1),
+                                  (9, None, 1), (None, [1.0, 0.0], 1)], "vec_id long, embedding array<float>, label int")
+    found = vector_search.nearest_vectors(rows, rows, 2).filter("query_id in (5, 7)").orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(5, 1, 7), (5, 2, 8), (7, 1, 5), (7, 2, 8)]
+    linked = sorted(map(tuple, vector_dedup.deduplicate_vectors(rows).collect()), key=repr)
+    assert linked == sorted([(5, 2, 5, True)] * 2 + [(7, 2, 5, False), (8, 2, 5, False)] + [(9, 0, 9, True)] * 2 + [(None, 0, None, True)], key=repr)
+
+
 @pytest.mark.parametrize("size", [3, 16, 64])
 def test_links_equal_brute_force(spark, size):
     random = np.random.default_rng(size)
