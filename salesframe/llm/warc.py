@@ -35,7 +35,6 @@ TAG_END = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>""")
 HIDDEN = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "style", "template", "noscript")}
 BREAKING = frozenset("p div br li ul ol tr table h1 h2 h3 h4 h5 h6 article section header footer nav title blockquote pre".split())
 
-SPACES = re.compile(r"\s+")
 CHUNK = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
@@ -46,9 +45,10 @@ def plain_text(page: str) -> str:
     The page is gone through once. As in browsers, a comment, tag or script that is never closed
     reaches to the end of the page.
     """
+    page = " ".join(page.split())  # line breaks of the source are spaces
     shown, at = [], 0
     while found := MARKUP.search(page, at):
-        shown.append(SPACES.sub(" ", page[at:found.start()]))  # line breaks of the source are spaces
+        shown.append(page[at:found.start()])
         if found[0] == "<!--":
             close = page.find("-->", found.start() + 2)
             shown.append(" ")
@@ -62,7 +62,7 @@ def plain_text(page: str) -> str:
             at = close.start() if close else len(page)
         elif name in BREAKING:
             shown.append("\n")
-    shown.append(SPACES.sub(" ", page[at:]))
+    shown.append(page[at:])
     lines = html.unescape("".join(shown)).split("\n")
     return "\n".join(line for line in (" ".join(raw.split()) for raw in lines) if line)
 
