@@ -18,9 +18,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHT_CYCLE = (1, 2, 3)
 MOST_COPIES = 3
 
-#: Ranges of virtual time over which served words are counted before the last range is sorted.
+#: Ranges of virtual time over which served words are counted at once.
 TIME_RANGES = 4096
 
+#: Copies that one task may put in order. A range of virtual time that holds more is divided again.
+MOST_SORTED = 200_000
+
 
 def source_targets(queues: DataFrame, weight_cycle: tuple = WEIGHT_CYCLE, most_copies: int = MOST_COPIES) -> DataFrame:
     """Weight and target of each source, from ``queues`` (source, size per document).
@@ -58,16 +61,17 @@ def mix_sources(docs: DataFrame, weight_cycle: tuple = WEIGHT_CYCLE, most_copies
     taken (words taken, repeats counted), copies and finish (virtual finish time of the first
     copy; serving by it keeps the mix even at every moment). Documents are taken whole. After the
     budget is cut, each source adds the one copy that brings it closest to its target. Null texts
-    have size 0 and are never taken; a null source is a source. The order comes from hashes, so
-    reruns agree. Other columns are left out.
+    have size 0 and are never taken; a null source is a source. The order comes from hashes of id and
+    text, so reruns agree and rows with missing or repeated ids are spread like others; of rows that are
+    equal throughout, any may be the one taken. Other columns are left out.
     """
     checkpoint_dir(docs.sparkSession)
     words = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("bigint")
     # Counting words reads every text; the narrow result is kept so that this happens once.
-    sized = docs.select("doc_id", "source", words.alias("size"), F.xxhash64("doc_id", F.lit("mix")).alias("place"))
+    sized = docs.select("doc_id", "source", words.alias("size"), F.xxhash64("doc_id", "text", F.lit("mix")).alias("place"))
     sized = sized.withColumn("range", shuffled_range(F.col("place"))).checkpoint()
     targets = source_targets(sized, weight_cycle, most_copies).checkpoint()
-    queued = running_totals(sized, ["source"], "range", ["place", "doc_id"], "size", "before")
+    queued = running_totals(sized, ["source"], "range", ["place", "doc_id", "size"], "size", "before")
     shares = targets.withColumnRenamed("source", "share_of")
     queued = queued.join(shares, queued["source"].eqNullSafe(shares["share_of"])).drop("share_of").checkpoint()
 
@@ -87,25 +91,29 @@ def mix_sources(docs: DataFrame, weight_cycle: tuple = WEIGHT_CYCLE, most_copies
         "copies", finish(F.lit(0)).alias("finish"))
 
 
-def budget_end(served: DataFrame) -> DataFrame:
+def budget_end(served: DataFrame, most_sorted: int = MOST_SORTED) -> DataFrame:
     """One row: the last (finish, doc_id) that the budget reaches when copies are served by finish time.
 
-    Fair queueing serves words at an even rate over virtual time, so equal ranges of it hold
-    about equal numbers of words. Ranges are counted first, and only the one in which the
-    budget ends is sorted.
+    Words are counted over equal ranges of virtual time, and the range in which the budget ends is
+    divided again until one task can put its copies in order. Small sources run dry early, so a
+    single division could leave most copies in one range. Only that range's borders reach the driver.
     """
-    latest = served.agg(F.max("finish").alias("latest"))
-    spread = served.join(F.broadcast(latest), F.lit(True)).withColumn(
-        "time", F.least(F.floor(F.col("finish") / F.col("latest") * TIME_RANGES), F.lit(TIME_RANGES - 1)))
-    per_range = spread.groupBy("time").agg(F.sum("size").alias("words"), F.max("budget").alias("budget"),
-                                           F.max(F.struct("finish", "doc_id")).alias("last"))
-    passed = per_range.withColumn("upto", F.sum("words").over(Window.orderBy("time")))  # TIME_RANGES rows at most
-    whole = passed.filter("upto <= budget").agg(F.max("last").alias("end"))
-    border = passed.filter("upto > budget").agg(F.min(F.struct("time", (F.col("upto") - F.col("words")).alias("used"))).alias("border"))
-    partly = spread.join(F.broadcast(border), F.col("time") == F.col("border.time"))
-    in_order = Window.orderBy("finish", "doc_id")  # the copies of one narrow range of virtual time
-    reached = partly.withColumn("upto", F.col("border.used") + F.sum("size").over(in_order)).filter("upto <= budget")
-    return reached.agg(F.max(F.struct("finish", "doc_id")).alias("end")).unionByName(whole).agg(F.max("end").alias("end"))
+    finish = F.col("finish")
+    first, last, budget = served.agg(F.min("finish"), F.max("finish"), F.max("budget")).first()
+    used, copies = 0, None
+    while first is not None and first < last and (copies is None or copies > most_sorted):
+        time = F.floor((finish - first) / (last - first) * (TIME_RANGES - 1))  # the first and last copy are always parted
+        ranges = served.filter(finish.between(first, last)).groupBy(time.alias("time")).agg(
+            F.sum("size").alias("words"), F.count("*").alias("copies"), F.min("finish").alias("first"), F.max("finish").alias("last"))
+        passed = ranges.withColumn("upto", used + F.sum("words").over(Window.orderBy("time")))  # TIME_RANGES rows at most
+        border = passed.filter(F.col("upto") > budget).orderBy("time").first()
+        if border is None:  # the budget pays for every copy
+            return served.agg(F.max(F.struct("finish", "doc_id")).alias("end"))
+        first, last, used, copies = border["first"], border["last"], border["upto"] - border["words"], border["copies"]
+    in_order = Window.orderBy("finish", "doc_id")
+    partly = served.filter(finish.between(first, last)).withColumn("upto", used + F.sum("size").over(in_order))
+    reached = served.filter(finish < first).unionByName(partly.filter(F.col("upto") <= budget).drop("upto"))
+    return reached.agg(F.max(F.struct("finish", "doc_id")).alias("end"))
 
 
 def close_queues(taken: DataFrame, most_copies: int) -> DataFrame:

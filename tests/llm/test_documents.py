@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from salesframe.llm import mixing, pieces, sharding, simhash, token_counts, token_files, toxicity, warc
@@ -53,6 +54,47 @@ def test_mix_comes_near_its_targets(spark, docs, none):
     assert mixing.mix_sources(none).count() == 0 and mixing.mix_sources(docs).count() == len(TEXTS)
 
 
+@pytest.mark.parametrize("most_sorted", [1, mixing.MOST_SORTED])
+def test_mix_equals_serving_one_copy_at_a_time(spark, monkeypatch, most_sorted):
+    monkeypatch.setattr(mixing.budget_end, "__defaults__", (most_sorted,))
+    # One source has most words and the least weight; 40 small ones run dry early.
+    lines = [(i, f"w{i} " * (1 + i * 7 % 50), "a" if i % 3 else f"s{i % 40:02}") for i in range(600)] + [(600, None, "a"), (601, "", None)]
+    made = spark.createDataFrame(lines, "doc_id long, text string, source string")
+    place = dict(made.select("doc_id", F.xxhash64("doc_id", "text", F.lit("mix"))).collect())
+    size = {i: len((text or "").split()) for i, text, _ in lines}
+    queues = {}
+    for i, _, source in sorted(lines, key=lambda line: place[line[0]] % 2**64):
+        queues.setdefault(source, []).append(i)
+    shares = {r.source: r for r in mixing.source_targets(made.select("source", F.regexp_count("text", F.lit(mixing.WORD)).alias("size"))
+                                                         .fillna(0, ["size"])).collect()}
+    served = []
+    for source, queue in queues.items():
+        words = 0
+        for i in queue * 3:
+            words += size[i]
+            served += [(words / shares[source].weight, i, source)] if size[i] else []
+    taken, left = dict.fromkeys(size, 0), sum(size.values())
+    for _, i, _ in sorted(served, key=lambda copy: copy[:2]):
+        left -= size[i]
+        if left < 0:
+            break
+        taken[i] += 1
+    for source, queue in queues.items():
+        missing = shares[source].target - sum(taken[i] * size[i] for i in queue)
+        fits = [i for i in queue if taken[i] < 3 and 0 < size[i] < 2 * missing]
+        if fits:
+            taken[min(fits, key=lambda i: abs(missing - size[i]))] += 1  # the first in the queue, if several fit alike
+    assert {r.doc_id: r.copies for r in mixing.mix_sources(made).collect()} == taken
+
+
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_mix_agrees_between_runs_without_distinct_ids(spark, doc_id):
+    made = spark.createDataFrame([(doc_id, f"w{i} " * (1 + i % 50), "ab"[i % 2]) for i in range(300)], "doc_id long, text string, source string")
+    once, again = (sorted((r.size, r.copies, r.finish) for r in mixing.mix_sources(rows).collect())
+                   for rows in (made, made.repartition(7, F.rand(3))))
+    assert once == again and len(once) == 300
+
+
 def test_targets_stop_at_three_copies(spark):
     lines = [(s, n) for s, n in (("a", 1000), ("b", 10), ("c", 5))]
     targets = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(lines, "source string, size long")).collect()}
