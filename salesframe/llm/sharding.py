@@ -45,7 +45,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id", te
 
     Returns ``key``, ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``law`` (always ``key``),
     ``shard``, ``slot`` (from 0) and ``grown_shard``. A null text has no bytes. Rows with equal or
-    null keys share a shard and get slots of their own. Other columns are left out; an empty
+    null keys share a shard and get slots of their own, numbered in as many tasks as their texts differ. Other columns are left out; an empty
     table gives an empty result.
     """
     content = F.coalesce(F.col(text), F.lit(""))
@@ -56,7 +56,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id", te
         F.lit("key").alias("law"),
         jump_shard(F.col(key).cast("bigint"), shards).alias("shard"),
         jump_shard(F.col(key).cast("bigint"), shards + 1).alias("grown_shard"),
-        shuffled_range(F.xxhash64(F.col(key), F.lit("slot"))).alias("range"),
+        shuffled_range(F.xxhash64(F.col(key), F.col(text), F.lit("slot"))).alias("range"),
         F.lit(1).cast("bigint").alias("one"))
     numbered = running_totals(placed, ["shard"], "range", [key, "text_crc32"], "one", "slot")
     return numbered.select(key, "size", "text_crc32", "law", "shard", "slot", "grown_shard")

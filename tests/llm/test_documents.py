@@ -6,11 +6,13 @@ import gzip
 import hashlib
 import os
 import re
+import struct
 import time
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -101,6 +103,29 @@ def test_targets_stop_at_three_copies(spark):
     assert targets == {"a": 970.0, "b": 30.0, "c": 15.0}
 
 
+@pytest.mark.parametrize("shards", [1, 2, 16, 1000])
+def test_shards_equal_jumping_one_draw_at_a_time(spark, shards):
+    def plain(key):
+        seed = 42 if key is None else xxhash.xxh64_intdigest(struct.pack("<q", key), 42)  # Spark's hash passes over nulls
+        shard, after, draw = 0, 0, 0
+        while after < shards:
+            shard, draw = after, draw + 1
+            uniform = ((xxhash.xxh64_intdigest(struct.pack("<i", draw), seed) >> 33) + 1) / 2**31
+            after = max(int((shard + 1) / uniform), shard + 1)
+        return shard
+
+    keys = [None, 0, -1, 2**63 - 1, -2**63, *range(1, 500)]
+    rows = spark.createDataFrame([(k,) for k in keys], "key long").select("key", sharding.jump_shard(F.col("key"), shards)).collect()
+    assert [tuple(r) for r in rows] == [(k, plain(k)) for k in keys]
+
+
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_rows_without_distinct_ids_get_slots_of_their_own(spark, doc_id):
+    made = spark.createDataFrame([(doc_id, f"t{i // 2}") for i in range(400)], "doc_id long, text string")
+    rows = sharding.assign_shards(made).collect()
+    assert len({r.shard for r in rows}) == 1 and sorted(r.slot for r in rows) == list(range(400))
+
+
 def test_shards_only_move_rows_to_the_new_one(spark, none):
     rows = sharding.assign_shards(documents(spark, [f"t{i % 40}" for i in range(3000)]), 16).collect()
     for shard in range(16):
