@@ -12,7 +12,7 @@ population deviations, and the model is L2 logistic regression with C = 1.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,11 +103,15 @@ def load_model(spark: SparkSession, path: str) -> tuple[LogisticRegressionModel,
 
 
 def fit_baseline(features: DataFrame, spec: M.FeatureSpec, path: str) -> DataFrame:
-    """Fit the logistic model on the training part, save it at ``path`` and score the held-out part."""
+    """Fit the logistic model on the training part, save it at ``path`` and score the held-out part.
+
+    The saved model scores. A fitted one carries its training summary, and with it the session, into every
+    task, which fails once the session has observed a query.
+    """
     train = features.filter(F.col("split") == "train")
     spec = M.fit_scaling(train, spec)
-    model = M.fit_logistic(train, spec, "label")
-    save_model(features.sparkSession, path, model, spec)
+    save_model(features.sparkSession, path, M.fit_logistic(train, spec, "label"), spec)
+    model = LogisticRegressionModel.load(f"{path}/model")
     return M.with_probability(model, M.scaled(features.filter(F.col("split") == "test"), spec), [ID_COLUMN, "label"])
 
 
@@ -143,7 +147,8 @@ def compare_models(raw: DataFrame, path: str, seed: int = SEED) -> DataFrame:
     forest.write().save(f"{path}/trees")
     spark.createDataFrame([(n, float(w)) for n, w in zip(spec.names, forest.featureImportances.toArray())],
                           "feature string, importance double").write.parquet(f"{path}/importances")
-    trees = M.with_probability(forest, features.filter(F.col("split") == "test"), [ID_COLUMN, "label"])
+    saved_forest = RandomForestClassificationModel.load(f"{path}/trees")  # without its training summary, see fit_baseline
+    trees = M.with_probability(saved_forest, features.filter(F.col("split") == "test"), [ID_COLUMN, "label"])
     rows = []
     for name, scored in (("logistic", baseline), ("trees", trees)):
         scored.write.parquet(f"{path}/predictions/model={name}")

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from salesframe.operators import classifier as M
@@ -104,6 +105,14 @@ def test_train_evaluate_save_and_score(spark, raw, scratch_dir):
     assert len(coefs) == len(spec.names) + 1
 
 
+def test_models_score_in_a_session_that_observed_a_query(spark, sf0001, scratch_dir):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count(F.lit(1)).alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+    compared = CM.compare_models(read_subscribers(spark, sf0001), f"{scratch_dir}/models").collect()
+    assert [r["model"] for r in compared] == ["logistic", "trees"]
+
+
 def test_scoring_without_model_fails(spark, raw, scratch_dir):
     with pytest.raises(FileNotFoundError):
         CM.batch_score(raw, scratch_dir + "/absent")
