@@ -27,7 +27,7 @@ from salesframe.functions.text import (
     round_half_even_to_int_text,
     strip,
 )
-from salesframe.operators.ordering import first_non_null, gap_free_ids
+from salesframe.operators.ordering import by_key, first_non_null, gap_free_ids
 
 CANCELLED = "cancelled"
 COMPLETED = "completed"
@@ -235,7 +235,7 @@ def export_quality_summary(raw: DataFrame) -> DataFrame:
             bad = F.lit(False)
         flags += [missing.alias(f"{name}__m"), (~missing & bad).alias(f"{name}__u"),
                   (~missing & (stripped != raw_col)).alias(f"{name}__p")]
-    lines = raw.select(*flags).distinct()
+    lines = by_key(raw.select(*flags), "line_id").distinct()
     aggs = [F.count(F.lit(1)).alias("lines")]
     for name in RAW_COLUMNS:
         aggs += [F.count_if(f"{name}__m").alias(f"{name}__missing"),

@@ -107,6 +107,11 @@ def test_quality_summary_counts(export):
     assert rows["invoice"]["lines"] == 13
 
 
+def test_quality_summary_spreads_lines_over_all_partitions(export):
+    plan = N.export_quality_summary(export)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(line_id" in plan and "REPARTITION_BY_NUM" in plan
+
+
 def test_approx_cardinality_within_five_percent(spark, sf001):
     raw = read_invoice_lines(spark, sf001)
     approx = {r[0]: r[1] for r in N.approx_column_cardinality(raw).collect()}

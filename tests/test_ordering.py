@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesframe.operators.ordering import first_non_null, gap_free_ids, prefix_sums, sequence_within_key
+from salesframe.operators.ordering import by_key, first_non_null, gap_free_ids, prefix_sums, sequence_within_key
 
 
 def test_gap_free_ids_follow_code_point_order(spark):
@@ -55,6 +55,13 @@ def test_sequence_within_key_matches_plain_windows(spark):
     assert a == b
 
 
+def test_by_key_keeps_keys_together_in_every_partition(spark):
+    rows = by_key(spark.range(1000).withColumn("key", F.col("id") % 100), "key")
+    placed = rows.select("key", F.spark_partition_id().alias("part")).distinct().collect()
+    assert len(placed) == 100
+    assert len({r["part"] for r in placed}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_first_non_null_uses_position_not_arrival(spark):
     df = spark.createDataFrame([("k", 3, "c"), ("k", 1, None), ("k", 2, "b"), ("j", 1, None)],
                                "g string, pos int, v string").repartition(3)
