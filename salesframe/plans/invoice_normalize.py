@@ -193,9 +193,8 @@ def derive_order_items(lines: DataFrame, partitions: int | None = None) -> DataF
     (distinct on the line within its item) and the sum, since both group by a superset
     of those keys. An (invoice, stock code) pair is never hot, unlike a customer or product.
     """
-    per_line = (lines.select("order_id", "product_id", "line_id", "quantity_abs", "price_num")
-                .repartition("order_id", "product_id")
-                .distinct())
+    per_line = by_key(lines.select("order_id", "product_id", "line_id", "quantity_abs", "price_num"),
+                      "order_id", "product_id").distinct()
     items = per_line.groupBy("order_id", "product_id").agg(
         F.sum("quantity_abs").try_cast("int").alias("quantity"),
         _money2(F.min_by("price_num", "line_id")).alias("unit_price"),
