@@ -38,13 +38,14 @@ def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
     # Kept once: positions depend on how Spark packs files into tasks, which may change between runs.
     records = fields.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("position"),
                             F.array(*fields.columns).alias("fields")).checkpoint()
-    # One row per file: its header, where it starts and how many lines come in the files before it.
-    files = records.groupBy("file").agg(F.min("position").alias("start"), F.count(F.lit(1)).alias("records"),
-                                        F.min_by("fields", "position").alias("header"))
+    # One row per file: its header, where it starts and how many lines come in the files before it. The header is
+    # looked up by its position, since an aggregate that returns an array would sort every record first.
+    starts = records.groupBy("file").agg(F.min("position").alias("position"), F.count(F.lit(1)).alias("records"))
+    files = records.join(F.broadcast(starts), ["file", "position"])
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("file", "start", F.transform("header", lambda h: F.trim(h)).alias("header"),
+    files = files.select("file", F.col("position").alias("start"), F.transform("fields", lambda h: F.trim(h)).alias("header"),
                          F.coalesce(F.sum(F.col("records") - 1).over(earlier), F.lit(0)).alias("lines_before"))
-    lines = records.join(files, "file").filter(F.col("position") > F.col("start"))
+    lines = records.join(F.broadcast(files), "file").filter(F.col("position") > F.col("start"))
 
     def field(heading: str):
         value = F.get("fields", F.array_position("header", heading).cast("int") - 1)

@@ -56,7 +56,9 @@ def test_invoice_csv_numbers_lines_over_files_with_their_own_headers(spark, scra
                  '500,9,"Cup, ""big""\nblue",2,2024-03-05 10:00:00,1.50,17.0, UK \n501,9,NaN,1,,1.50,NA,""\n')
     with open(scratch_dir + "/export/b.csv", "w") as fh:
         fh.write('Country,Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID\nFR,502,9,Cup,1,x,2,18\n')
-    got = [tuple(r) for r in read_invoice_csv(spark, scratch_dir + "/export").orderBy("line_id").collect()]
+    read = read_invoice_csv(spark, scratch_dir + "/export")
+    assert "SortAggregate" not in read._jdf.queryExecution().executedPlan().toString()  # it would sort every record
+    got = [tuple(r) for r in read.orderBy("line_id").collect()]
     assert got == [(1, "500", "9", 'Cup, "big"\nblue', "2", "2024-03-05 10:00:00", "1.50", "17.0", " UK "),
                    (2, "501", "9", None, "1", None, "1.50", None, None),
                    (3, "502", "9", "Cup", "1", "x", "2", "18", "FR")]
