@@ -105,14 +105,24 @@ def test_train_evaluate_save_and_score(spark, raw, scratch_dir):
     assert len(coefs) == len(spec.names) + 1
 
 
-def test_models_score_in_a_session_that_observed_a_query(spark, sf0001, scratch_dir):
+def observe_a_query(spark):
     observation = Observation()
     spark.range(3).observe(observation, F.count(F.lit(1)).alias("rows")).collect()
     assert observation.get == {"rows": 3}
+
+
+def test_models_score_in_a_session_that_observed_a_query(spark, sf0001, scratch_dir):
+    observe_a_query(spark)
     compared = CM.compare_models(read_subscribers(spark, sf0001), f"{scratch_dir}/models").collect()
     assert [r["model"] for r in compared] == ["logistic", "trees"]
 
 
+def test_every_account_is_scored_in_a_session_that_observed_a_query(spark, sf0001):
+    observe_a_query(spark)
+    accounts = read_subscribers(spark, sf0001).distinct().count()
+    assert CM.run_churn_batch_scoring(spark, sf0001).count() == accounts
+
+
 def test_scoring_without_model_fails(spark, raw, scratch_dir):
     with pytest.raises(FileNotFoundError):
         CM.batch_score(raw, scratch_dir + "/absent")
