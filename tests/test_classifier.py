@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesframe.operators import classifier as M
 from salesframe.plans import churn_model as CM
+from salesframe.plans import churn_report
 from salesframe.sources.store import read_subscribers
 
 
@@ -123,6 +124,12 @@ def test_every_account_is_scored_in_a_session_that_observed_a_query(spark, sf000
     assert CM.run_churn_batch_scoring(spark, sf0001).count() == accounts
 
 
+def test_report_holds_the_model_in_a_session_that_observed_a_query(spark, sf0001):
+    observe_a_query(spark)
+    report = churn_report.run_churn_report(spark, sf0001)
+    assert report.filter("section = 'model'").count() == 6
+
+
 def test_scoring_without_model_fails(spark, raw, scratch_dir):
     with pytest.raises(FileNotFoundError):
         CM.batch_score(raw, scratch_dir + "/absent")
