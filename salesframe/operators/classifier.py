@@ -94,9 +94,15 @@ RANGE_DIGITS = 4
 
 def stratified_split(df: DataFrame, label: str, id_col: str, test_fraction: float = 0.2,
                      seed: int = 42) -> DataFrame:
-    """Add ``split`` ('train'/'test'): the test part holds ceil(fraction * n) rows, shared among
-    classes by their share with largest remainders. Rows are chosen by the rank of
-    md5('<seed>:<id>') within their class, so the split depends only on seed and ids.
+    """Add ``split`` ('train'/'test'), see ``split_column``."""
+    return df.withColumn("split", split_column(df, label, id_col, test_fraction, seed))
+
+
+def split_column(df: DataFrame, label: str, id_col: str, test_fraction: float = 0.2, seed: int = 42) -> Column:
+    """'train' or 'test' for each row of ``df``, or of any table with its ``label`` and ``id_col``.
+
+    The test part holds ceil(fraction * n) rows, shared among classes by their share with largest remainders.
+    Rows are chosen by the rank of md5('<seed>:<id>') within their class, so the split depends only on seed and ids.
 
     Rows are counted by class and range of the hash. Only the range in which a class's share ends is put in order,
     to find its last test row; every row then tells by its own hash where it belongs. Ids must be unique and labels
@@ -124,7 +130,7 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_fraction: floa
     for row in ends:
         end = F.struct(F.lit(row["place"]["hash"]).alias("hash"), F.lit(row["place"]["id"]).cast(df.schema[id_col].dataType).alias("id"))
         chosen = chosen | ((F.col(label) == F.lit(row["label"])) & (place <= end))
-    return df.withColumn("split", F.when(chosen, "test").otherwise("train"))
+    return F.when(chosen, "test").otherwise("train")
 
 
 def feature_rows(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:

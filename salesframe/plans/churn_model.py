@@ -59,21 +59,29 @@ def churn_feature_matrix(raw: DataFrame) -> DataFrame:
     return M.feature_matrix_long(labelled(accounts), *feature_columns(accounts), ID_COLUMN)
 
 
+def account_labels(raw: DataFrame) -> DataFrame:
+    """Id and label of every labelled account."""
+    return labelled(raw.select(ID_COLUMN, label_from_text(F.col(LABEL)).alias("label")).distinct())
+
+
 def split_accounts(raw: DataFrame, seed: int = SEED) -> DataFrame:
     """Id, label and split of every labelled account; only these columns are ordered and numbered."""
-    labels = raw.select(ID_COLUMN, label_from_text(F.col(LABEL)).alias("label")).distinct()
-    return M.stratified_split(labelled(labels), "label", ID_COLUMN, TEST_FRACTION, seed)
+    return M.stratified_split(account_labels(raw), "label", ID_COLUMN, TEST_FRACTION, seed)
 
 
 def split_features(raw: DataFrame, seed: int = SEED) -> tuple[DataFrame, M.FeatureSpec]:
     """Id, label, split and feature vector of every labelled account, kept once for all passes of
-    training, and the features found in them."""
+    training, and the features found in them.
+
+    An account's id and label tell its split, so accounts aren't joined with a table of splits, which Spark
+    would send whole through the driver while it takes it for small.
+    """
     checkpoint_dir(raw.sparkSession)
     accounts = labelled(model_accounts(raw))
     numeric, categorical = feature_columns(accounts)
     spec = M.discover_features(accounts, numeric, categorical)
-    features = M.feature_rows(accounts, spec, [ID_COLUMN])
-    return features.join(split_accounts(raw, seed), ID_COLUMN).checkpoint(), spec
+    split = M.split_column(account_labels(raw), "label", ID_COLUMN, TEST_FRACTION, seed)
+    return M.feature_rows(accounts, spec, [ID_COLUMN, "label"]).withColumn("split", split).checkpoint(), spec
 
 
 # ---------------------------------------------------------------------------

@@ -106,6 +106,14 @@ def test_train_evaluate_save_and_score(spark, raw, scratch_dir):
     assert len(coefs) == len(spec.names) + 1
 
 
+def test_accounts_get_their_split_without_a_join(spark, raw, monkeypatch):
+    expected = {tuple(r) for r in CM.split_accounts(raw).select("customer_id", "label", "split").collect()}
+    monkeypatch.setattr(type(raw), "checkpoint", lambda df, *args, **kwargs: df)  # keeps the plan
+    features, _ = CM.split_features(raw)
+    assert {tuple(r) for r in features.select("customer_id", "label", "split").collect()} == expected
+    assert "Join" not in features._jdf.queryExecution().executedPlan().toString()
+
+
 def observe_a_query(spark):
     observation = Observation()
     spark.range(3).observe(observation, F.count(F.lit(1)).alias("rows")).collect()
