@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from salesframe.operators.ordering import by_key
 from salesframe.sources.files import quoted
 
 
@@ -47,10 +48,25 @@ def rule_violations(df: DataFrame, table_name: str, rule: str, row_key: str, val
                     F.col(value).cast("string").alias("bad_value")))
 
 
+def parent_keys(parent: DataFrame, parent_key: str, column: str, few_children: bool) -> DataFrame:
+    """The keys of ``parent`` as ``column``, to be joined with the rows that refer to them.
+
+    With ``few_children``, no parent has a large share of these rows, as an order has few of all items. Both sides
+    then meet in the full number of shuffle partitions, so that a task sorts a small part of them (see ``by_key``).
+    Spark judges a table by its compressed bytes and would send millions of such keys to every task, hence the hint.
+    Otherwise adaptive execution stays free to split the rows of a hot parent.
+    """
+    keys = parent.select(F.col(parent_key).alias(column))
+    return by_key(keys, column).hint("merge") if few_children else keys
+
+
 def missing_parents(child: DataFrame, table_name: str, column: str, row_key: str,
-                    parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose non-null reference has no parent row (keys compared as exact text)."""
-    parents = parent.select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull())
+                    parent: DataFrame, parent_key: str, few_children: bool = False) -> DataFrame:
+    """Child rows whose non-null reference has no parent row (keys compared as exact text).
+
+    ``few_children``: see ``parent_keys``.
+    """
+    parents = parent_keys(parent.filter(F.col(parent_key).isNotNull()), parent_key, column, few_children)
     return (child.filter(F.col(column).isNotNull())
             .join(parents, column, "left_anti")
             .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
@@ -70,13 +86,14 @@ def observe_rows(df: DataFrame, rules: list[Column] = ()) -> tuple[DataFrame, Ob
 
 def count_violating_rows(df: DataFrame, *, unique: list[str] = (),
                          rules: list[Column] = (),
-                         references: list[tuple[str, DataFrame, str]] = ()) -> DataFrame:
+                         references: list[tuple[str, DataFrame, str]] = (),
+                         few_children: tuple[str, ...] = ()) -> DataFrame:
     """One row, ``rows`` and ``violating_rows``: rows with a null column, a repeated value in a
     ``unique`` column, a failed rule (null passes) or a reference without parent.
 
     The rows that pass every check are counted and taken off the total. Parents are joined as they
     are stored, without reducing them to distinct keys, so that adaptive execution can split the
-    rows of a hot parent.
+    rows of a hot parent. ``few_children`` names the reference columns without hot parents, see ``parent_keys``.
     """
     good = df
     for column in df.columns:
@@ -84,9 +101,9 @@ def count_violating_rows(df: DataFrame, *, unique: list[str] = (),
     for rule in rules:
         good = good.filter(F.coalesce(rule, F.lit(True)))
     for column in unique:
-        good = good.join(df.groupBy(column).count().filter("count > 1").select(column), column, "left_anti")
+        good = good.join(by_key(df.select(column).filter(F.col(column).isNotNull()), column).groupBy(column).count().filter("count > 1").select(column), column, "left_anti")
     for column, parent, parent_key in references:
-        good = good.join(parent.select(F.col(parent_key).alias(column)), column, "left_semi")
+        good = good.join(parent_keys(parent, parent_key, column, column in few_children), column, "left_semi")
     total = df.agg(F.count(F.lit(1)).alias("rows"))
     passed = good.agg(F.count(F.lit(1)).alias("passed"))
     return total.crossJoin(passed).select("rows", (F.col("rows") - F.col("passed")).alias("violating_rows"))  # one row each

@@ -57,7 +57,7 @@ def orphan_violations(t: StoreTables) -> DataFrame:
     """Orders without a customer, and items without an order or a catalog product."""
     return union_all([
         missing_parents(t.orders, "store_orders", "customer_id", "order_id", t.customers, "customer_id"),
-        missing_parents(t.items, "order_lines", "order_id", "order_item_id", t.orders, "order_id"),
+        missing_parents(t.items, "order_lines", "order_id", "order_item_id", t.orders, "order_id", few_children=True),
         missing_parents(t.items, "order_lines", "product_id", "order_item_id", t.products, "product_id"),
     ])
 

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck
+from salesframe.operators.integrity import count_violating_rows, missing_parents
 from salesframe.plans import store_checks as C
 from salesframe.plans import store_checks_sql as S
 from salesframe.plans import store_jobs as J
@@ -89,3 +90,20 @@ def test_ingest_commits_a_clean_export(spark, scratch_dir):
     assert store.current_version() is not None
     assert sorted((r["order_id"], r["product_id"], r["quantity"]) for r in store.read("order_items").collect()) == [
         ("500", "A1", 2), ("500", "B2", 1), ("C501", "A1", 1)]
+
+
+def test_items_meet_their_orders_in_all_partitions(spark):
+    items = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, "c", "y"), (3, "a", "y")], "order_item_id long, order_id string, product_id string")
+    orders = spark.createDataFrame([("a",), ("b",)], "order_id string")
+    missing = missing_parents(items, "items", "order_id", "order_item_id", orders, "order_id", few_children=True)
+    checked = count_violating_rows(items, unique=["order_item_id"], references=[("order_id", orders, "order_id")], few_children=("order_id",))
+    assert [(r["row_key"], r["missing_value"]) for r in missing.collect()] == [("3", "c")]
+    assert checked.first().asDict() == {"rows": 4, "violating_rows": 2}
+    for df in (missing, checked):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [order_id" in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_orphans_are_found_without_sending_orders_to_every_task(spark, sf0001):
+    plan = C.orphan_violations(read_store(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [order_id" in plan
