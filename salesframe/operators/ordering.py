@@ -20,13 +20,17 @@ def by_range(df: DataFrame, keys: list, partitions: int | None = None) -> DataFr
     return df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def by_key(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition on ``keys`` into the session's full number of shuffle partitions.
 
     Adaptive execution merges partitions by their compressed bytes. Short, repetitive rows compress so
     well that millions of them would meet in one task; with a set number each task keeps its share.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df), *keys)
 
 
 def first_non_null(value: Column | str, position: Column | str) -> Column:

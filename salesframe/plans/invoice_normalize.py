@@ -27,7 +27,7 @@ from salesframe.functions.text import (
     round_half_even_to_int_text,
     strip,
 )
-from salesframe.operators.ordering import by_key, first_non_null, gap_free_ids
+from salesframe.operators.ordering import by_key, first_non_null, gap_free_ids, shuffle_partitions
 
 CANCELLED = "cancelled"
 COMPLETED = "completed"
@@ -199,7 +199,7 @@ def derive_order_items(lines: DataFrame, partitions: int | None = None) -> DataF
         F.sum("quantity_abs").try_cast("int").alias("quantity"),
         _money2(F.min_by("price_num", "line_id")).alias("unit_price"),
     )
-    numbered = gap_free_ids(items, ["order_id", "product_id"], "order_item_id", partitions)
+    numbered = gap_free_ids(items, ["order_id", "product_id"], "order_item_id", partitions or shuffle_partitions(items))
     return numbered.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
 
 

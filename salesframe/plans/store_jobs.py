@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.operators.integrity import count_violating_rows, observe_rows, union_all
+from salesframe.operators.ordering import by_key
 from salesframe.plans.invoice_normalize import (
     CANCELLED,
     COMPLETED,
@@ -52,6 +53,9 @@ REFERENCES = {
     "order_items": {"order_id": "orders", "product_id": "products"},
 }
 
+#: References whose parents each have few rows. A customer or product can be hot, an order isn't.
+FEW_CHILDREN = ("order_id",)
+
 
 def validate_staged(tables: dict[str, DataFrame], counts: dict[str, dict[str, int]]) -> dict[str, tuple[int, int]]:
     """Row count and constraint-violating row count of each staged table.
@@ -65,7 +69,7 @@ def validate_staged(tables: dict[str, DataFrame], counts: dict[str, dict[str, in
         keys = dict.fromkeys([*UNIQUE[name], *references])
         whole = counts[name]["broken"] > 0
         check = count_violating_rows(df if whole else df.select(*keys), unique=UNIQUE[name], rules=[F.expr(rule) for rule in RULES[name]] if whole else [],
-                                     references=[(column, tables[parent], column) for column, parent in references.items()])
+                                     references=[(column, tables[parent], column) for column, parent in references.items()], few_children=FEW_CHILDREN)
         checks.append(check.select(F.lit(name).alias("table_name"), "violating_rows"))
     # One job: the one-row checks are independent branches of one union.
     return {r["table_name"]: (counts[r["table_name"]]["rows"], r["violating_rows"]) for r in union_all(checks).collect()}
@@ -81,7 +85,8 @@ def ingest_invoices(raw: DataFrame, store: VersionedTables) -> DataFrame:
     """
     spark = raw.sparkSession
     checkpoint_dir(spark)
-    lines = usable_line_rows(raw).checkpoint(eager=True)
+    # Dealt by order, whose lines are few, each aggregation sorts a small part of the lines in a task.
+    lines = by_key(usable_line_rows(raw), "order_id").checkpoint(eager=True)
     tables = normalize_invoices_from_lines(lines)
     version = store.new_version()
     observed = {name: observe_rows(df, [F.expr(rule) for rule in RULES[name]]) for name, df in tables.items()}
